@@ -8,8 +8,12 @@ EXTENDED_WRAPPERS = ["$oid", "$numberDecimal", "$numberLong", "$numberInt", "$nu
 
 
 def utf8_text(raw: Column) -> Column:
-    """Bytes decoded as UTF-8 text; NULL stays NULL, empty bytes give ''."""
-    return raw.cast("string")
+    """Bytes decoded as UTF-8 text; NULL stays NULL, empty bytes give ''.
+
+    Bytes that are not valid UTF-8 give NULL rather than text with replaced
+    characters, so such a value can never read as a JSON object.
+    """
+    return F.try_validate_utf8(raw.cast("string"))
 
 
 def unwrap_extended(value: Column) -> Column:
