@@ -7,7 +7,9 @@ Parquet has no key index and no MERGE, so the table is a set of load batches:
   half-written batch and a replayed batch id rewrites only its own partition;
 * a batch that is already present is not written again, so a replay also keeps
   the original load times;
-* a read keeps, for each change id, the row of the newest batch (one partial
+* a read keeps, for each change id, the copy processed last (then the greatest
+  amount, event-time text and newest load batch), so the result does not depend
+  on which load run happened to read which stage files (one partial
   aggregation);
 * ``compact`` writes the resolved rows as a new base partition and is meant to
   run while no load is writing.
@@ -65,11 +67,15 @@ def write_batch(
     return True
 
 
+# Order of copies of one change id across load batches.
+RESOLVE_ORDER = ["processed_at", "amount", "evt_ts", "op", "order_id", "is_high_value", LOAD_BATCH]
+
+
 def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
-    """The current table: for each change id, its row from the newest load batch."""
+    """The current table: for each change id, the copy processed last."""
     stored = _stored(spark, path)
     newest = stored.groupBy("change_id").agg(
-        F.max_by(F.struct(*[c for c in WAREHOUSE_COLUMNS if c != "change_id"]), F.col(LOAD_BATCH)).alias("r")
+        F.max_by(F.struct(*[c for c in WAREHOUSE_COLUMNS if c != "change_id"]), F.struct(*RESOLVE_ORDER)).alias("r")
     )
     return newest.select("change_id", "r.*")
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.types import StructType
+
 from changelake.schemas import STAGE
 from changelake.sources.warehouse_table import ensure_table, write_batch
 from changelake.streaming import AVAILABLE_NOW, with_trigger
@@ -20,12 +22,44 @@ from changelake.streaming import AVAILABLE_NOW, with_trigger
 DEFAULT_POLL = "2 seconds"
 
 
-def read_stage_stream(spark: SparkSession, stage_path: str, max_files: int | None = None) -> DataFrame:
-    """Committed stage rows as a stream, each file once, with the file it came from."""
-    reader = spark.readStream.schema(STAGE)
+def read_stage_stream(
+    spark: SparkSession,
+    stage_path: str,
+    max_files: int | None = None,
+    schema: StructType = STAGE,
+) -> DataFrame:
+    """Committed stage rows as a stream, each file once.
+
+    Adds ``stage_file``, the file a row came from, unless the schema already
+    carries it.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(stage_path).withColumn("stage_file", F.input_file_name())
+    rows = reader.parquet(stage_path)
+    if "stage_file" not in schema.fieldNames():
+        rows = rows.withColumn("stage_file", F.input_file_name())
+    return rows
+
+
+def start_stage_scan(
+    spark: SparkSession,
+    stage_path: str,
+    out_path: str,
+    checkpoint: str,
+    trigger: str = DEFAULT_POLL,
+    max_files: int | None = None,
+    schema: StructType = STAGE,
+) -> StreamingQuery:
+    """Copy every committed stage row, each file once, to a Parquet table (append, checkpointed)."""
+    writer = (
+        read_stage_stream(spark, stage_path, max_files, schema)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", out_path)
+    )
+    return with_trigger(writer, trigger).start()
 
 
 def start_loader(
