@@ -16,6 +16,7 @@ from changelake.schemas import STAGE
 from changelake.sources.tables import table_path
 from changelake.sources.topic import read_topic, write_topic
 from changelake.streaming import AVAILABLE_NOW, end_to_end, live
+from changelake.streaming.dedupe import dedupe_within_watermark
 from changelake.streaming.capture import (
     DEFAULT_PARTITIONS,
     publishable,
@@ -118,3 +119,21 @@ def end_to_end_load_report(spark: SparkSession, root: str) -> DataFrame:
     layout = end_to_end.Layout(new_work_dir(spark, "end-to-end"))
     return end_to_end.run_once(spark, _change_stream(spark, root), layout)
 
+
+
+def watermark_dedupe_report(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
+    """Valid topic changes deduplicated by change id within an event-time watermark."""
+    work = new_work_dir(spark, "watermark-dedupe")
+    # Repeated records carry the same change id, so the change-level
+    # deduplication also removes them; a stream may hold only one watermark.
+    valid = ingest.valid_events(ingest.parse_envelope(_topic_stream(spark, root)))
+    deduped = dedupe_within_watermark(valid, delay).select("change_id", "op", "order_id", "evt_ts")
+    (
+        deduped.writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("path", f"{work}/out")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return spark.read.parquet(f"{work}/out")

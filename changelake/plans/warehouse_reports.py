@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.operators import history, reports
+from changelake.operators import adhoc, history, reports
 from changelake.sources.tables import read_table
 
 WAREHOUSE_TABLE = "analytics_rows"
@@ -111,3 +111,8 @@ def order_version_intervals_report(spark: SparkSession, root: str) -> DataFrame:
 def per_key_order_report(spark: SparkSession, root: str, partitions: int = 10) -> DataFrame:
     """Rows placed by order into ``partitions`` partitions and ranked within each order."""
     return history.order_by_key(_warehouse(spark, root), partitions).select("order_id", "change_id", "rank_in_order")
+
+
+def warehouse_sql_report(spark: SparkSession, root: str, statement: str = adhoc.OP_COUNTS_STATEMENT) -> DataFrame:
+    """An ad-hoc SQL statement over the warehouse registered as ``orders_analytics``."""
+    return adhoc.warehouse_sql(_warehouse(spark, root), statement)
