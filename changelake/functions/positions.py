@@ -53,6 +53,29 @@ def event_position(evt_ts: Column) -> Column:
     )
 
 
+def add_position(df, evt_ts: str = "evt_ts", time_col: str = "event_time", seq_col: str = "seq"):
+    """Add the position as two columns, each parsed once.
+
+    The time is computed first and the counter refers to it by name, so the
+    text patterns are evaluated once per row rather than once per use.
+    """
+    text = F.col(evt_ts)
+    cluster_seconds = F.regexp_extract(text, CLUSTER_TIME_PATTERN, 1)
+    with_time = df.withColumn(
+        time_col,
+        F.when(cluster_seconds != F.lit(""), F.timestamp_seconds(cluster_seconds.cast("bigint"))).otherwise(
+            _date_time(text)
+        ),
+    )
+    counter = F.regexp_extract(text, CLUSTER_TIME_PATTERN, 2)
+    return with_time.withColumn(
+        seq_col,
+        F.when(F.col(time_col).isNull(), F.lit(None).cast("bigint"))
+        .when(counter != F.lit(""), counter.cast("bigint"))
+        .otherwise(F.lit(0).cast("bigint")),
+    )
+
+
 def position_order(position: Column, descending: bool = False) -> list[Column]:
     """Sort expressions for a position column, NULL positions last."""
     if descending:

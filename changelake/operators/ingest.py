@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from changelake.functions import high_value, safe_amount, utf8_text
 from changelake.functions.amounts import HIGH_VALUE_THRESHOLD
-from changelake.schemas import ENVELOPE, OP_CODES, STAGE_COLUMNS
+from changelake.schemas import CORRUPT_RECORD, ENVELOPE, ENVELOPE_WIRE, OP_CODES, STAGE_COLUMNS
 
 ENVELOPE_FIELDS = [f.name for f in ENVELOPE.fields]
 
+# Strict JSON: single-quoted strings are not JSON.
+WIRE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "allowSingleQuotes": "false"}
+
 # Reasons a record fails validation, in the order they are tested.
 REJECT_REASONS = ["malformed_json", "missing_change_id", "missing_order_id", "missing_op", "invalid_op"]
 
@@ -40,14 +43,26 @@ def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     fields are ignored; the payload is an open text map.  A payload of the wrong
     type is NULL while the other fields are kept.  Adds ``malformed`` (BOOLEAN).
 
-    The struct is expanded with ``inline`` so the JSON is parsed once even when
-    later filters and projections use several of its fields.
+    The value is parsed once: the payload is read as raw text and a
+    corrupt-record column marks values that are not a JSON object; only the
+    payload's own text is parsed again, into the map.  The parse sits under a
+    generator (``inline``), so later filters and projections on several fields
+    never copy it.
     """
     text = utf8_text(F.col(value_col))
-    malformed = ~is_json_object(text)
-    parsed = F.when(~malformed, F.from_json(text, ENVELOPE))
-    out = df.select("*", malformed.alias("malformed"), F.inline(F.array(parsed)))
-    return out
+    wire = F.from_json(text, ENVELOPE_WIRE, WIRE_OPTIONS)
+    expanded = df.select("*", F.inline(F.array(F.struct(wire.alias("_env")))))
+    env = F.col("_env")
+    raw_payload = env.getField("payload")
+    payload = F.when(raw_payload.startswith("{"), F.from_json(raw_payload, ENVELOPE["payload"].dataType))
+    malformed = env.isNull() | env.getField(CORRUPT_RECORD).isNotNull()
+    return expanded.select(
+        *[F.col(c) for c in df.columns],
+        malformed.alias("malformed"),
+        *[F.when(~malformed, env.getField(c)).alias(c) for c in ["change_id", "op", "order_id"]],
+        F.when(~malformed, payload).alias("payload"),
+        F.when(~malformed, env.getField("evt_ts")).alias("evt_ts"),
+    )
 
 
 def valid_condition() -> Column:

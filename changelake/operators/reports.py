@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions import event_position
+from changelake.functions.positions import add_position
 from changelake.operators.ordering import DEFAULT_BUCKET_SECONDS, number_rows, time_bucket
 
 LATEST_COLUMNS = ["order_id", "change_id", "op", "amount", "processed_at"]
@@ -19,13 +19,16 @@ LATEST_COLUMNS = ["order_id", "change_id", "op", "amount", "processed_at"]
 
 def with_position(df: DataFrame, evt_ts: str = "evt_ts") -> DataFrame:
     """Add ``event_time`` and ``seq`` parsed from the event-time text."""
-    pos = event_position(F.col(evt_ts))
-    return df.withColumn("event_time", pos.getField("event_time")).withColumn("seq", pos.getField("seq"))
+    return add_position(df, evt_ts)
 
 
 def positioned(df: DataFrame) -> DataFrame:
-    """Rows with a usable event position only."""
-    return with_position(df).filter(F.col("event_time").isNotNull())
+    """Rows with a usable event position only.
+
+    The NULL test on the text reaches the Parquet scan; the parsed test runs
+    right after it.
+    """
+    return with_position(df.filter(F.col("evt_ts").isNotNull())).filter(F.col("event_time").isNotNull())
 
 
 def op_counts(df: DataFrame) -> DataFrame:

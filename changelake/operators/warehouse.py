@@ -60,11 +60,12 @@ def duplicate_changes(committed: DataFrame) -> DataFrame:
     """Change ids the committed stage holds more than once, and whether the copies disagree.
 
     Copies disagree when they differ in op, order id, amount or event-time text
-    (NULL equals NULL, NaN equals NaN).  Two partial aggregations (per change and
-    batch, then per change) replace an exact distinct count of batches.
+    (NULL equals NULL, NaN equals NaN).  Rows are shuffled once by change id;
+    the per-batch and per-change aggregations both run on that partitioning,
+    which replaces an exact distinct count of batches.
     """
     content = F.struct("op", "order_id", "amount", "evt_ts")
-    per_batch = committed.groupBy("change_id", "batch_id").agg(
+    per_batch = committed.repartition("change_id").groupBy("change_id", "batch_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(content).alias("lo"), F.max(content).alias("hi")
     )
     per_change = per_batch.groupBy("change_id").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from changelake.functions import high_value, safe_amount, utf8_text
 from changelake.operators import history, ingest, monitoring, topic_state
 from changelake.operators.reports import with_position
+from changelake.schemas import STAGE_COLUMNS
 from changelake.sources.tables import read_table
 from changelake.sources.topic import distinct_records
 
@@ -97,9 +98,24 @@ def flag_high_value_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_events_report(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
-    """Valid records enriched to the seven stage columns, without writing them."""
-    valid = distinct_records(_valid(spark, root).drop("key", "value"))
-    return ingest.enrich(valid, now=now)
+    """Valid records enriched to the seven stage columns, without writing them.
+
+    Amounts are read before copies are removed, so no map crosses the shuffle.
+    """
+    amount = safe_amount(F.col("payload"))
+    valid = _valid(spark, root).select(
+        "topic",
+        "partition",
+        "offset",
+        "change_id",
+        "op",
+        "order_id",
+        amount.alias("amount"),
+        high_value(amount).alias("is_high_value"),
+        "evt_ts",
+    )
+    stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    return distinct_records(valid).withColumn("processed_at", stamp).select(*STAGE_COLUMNS)
 
 
 def rejected_events_report(spark: SparkSession, root: str) -> DataFrame:
@@ -151,9 +167,12 @@ def topic_redeliveries_report(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_extra_keys_report(spark: SparkSession, root: str) -> DataFrame:
     """Payload keys beyond the known five."""
-    valid = _valid(spark, root).select("topic", "partition", "offset", "timestamp", "payload")
-    known = F.array(*[F.lit(k) for k in topic_state.KNOWN_PAYLOAD_KEYS])
-    carrying = valid.filter(F.size(F.array_except(F.map_keys(F.col("payload")), known)) > 0)
+    extra = topic_state.extra_keys(F.col("payload"))
+    carrying = (
+        _valid(spark, root)
+        .select("topic", "partition", "offset", "timestamp", extra.alias("extra_keys"))
+        .filter(F.size("extra_keys") > 0)
+    )
     return topic_state.extra_payload_keys(distinct_records(carrying))
 
 

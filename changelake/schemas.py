@@ -32,6 +32,21 @@ ENVELOPE = StructType(
     ]
 )
 
+# The envelope as read off the wire: the payload is kept as raw JSON text and
+# a corrupt-record column flags values that are not one JSON object, so one
+# parse both classifies and extracts.
+CORRUPT_RECORD = "_corrupt_record"
+ENVELOPE_WIRE = StructType(
+    [
+        StructField("change_id", StringType()),
+        StructField("op", StringType()),
+        StructField("order_id", StringType()),
+        StructField("payload", StringType()),
+        StructField("evt_ts", StringType()),
+        StructField(CORRUPT_RECORD, StringType()),
+    ]
+)
+
 # The fields of a change-stream document the capture job reads.  Identifiers
 # arrive as relaxed extended JSON and are read as text, then unwrapped.
 CHANGE_DOCUMENT = StructType(

@@ -57,10 +57,14 @@ def read_topic(
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: an export may repeat a (topic, partition, offset).
 
-    Copies are identical, so any one is kept.  Callers parse and project first,
-    so the shuffle moves only the columns they need.
+    Copies are identical in every column, so a hash ``distinct`` over the
+    projected columns keeps exactly one; callers parse and project first, so
+    the shuffle moves only the columns they need.  Map columns cannot be
+    grouped on, so with one present the copies are dropped by record key.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    if any(f.dataType.typeName() == "map" for f in df.schema.fields):
+        return df.dropDuplicates(RECORD_KEY)
+    return df.distinct()
 
 
 def write_topic(
