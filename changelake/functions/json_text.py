@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 # Wrapper keys of extended JSON whose value is the plain text of the scalar.
 EXTENDED_WRAPPERS = ["$oid", "$numberDecimal", "$numberLong", "$numberInt", "$numberDouble"]
 
+# One wrapper object with a single scalar inside, as in {"$oid": "65a5..."}.
+WRAPPED_PATTERN = (
+    r'^\{\s*"\$(oid|numberDecimal|numberLong|numberInt|numberDouble)"\s*:\s*"?([^"{}\[\]]*?)"?\s*\}$'
+)
+
 
 def utf8_text(raw: Column) -> Column:
     """Bytes decoded as UTF-8 text; NULL stays NULL, empty bytes give ''.
@@ -17,7 +22,11 @@ def utf8_text(raw: Column) -> Column:
 
 
 def unwrap_extended(value: Column) -> Column:
-    """Unwrap ``{"$oid": h}``-style values to their text; plain values pass through."""
-    wrapped = F.from_json(value, "map<string,string>")
-    inner = [F.try_element_at(wrapped, F.lit(k)) for k in EXTENDED_WRAPPERS]
-    return F.when(value.startswith("{"), F.coalesce(*inner, value)).otherwise(value)
+    """Unwrap ``{"$oid": h}``-style values to their text; plain values pass through.
+
+    A pattern match rather than a JSON parse: it runs only on values that
+    start with a brace and costs one scan of the value.
+    """
+    return F.when(
+        value.startswith("{") & value.rlike(WRAPPED_PATTERN), F.regexp_extract(value, WRAPPED_PATTERN, 2)
+    ).otherwise(value)

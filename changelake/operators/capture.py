@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions import op_code, unwrap_extended
-from changelake.operators.ingest import is_json_object
-from changelake.schemas import CHANGE_DOCUMENT, DEFAULT_TOPIC, PAYLOAD_DEFAULTS
+from changelake.functions import op_code, unwrap_extended, utf8_text
+from changelake.operators.ingest import WIRE_OPTIONS
+from changelake.schemas import CHANGE_DOCUMENT_WIRE, CORRUPT_RECORD, DEFAULT_TOPIC, PAYLOAD_DEFAULTS
 
 MISSING = "None"
 
@@ -27,24 +27,43 @@ def change_rows(df: DataFrame, doc_col: str = "doc") -> DataFrame:
     as text, ``$oid`` unwrapped), ``cluster_t``, ``cluster_i``,
     ``document_state`` ('absent', 'null' or 'object') and ``full_document``
     (an open text map).  Unknown fields are ignored.
+
+    The line is parsed once, with the full document kept as raw text; only that
+    text is parsed again into the map.  Whether a missing document was absent
+    or an explicit null is settled by the line's top-level keys, looked up only
+    for lines that mention the field at all.
     """
-    text = F.col(doc_col)
-    is_obj = is_json_object(text)
-    parsed = F.when(is_obj, F.from_json(text, CHANGE_DOCUMENT))
-    has_document = F.array_contains(F.when(is_obj, F.json_object_keys(text)), F.lit("fullDocument"))
-    full_document = parsed.getField("fullDocument")
-    cluster = parsed.getField("clusterTime").getField("$timestamp")
-    document_id = parsed.getField("documentKey").getField("_id")
-    return df.select(
-        "*",
-        (~is_obj).alias("malformed"),
-        parsed.getField("_id").getField("_data").alias("token"),
-        parsed.getField("operationType").alias("operation_type"),
-        unwrap_extended(document_id).alias("document_id"),
-        cluster.getField("t").try_cast("bigint").alias("cluster_t"),
-        cluster.getField("i").try_cast("bigint").alias("cluster_i"),
-        F.when(is_obj, F.when(~has_document, F.lit("absent")).when(full_document.isNull(), F.lit("null")).otherwise(F.lit("object"))).alias("document_state"),
-        full_document.alias("full_document"),
+    text = utf8_text(F.col(doc_col))
+    wire = F.from_json(text, CHANGE_DOCUMENT_WIRE, WIRE_OPTIONS)
+    expanded = df.select("*", F.inline(F.array(F.struct(wire.alias("_doc")))))
+    doc = F.col("_doc")
+    malformed = doc.isNull() | doc.getField(CORRUPT_RECORD).isNotNull()
+    raw_document = doc.getField("fullDocument")
+    is_object = raw_document.startswith("{")
+    named = F.coalesce(text.contains('"fullDocument"'), F.lit(False))
+    explicit = named & F.coalesce(F.array_contains(F.json_object_keys(text), F.lit("fullDocument")), F.lit(False))
+    state = (
+        F.when(raw_document.isNotNull() & is_object, F.lit("object"))
+        .when(raw_document.isNotNull(), F.lit("null"))
+        .when(explicit, F.lit("null"))
+        .otherwise(F.lit("absent"))
+    )
+    cluster = doc.getField("clusterTime").getField("$timestamp")
+    document_id = doc.getField("documentKey").getField("_id")
+
+    def unless_malformed(c: Column) -> Column:
+        return F.when(~malformed, c)
+
+    return expanded.select(
+        *[F.col(c) for c in df.columns],
+        malformed.alias("malformed"),
+        unless_malformed(doc.getField("_id").getField("_data")).alias("token"),
+        unless_malformed(doc.getField("operationType")).alias("operation_type"),
+        unless_malformed(unwrap_extended(document_id)).alias("document_id"),
+        unless_malformed(cluster.getField("t").try_cast("bigint")).alias("cluster_t"),
+        unless_malformed(cluster.getField("i").try_cast("bigint")).alias("cluster_i"),
+        unless_malformed(state).alias("document_state"),
+        unless_malformed(F.when(is_object, F.from_json(raw_document, "map<string,string>"))).alias("full_document"),
     )
 
 

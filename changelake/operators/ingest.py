@@ -29,12 +29,6 @@ def decode_records(df: DataFrame) -> DataFrame:
     return df.withColumn("key_text", utf8_text(F.col("key"))).withColumn("value_text", utf8_text(F.col("value")))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 holding one JSON object; never NULL."""
-    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    return valid & F.when(valid, F.json_object_keys(text).isNotNull()).otherwise(F.lit(False))
-
-
 def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Parse each record's value into the five envelope fields, flattened.
 

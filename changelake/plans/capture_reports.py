@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import capture
-from changelake.sources.tables import read_table
+from changelake.sources.tables import read_table, spread
 
 CHANGES_TABLE = "change_docs"
 RESUME_TABLE = "capture_resume"
@@ -14,7 +14,7 @@ PAYLOAD_COLUMNS = ["p_order_id", "p_user_id", "p_status", "p_amount", "p_currenc
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
-    return capture.change_rows(read_table(spark, root, CHANGES_TABLE))
+    return capture.change_rows(spread(read_table(spark, root, CHANGES_TABLE)))
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:

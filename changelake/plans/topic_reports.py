@@ -17,14 +17,14 @@ from changelake.functions import high_value, safe_amount, utf8_text
 from changelake.operators import history, ingest, monitoring, topic_state
 from changelake.operators.reports import with_position
 from changelake.schemas import STAGE_COLUMNS
-from changelake.sources.tables import read_table
+from changelake.sources.tables import read_table, spread
 from changelake.sources.topic import distinct_records
 
 TOPIC_TABLE = "topic_records"
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TOPIC_TABLE)
+    return spread(read_table(spark, root, TOPIC_TABLE))
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:

@@ -69,6 +69,29 @@ CHANGE_DOCUMENT = StructType(
     ]
 )
 
+# The change document as first read: the full document is kept as raw JSON
+# text and a corrupt-record column flags lines that are not one JSON object.
+CHANGE_DOCUMENT_WIRE = StructType(
+    [
+        StructField("_id", StructType([StructField("_data", StringType())])),
+        StructField("operationType", StringType()),
+        StructField("documentKey", StructType([StructField("_id", StringType())])),
+        StructField("fullDocument", StringType()),
+        StructField(
+            "clusterTime",
+            StructType(
+                [
+                    StructField(
+                        "$timestamp",
+                        StructType([StructField("t", StringType()), StructField("i", StringType())]),
+                    )
+                ]
+            ),
+        ),
+        StructField(CORRUPT_RECORD, StringType()),
+    ]
+)
+
 # Rows of an exported change stream: one JSON document per line.
 CHANGE_LINES = StructType([StructField("doc", StringType())])
 

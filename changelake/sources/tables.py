@@ -11,3 +11,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; Parquet carries the schema, columns are pruned at the scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer tasks than the session has cores.
+
+    A table stored as one or two large row groups is scanned by that many
+    tasks; before CPU-heavy parsing it is dealt round-robin over the cores.
+    Inputs that already arrive in enough tasks are returned unchanged, so large
+    tables never pay for the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
