@@ -9,10 +9,13 @@ changes whose event time is older than the watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from changelake.operators.reports import with_position
+from changelake.operators.topic_state import dedupe_changes
+from changelake.streaming import AVAILABLE_NOW, with_trigger
 
 DEFAULT_DELAY = "10 minutes"
 
@@ -28,3 +31,39 @@ def dedupe_within_watermark(valid: DataFrame, delay: str = DEFAULT_DELAY) -> Dat
     """
     positioned = with_position(valid).filter(F.col("event_time").isNotNull())
     return positioned.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["change_id"])
+
+
+def start_first_deliveries(
+    valid: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Keep each change id's first delivery (earliest topic time, then partition, offset).
+
+    There is no time bound: the state holds one entry per change id ever seen
+    and lives in the checkpoint, so a late redelivery is still recognised and a
+    late first arrival still replaces a later-timestamped copy, across
+    restarts.  Each trigger writes the change ids it updated into its own
+    batch folder; ``read_first_deliveries`` resolves the newest entry per id.
+    For very many change ids, use the RocksDB state store provider.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("update_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{path}/update_batch={batch_id}"
+        )
+
+    writer = dedupe_changes(valid).writeStream.outputMode("update").foreachBatch(write).option(
+        "checkpointLocation", checkpoint
+    )
+    return with_trigger(writer, trigger).start()
+
+
+def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The current first delivery of each change id from ``start_first_deliveries``."""
+    rows = spark.read.parquet(path)
+    latest = rows.groupBy("change_id").agg(
+        F.max_by(F.struct("partition", "offset", "op", "order_id", "evt_ts"), "update_batch").alias("r")
+    )
+    return latest.select("change_id", "r.*")

@@ -110,3 +110,92 @@ def test_loader_ignores_stray_files_and_keeps_load_times(spark, scratch_dir):
     start_loader(spark, stage, warehouse, f"{scratch_dir}/ck-load").awaitTermination()
     assert read_warehouse(spark, warehouse).collect() == first
     assert read_warehouse(spark, warehouse).filter(F.col("change_id") == "stray").count() == 0
+
+
+def _split_topic(spark, root, folder, parts=3):
+    """Copy the topic table into ``parts`` files by broker-time slice, oldest first."""
+    topic = spark.read.parquet(f"{root}/topic_records.parquet")
+    lo, hi = topic.agg(F.min("timestamp"), F.max("timestamp")).first()
+    step = (hi - lo) / parts
+    for k in range(parts):
+        part = topic.filter(F.col("timestamp") >= F.lit(lo + step * k))
+        if k < parts - 1:
+            part = part.filter(F.col("timestamp") < F.lit(lo + step * (k + 1)))
+        part.coalesce(1).write.parquet(f"{folder}/slice={k}")
+        time.sleep(1.1)
+
+
+def _stream(spark, folder, max_files=1):
+    return (
+        spark.readStream.schema(TOPIC_RECORD)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", str(max_files))
+        .parquet(folder)
+    )
+
+
+def test_first_deliveries_stream_equals_batch(spark, odd, scratch_dir):
+    from changelake.plans import topic_reports
+    from changelake.streaming.dedupe import read_first_deliveries, start_first_deliveries
+
+    topic = f"{scratch_dir}/topic"
+    _split_topic(spark, odd, topic)
+    out = f"{scratch_dir}/first"
+    valid = ingest.valid_events(ingest.parse_envelope(_stream(spark, topic)))
+    start_first_deliveries(valid, out, f"{scratch_dir}/ck").awaitTermination()
+    start_first_deliveries(ingest.valid_events(ingest.parse_envelope(_stream(spark, topic))), out, f"{scratch_dir}/ck").awaitTermination()
+    got = sorted(read_first_deliveries(spark, out).collect())
+    want = sorted(topic_reports.dedupe_changes_report(spark, odd).collect())
+    assert got == want
+
+
+def test_quarantine_and_stage_hold_every_record_once(spark, odd, scratch_dir):
+    from changelake.plans import topic_reports
+    from changelake.streaming.ingest import run_ingest
+
+    topic = f"{scratch_dir}/topic"
+    _split_topic(spark, odd, topic)
+    stage, quarantine = f"{scratch_dir}/stage", f"{scratch_dir}/quarantine"
+    run_ingest(spark, _stream(spark, topic), stage, f"{scratch_dir}/ck", quarantine_path=quarantine)
+    staged = spark.read.schema(STAGE).parquet(stage).count()
+    held = spark.read.parquet(quarantine)
+    outcomes = topic_reports.ingest_with_quarantine_report(spark, odd)
+    assert staged == outcomes.filter(F.col("outcome") == "staged").count()
+    want = sorted((r.partition, r.offset, r.outcome) for r in outcomes.filter(F.col("outcome") != "staged").collect())
+    assert sorted((r.partition, r.offset, r.reason) for r in held.collect()) == want
+    assert held.filter(F.col("reason") == "malformed_json").filter(F.col("value").isNotNull()).count() > 0
+
+
+def test_topic_and_change_streams_equal_batch_reads(spark, odd, scratch_dir):
+    from changelake.operators.capture import change_rows
+    from changelake.plans import capture_reports, topic_reports
+    from changelake.streaming.capture import read_change_stream
+
+    topic = f"{scratch_dir}/topic"
+    _split_topic(spark, odd, topic)
+    (
+        _stream(spark, topic)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch_dir}/ck-topic")
+        .option("path", f"{scratch_dir}/topic-copy")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    copied = spark.read.schema(TOPIC_RECORD).parquet(f"{scratch_dir}/topic-copy").distinct()
+    assert sorted(map(repr, copied.collect())) == sorted(map(repr, topic_reports.topic_source_report(spark, odd).collect()))
+
+    docs = read_change_stream(spark, odd, file_glob="change_docs.parquet")
+    cols = ["malformed", "token", "operation_type", "document_id", "cluster_t", "cluster_i", "document_state"]
+    (
+        change_rows(docs)
+        .select(*cols)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch_dir}/ck-docs")
+        .option("path", f"{scratch_dir}/docs")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    streamed = spark.read.parquet(f"{scratch_dir}/docs").collect()
+    assert sorted(map(repr, streamed)) == sorted(map(repr, capture_reports.change_source_report(spark, odd).collect()))
