@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changelake.operators.quantiles import exact_percentiles
+
 # Capture-lag alert level, in seconds (strictly above counts as lagging).
 LAG_ALERT_SECONDS = 5.0
 # Target share of rejected records.
@@ -33,18 +35,19 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def capture_latency(records: DataFrame) -> DataFrame:
-    """Exact distribution of topic timestamp minus event time over positioned records."""
-    lat = records.select(seconds_between(F.col("timestamp"), F.col("event_time")).alias("latency"))
-    stats = lat.agg(
-        F.count("latency").alias("records"),
-        F.percentile("latency", [0.5, 0.95, 0.99]).alias("p"),
-        F.max("latency").alias("max_sec"),
-    )
-    return stats.select(
+    """Exact distribution of topic timestamp minus event time over positioned records.
+
+    Percentiles are selected by rank from range-partitioned values (see
+    ``exact_percentiles``); the count and maximum are plain aggregates.
+    """
+    lat = records.select(F.lit(0).alias("g"), seconds_between(F.col("timestamp"), F.col("event_time")).alias("latency"))
+    totals = lat.agg(F.count("latency").alias("records"), F.max("latency").alias("max_sec")).withColumn("g", F.lit(0))
+    pct = exact_percentiles(lat, "g", "latency", [0.5, 0.95, 0.99])
+    return totals.join(pct, "g", "left").select(
         F.col("records").cast("bigint").alias("records"),
-        F.col("p")[0].alias("p50"),
-        F.col("p")[1].alias("p95"),
-        F.col("p")[2].alias("p99"),
+        F.col("p0").alias("p50"),
+        F.col("p1").alias("p95"),
+        F.col("p2").alias("p99"),
         F.col("max_sec").cast("double").alias("max_sec"),
     )
 

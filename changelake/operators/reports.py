@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.positions import add_position
+from changelake.operators.quantiles import exact_percentiles
 from changelake.operators.ordering import DEFAULT_BUCKET_SECONDS, number_rows, time_bucket
 
 LATEST_COLUMNS = ["order_id", "change_id", "op", "amount", "processed_at"]
@@ -138,10 +139,13 @@ def _latency_long(df: DataFrame) -> DataFrame:
 
 
 def latency_percentiles(df: DataFrame) -> DataFrame:
-    """Exact p50/p95/p99 of event-to-processed and event-to-loaded latency (interpolated)."""
-    stats = _latency_long(df).groupBy("measure").agg(
-        F.count("latency").alias("rows"),
-        F.percentile("latency", [0.5, 0.95, 0.99]).alias("p"),
+    """Exact p50/p95/p99 of event-to-processed and event-to-loaded latency (interpolated).
+
+    Selected by rank from range-partitioned values, so no task holds all
+    latencies of a measure.
+    """
+    stats = exact_percentiles(_latency_long(df), "measure", "latency", [0.5, 0.95, 0.99]).select(
+        "measure", F.col("n").alias("rows"), F.array("p0", "p1", "p2").alias("p")
     )
     return _with_measures(stats, df)
 
