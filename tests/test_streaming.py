@@ -199,3 +199,39 @@ def test_topic_and_change_streams_equal_batch_reads(spark, odd, scratch_dir):
     )
     streamed = spark.read.parquet(f"{scratch_dir}/docs").collect()
     assert sorted(map(repr, streamed)) == sorted(map(repr, capture_reports.change_source_report(spark, odd).collect()))
+
+
+def test_change_documents_from_json_lines(spark, scratch_dir):
+    from changelake.sources.changes import read_changes
+
+    # Made-up change documents, one per line, with a cut-off line and an empty one.
+    lines = [
+        '{"_id": {"_data": "82AA"}, "operationType": "insert", "clusterTime": {"$timestamp": {"t": 5, "i": 1}},'
+        ' "documentKey": {"_id": {"$oid": "65a5"}}, "fullDocument": {"amount": {"$numberDecimal": "10.5"}}}',
+        '{"_id": {"_data": "82AB"}, "operationType": "update", "documentKey": {"_id": 42}, "fullDocument": null}',
+        '{"_id": {"_data": "82AC"}, "operationType": "del',
+        "",
+    ]
+    folder = f"{scratch_dir}/docs"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.json", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    batch = read_changes(spark, folder).select("malformed", "token", "document_id", "cluster_t", "document_state").collect()
+    assert [tuple(r) for r in batch] == [
+        (False, "82AA", "65a5", 5, "object"),
+        (False, "82AB", "42", None, "null"),
+        (True, None, None, None, None),
+        (True, None, None, None, None),
+    ]
+    stream = read_changes(spark, folder, streaming=True).select("malformed", "token", "document_id", "cluster_t", "document_state")
+    (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{scratch_dir}/ck")
+        .option("path", f"{scratch_dir}/out")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    assert sorted(map(repr, spark.read.parquet(f"{scratch_dir}/out").collect())) == sorted(map(repr, batch))
