@@ -9,6 +9,10 @@ is bounded by the slice size, not by the group size.
 
 Rows with equal values may swap places between the two passes over the
 sorted data; they carry the same value, so the result does not change.
+
+When a count shows that every group is small (at most ``in_memory_limit``
+values), Spark's in-memory exact percentile is used instead: it needs fewer
+stages, and its buffer is bounded by that checked count.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Bits of monotonically_increasing_id below the partition number.
 _ROW_BITS = 33
+# Largest group whose values may be held in one aggregation buffer.
+IN_MEMORY_LIMIT = 2_000_000
 
 
 def exact_percentiles(
@@ -28,6 +34,7 @@ def exact_percentiles(
     value: str,
     fractions: Sequence[float],
     partitions: int | None = None,
+    in_memory_limit: int = IN_MEMORY_LIMIT,
 ) -> DataFrame:
     """Per ``group``: ``n`` and one column ``p<i>`` per fraction, by linear interpolation.
 
@@ -35,9 +42,22 @@ def exact_percentiles(
     rank p*(n-1), interpolated between its neighbours.  Groups without values
     are absent.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    largest = values.groupBy("g").count().agg(F.max("count")).first()[0] or 0
+    if largest <= in_memory_limit:
+        wide = values.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile("v", list(fractions)).alias("p"))
+        return wide.select(
+            F.col("g").alias(group),
+            F.col("n").cast("bigint").alias("n"),
+            *[F.col("p")[i].alias(f"p{i}") for i in range(len(fractions))],
+        )
+    return _selected_percentiles(values, group, fractions, partitions)
+
+
+def _selected_percentiles(values: DataFrame, group: str, fractions: Sequence[float], partitions: int | None) -> DataFrame:
+    """Percentiles of ``values`` (columns g, v) by rank selection; see the module notes."""
+    spark = values.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         values.repartitionByRange(parts, "g", "v")
         .sortWithinPartitions("g", "v")
@@ -68,15 +88,10 @@ def exact_percentiles(
         "rank", F.col("start") + F.col("idx") - F.col("first_idx")
     )
     picked = ranked.join(F.broadcast(targets), ["g", "rank"])
-    per_fraction = picked.groupBy("g", "i", "n").agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"), F.first("pos").alias("pos")
-    )
-    interpolated = per_fraction.withColumn(
-        "q", F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("pos") - F.floor(F.col("pos")))
-    )
-    wide = interpolated.groupBy("g", "n").pivot("i", list(range(len(fractions)))).agg(F.first("q"))
-    return wide.select(
-        F.col("g").alias(group),
-        F.col("n").cast("bigint").alias("n"),
-        *[F.col(str(i)).alias(f"p{i}") for i in range(len(fractions))],
-    )
+    lo_hi = []
+    for i in range(len(fractions)):
+        mine = F.col("i") == F.lit(i)
+        lo, hi, pos = F.min(F.when(mine, F.col("v"))), F.max(F.when(mine, F.col("v"))), F.max(F.when(mine, F.col("pos")))
+        lo_hi.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(f"p{i}"))
+    wide = picked.groupBy("g", "n").agg(*lo_hi)
+    return wide.select(F.col("g").alias(group), F.col("n").cast("bigint").alias("n"), *[f"p{i}" for i in range(len(fractions))])

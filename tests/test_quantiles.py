@@ -22,9 +22,10 @@ def values(spark):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_matches_in_memory_percentile(values, partitions):
-    got = {r.g: (r.n, [r[f"p{i}"] for i in range(len(FRACTIONS))]) for r in exact_percentiles(values, "g", "v", FRACTIONS, partitions).collect()}
+@pytest.mark.parametrize("partitions,limit", [(1, 0), (3, 0), (16, 0), (16, 10_000)])
+def test_matches_in_memory_percentile(values, partitions, limit):
+    result = exact_percentiles(values, "g", "v", FRACTIONS, partitions, in_memory_limit=limit)
+    got = {r.g: (r.n, [r[f"p{i}"] for i in range(len(FRACTIONS))]) for r in result.collect()}
     want = {
         r.g: (r.n, r.p)
         for r in values.groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", FRACTIONS).alias("p")).collect()
