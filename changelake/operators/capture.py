@@ -100,7 +100,7 @@ def to_envelope(changes: DataFrame) -> DataFrame:
 
     ``change_id``, ``op``, ``order_id`` and ``evt_ts`` are never NULL (a missing
     part reads 'None'); other operations such as a collection drop become op 'U'
-    for order 'None', as the capture job has always published them.  Adds
+    for order 'None', as the capture step publishes them.  Adds
     ``p_<field>`` for the five payload fields.
     """
     rows = changes.filter(~F.col("malformed"))

@@ -11,7 +11,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str | None:
+def job_sql(name: str) -> str | None:
     """The SQL statement of job ``name``, or None when it has none."""
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None

@@ -61,7 +61,7 @@ def op_counts_stream_report(spark: SparkSession, root: str) -> DataFrame:
     """Final state of the running op counts over the topic stream."""
     work = new_work_dir(spark, "op-counts")
     live.start_op_counts(_topic_stream(spark, root), f"{work}/counts", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/counts").select("op", F.col("count").cast("bigint"))
+    return live.read_op_counts(spark, f"{work}/counts")
 
 
 def high_value_stream_report(spark: SparkSession, root: str) -> DataFrame:

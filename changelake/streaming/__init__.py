@@ -8,6 +8,8 @@ saved source position and its sink never repeats or loses a committed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 AVAILABLE_NOW = "available-now"
@@ -18,3 +20,20 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write a micro-batch's rows to its own folder unless an earlier attempt already did.
+
+    A replayed batch id finds its rows in place and writes nothing, so a
+    replay neither duplicates nor deletes anything.  A failed attempt leaves
+    only Spark's hidden temporary files, which readers ignore.
+    """
+    spark = df.sparkSession
+    try:
+        if spark.read.schema(df.schema).parquet(folder).limit(1).count() > 0:
+            return False
+    except AnalysisException:
+        pass
+    df.write.mode("append").parquet(folder)
+    return True

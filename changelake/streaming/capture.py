@@ -4,8 +4,7 @@ Change documents are read as a file stream with a declared schema; the
 stream's checkpoint is the saved read position, so a restart continues after
 the last published change.  Each micro-batch is turned into envelopes and
 published keyed by order id: to Kafka, or offline to a folder of record files
-with the reader's seven columns, where a replayed batch rewrites its own
-folder.
+with the reader's seven columns, one folder per batch, written once.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changelake.operators.capture import change_rows, encode_records, order_for_publish, to_envelope
 from changelake.schemas import CHANGE_LINES, DEFAULT_TOPIC, TOPIC_RECORD
 from changelake.sources.topic import write_topic
-from changelake.streaming import AVAILABLE_NOW, with_trigger
+from changelake.streaming import AVAILABLE_NOW, with_trigger, write_once
 
 DEFAULT_PARTITIONS = 10
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
@@ -74,7 +73,7 @@ def start_capture(
         if bootstrap is not None:
             write_topic(records, bootstrap=bootstrap, topic=topic)
         else:
-            records.write.mode("overwrite").parquet(f"{topic_path}/capture_batch={batch_id}")
+            write_once(records, f"{topic_path}/capture_batch={batch_id}")
 
     writer = docs.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()

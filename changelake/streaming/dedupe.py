@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelake.operators.reports import with_position
 from changelake.operators.topic_state import dedupe_changes
-from changelake.streaming import AVAILABLE_NOW, with_trigger
+from changelake.streaming import AVAILABLE_NOW, with_trigger, write_once
 
 DEFAULT_DELAY = "10 minutes"
 
@@ -50,9 +50,7 @@ def start_first_deliveries(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("update_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path}/update_batch={batch_id}"
-        )
+        write_once(batch.withColumn("update_batch", F.lit(batch_id).cast("bigint")), f"{path}/update_batch={batch_id}")
 
     writer = dedupe_changes(valid).writeStream.outputMode("update").foreachBatch(write).option(
         "checkpointLocation", checkpoint
@@ -62,7 +60,7 @@ def start_first_deliveries(
 
 def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The current first delivery of each change id from ``start_first_deliveries``."""
-    rows = spark.read.parquet(path)
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
     latest = rows.groupBy("change_id").agg(
         F.max_by(F.struct("partition", "offset", "op", "order_id", "evt_ts"), "update_batch").alias("r")
     )

@@ -1,4 +1,4 @@
-"""Capture jobs against their reference SQL, on the regular and the odd tables."""
+"""Capture jobs against their SQL statements, on the regular and the odd tables."""
 
 import json
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.plans import capture_reports as c
-from changelake.plans import reference_sql
+from changelake.plans import job_sql
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -21,9 +21,9 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_job_sql(spark, name, folder):
     root = f"{data_root()}/{folder}"
-    assert_same(JOBS[name](spark, root), root, reference_sql(name))
+    assert_same(JOBS[name](spark, root), root, job_sql(name))
 
 
 def _as_number(text):
@@ -34,13 +34,13 @@ def _as_number(text):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_payload_defaults_match_reference_sql(spark, folder):
+def test_payload_defaults_match_job_sql(spark, folder):
     """Amounts are compared as numbers: number spelling of the text is open."""
     from tests.compare import duckdb_rows
 
     root = f"{data_root()}/{folder}"
     got = [r[:4] + (_as_number(r[4]),) + r[5:] for r in c.payload_defaults_report(spark, root).collect()]
-    want = [tuple(r[:4]) + (_as_number(r[4]),) + tuple(r[5:]) for r in duckdb_rows(root, reference_sql("payload_defaults"))]
+    want = [tuple(r[:4]) + (_as_number(r[4]),) + tuple(r[5:]) for r in duckdb_rows(root, job_sql("payload_defaults"))]
     assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 

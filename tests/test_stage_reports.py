@@ -1,11 +1,11 @@
-"""Stage and load jobs against their reference SQL, on the regular and the odd tables."""
+"""Stage and load jobs against their SQL statements, on the regular and the odd tables."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from changelake.plans import reference_sql
+from changelake.plans import job_sql
 from changelake.plans import stage_reports as s
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -15,10 +15,10 @@ NOW = dt.datetime(2026, 4, 1, 12, 0, 0)
 
 @pytest.mark.parametrize("name", ["uncommitted_stage_files", "duplicate_change_ids"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_job_sql(spark, name, folder):
     root = f"{data_root()}/{folder}"
     job = getattr(s, f"{name}_report")
-    assert_same(job(spark, root), root, reference_sql(name))
+    assert_same(job(spark, root), root, job_sql(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -26,7 +26,7 @@ def test_load_rows(spark, folder):
     root = f"{data_root()}/{folder}"
     loaded = s.load_to_warehouse_report(spark, root, now=NOW)
     assert loaded.filter(F.col("loaded_at") != F.lit(NOW)).count() == 0
-    assert_same(loaded.drop("loaded_at"), root, reference_sql("load_to_warehouse_rows"))
+    assert_same(loaded.drop("loaded_at"), root, job_sql("load_to_warehouse_rows"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -36,4 +36,4 @@ def test_upsert_rows(spark, folder):
     marked = table.withColumn("replaced", F.col("loaded_at") == F.lit(NOW)).withColumn(
         "loaded_at", F.when(~F.col("replaced"), F.col("loaded_at"))
     )
-    assert_same(marked, root, reference_sql("warehouse_upsert_rows"))
+    assert_same(marked, root, job_sql("warehouse_upsert_rows"))

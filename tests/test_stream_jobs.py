@@ -1,8 +1,8 @@
-"""Streaming jobs: final sink contents against reference SQL and the batch jobs."""
+"""Streaming jobs: final sink contents against SQL statement and the batch jobs."""
 
 import pytest
 
-from changelake.plans import reference_sql
+from changelake.plans import job_sql
 from changelake.plans import stream_jobs as s
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -10,25 +10,25 @@ from tests.conftest import data_root
 
 @pytest.mark.parametrize("name", ["op_counts_stream", "high_value_stream", "topic_publish"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_job_sql(spark, name, folder):
     root = f"{data_root()}/{folder}"
-    assert_same(getattr(s, f"{name}_report")(spark, root), root, reference_sql(name))
+    assert_same(getattr(s, f"{name}_report")(spark, root), root, job_sql(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_capture_to_topic(spark, folder):
     root = f"{data_root()}/{folder}"
-    assert_same(s.capture_to_topic_report(spark, root), root, reference_sql("capture_to_topic"))
+    assert_same(s.capture_to_topic_report(spark, root), root, job_sql("capture_to_topic"))
 
 
 @pytest.mark.parametrize("job", ["ingest_to_stage_report", "stage_sink_report"])
 def test_stage_holds_every_valid_record_once(spark, odd, job):
     stage = getattr(s, job)(spark, odd)
     assert stage.select("processed_at").distinct().count() == 1
-    assert_same(stage.drop("processed_at"), odd, reference_sql("ingest_to_stage_rows"))
+    assert_same(stage.drop("processed_at"), odd, job_sql("ingest_to_stage_rows"))
 
 
 def test_end_to_end_load(spark, odd):
     table = s.end_to_end_load_report(spark, odd)
     assert table.count() == table.select("change_id").distinct().count()
-    assert_same(table.drop("processed_at", "loaded_at"), odd, reference_sql("end_to_end_load_rows"))
+    assert_same(table.drop("processed_at", "loaded_at"), odd, job_sql("end_to_end_load_rows"))
