@@ -196,3 +196,23 @@ def order_events(df: DataFrame, order_id: str, bucket_seconds: int = DEFAULT_BUC
         name="rank",
     )
     return ranked.select("change_id", "rank", "op", "amount", "evt_ts", "loaded_at")
+
+
+def daily_activity(df: DataFrame) -> DataFrame:
+    """Per UTC day of event time: changes, distinct orders, deletes, high-value changes and amount.
+
+    Rows without an event position are left out.  Days are cut on the epoch
+    grid, so the result does not depend on the session time zone.
+    """
+    day = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("event_time")) / F.lit(86400)) * F.lit(86400))
+    return (
+        positioned(df)
+        .groupBy(day.alias("day_start"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("changes"),
+            F.count_distinct("order_id").cast("bigint").alias("orders"),
+            F.count_if(F.col("op") == F.lit("D")).cast("bigint").alias("deletes"),
+            F.count_if(F.col("is_high_value")).cast("bigint").alias("high_value"),
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
+        )
+    )

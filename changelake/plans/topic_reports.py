@@ -216,3 +216,8 @@ def current_order_documents_report(spark: SparkSession, root: str) -> DataFrame:
 def current_status_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """Live orders per current status."""
     return topic_state.status_counts(topic_state.current_documents(_positioned_valid(spark, root)))
+
+
+def status_transitions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of consecutive status pairs of each order's changes on the topic."""
+    return topic_state.status_transitions(_positioned_valid(spark, root))

@@ -116,3 +116,8 @@ def per_key_order_report(spark: SparkSession, root: str, partitions: int = 10) -
 def warehouse_sql_report(spark: SparkSession, root: str, statement: str = adhoc.OP_COUNTS_STATEMENT) -> DataFrame:
     """An ad-hoc SQL statement over the warehouse registered as ``orders_analytics``."""
     return adhoc.warehouse_sql(_warehouse(spark, root), statement)
+
+
+def daily_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Changes, orders, deletes, high-value changes and amount per UTC day."""
+    return reports.daily_activity(_warehouse(spark, root))

@@ -23,6 +23,7 @@ JOBS = {
     "order_events": (w.order_events_report, True),
     "order_event_count": (w.order_event_count_report, False),
     "per_key_order": (w.per_key_order_report, False),
+    "daily_activity": (w.daily_activity_report, False),
 }
 
 
