@@ -1,7 +1,7 @@
 """Ingest: topic records to validated, enriched stage rows.
 
 All steps are narrow (no shuffle) and use native expressions only, so one
-micro-batch of the ingest stream is a single whole-stage-codegen stage.
+micro-batch of the ingest stream runs as a single stage with no Python worker.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from changelake.functions import high_value, safe_amount, utf8_text
 from changelake.functions.amounts import HIGH_VALUE_THRESHOLD
 from changelake.schemas import CORRUPT_RECORD, ENVELOPE, ENVELOPE_WIRE, OP_CODES, STAGE_COLUMNS
 
-ENVELOPE_FIELDS = [f.name for f in ENVELOPE.fields]
-
 # Strict JSON: single-quoted strings are not JSON.
 WIRE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "allowSingleQuotes": "false"}
 

@@ -21,7 +21,9 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already arrive in enough tasks are returned unchanged, so large
     tables never pay for the extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(cores)
+    return df if tasks >= cores else df.repartition(cores)
