@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.positions import add_position
 from changelake.operators.quantiles import exact_percentiles
-from changelake.operators.ordering import DEFAULT_BUCKET_SECONDS, number_rows, time_bucket
+from changelake.operators.ordering import DEFAULT_BUCKET_SECONDS, number_rows, time_then_id_bucket
 
 LATEST_COLUMNS = ["order_id", "change_id", "op", "amount", "processed_at"]
 
@@ -184,15 +184,16 @@ def order_event_count(df: DataFrame, order_id: str) -> DataFrame:
 def order_events(df: DataFrame, order_id: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One order's events numbered by position, ties by change id, NULL positions last.
 
-    The numbering runs in two levels over minute buckets, so even the busiest
-    order is spread over many tasks.
+    The numbering runs in two levels over minute buckets (rows without a
+    position over change-id prefixes), so even the busiest order is spread
+    over many tasks.
     """
     rows = with_position(df.filter(F.col("order_id") == F.lit(order_id)))
     ranked = number_rows(
         rows,
         keys=[],
         order=[F.col("event_time"), F.col("seq"), F.col("change_id")],
-        bucket=time_bucket(F.col("event_time"), bucket_seconds),
+        bucket=time_then_id_bucket(F.col("event_time"), F.col("change_id"), bucket_seconds),
         name="rank",
     )
     return ranked.select("change_id", "rank", "op", "amount", "evt_ts", "loaded_at")
