@@ -195,3 +195,16 @@ def test_upsert_replaces_whole_rows(spark):
     now = T0 + dt.timedelta(days=1)
     got = {r.change_id: (r.op, r.amount, r.loaded_at) for r in warehouse.upsert(table, batch, now).collect()}
     assert got == {"c": ("U", 2.0, now), "k": ("I", 9.0, T0), "n": ("U", 3.0, now)}
+
+
+def test_compacted_table_reads_the_same(spark, scratch_dir):
+    path, into = f"{scratch_dir}/warehouse", f"{scratch_dir}/compacted"
+    first = _stage(spark, [("c", 1.0), ("d", 4.0)]).withColumn("batch_id", F.lit(0).cast("bigint"))
+    later = T0 + dt.timedelta(minutes=1)
+    second = _stage(spark, [("c", 2.0)], processed=later).withColumn("batch_id", F.lit(1).cast("bigint"))
+    wt.write_batch(first, path, 0, now=T0)
+    wt.write_batch(second, path, 1, now=later)
+    before = sorted(wt.read_warehouse(spark, path).collect())
+    assert {r.change_id: r.amount for r in before} == {"c": 2.0, "d": 4.0}
+    wt.compact(spark, path, into)
+    assert sorted(wt.read_warehouse(spark, into).collect()) == before
