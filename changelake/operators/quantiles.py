@@ -35,16 +35,17 @@ def exact_percentiles(
     fractions: Sequence[float],
     partitions: int | None = None,
     in_memory_limit: int = IN_MEMORY_LIMIT,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Per ``group``: ``n`` and one column ``p<i>`` per fraction, by linear interpolation.
 
     For fraction p over n sorted values the result is the value at 0-based
     rank p*(n-1), interpolated between its neighbours.  Groups without values
-    are absent.
+    are absent.  ``size_bound``, when known (for example the row count of the
+    table the values come from), spares the counting pass.
     """
     values = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    largest = values.groupBy("g").count().agg(F.max("count")).first()[0] or 0
-    if largest <= in_memory_limit:
+    if fits_in_memory(values.groupBy("g").count().agg(F.max("count")), size_bound, in_memory_limit):
         wide = values.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile("v", list(fractions)).alias("p"))
         return wide.select(
             F.col("g").alias(group),
@@ -54,6 +55,18 @@ def exact_percentiles(
     return _selected_percentiles(values, group, fractions, partitions)
 
 
+def fits_in_memory(largest_group: DataFrame, size_bound: int | None, limit: int = IN_MEMORY_LIMIT) -> bool:
+    """Whether every group is proven to hold at most ``limit`` values.
+
+    ``size_bound`` decides without running anything; otherwise the one-row
+    ``largest_group`` (the largest group's size) is computed.
+    """
+    if size_bound is not None and size_bound <= limit:
+        return True
+    largest = largest_group.first()[0] or 0
+    return largest <= limit
+
+
 def _selected_percentiles(values: DataFrame, group: str, fractions: Sequence[float], partitions: int | None) -> DataFrame:
     """Percentiles of ``values`` (columns g, v) by rank selection; see the module notes."""
     spark = values.sparkSession

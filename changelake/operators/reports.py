@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.positions import add_position
-from changelake.operators.quantiles import exact_percentiles
+from changelake.operators.quantiles import IN_MEMORY_LIMIT, exact_percentiles
 from changelake.operators.ordering import DEFAULT_BUCKET_SECONDS, number_rows, time_then_id_bucket
 
 LATEST_COLUMNS = ["order_id", "change_id", "op", "amount", "processed_at"]
@@ -138,13 +138,19 @@ def _latency_long(df: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def latency_percentiles(df: DataFrame) -> DataFrame:
+def latency_percentiles(
+    df: DataFrame, size_bound: int | None = None, in_memory_limit: int = IN_MEMORY_LIMIT
+) -> DataFrame:
     """Exact p50/p95/p99 of event-to-processed and event-to-loaded latency (interpolated).
 
-    Selected by rank from range-partitioned values, so no task holds all
-    latencies of a measure.
+    Large measures are selected by rank from range-partitioned values, so no
+    task holds all latencies of a measure; ``size_bound`` (for example the
+    table's row count) lets small inputs skip a counting pass.
     """
-    stats = exact_percentiles(_latency_long(df), "measure", "latency", [0.5, 0.95, 0.99]).select(
+    latencies = _latency_long(df)
+    stats = exact_percentiles(
+        latencies, "measure", "latency", [0.5, 0.95, 0.99], size_bound=size_bound, in_memory_limit=in_memory_limit
+    ).select(
         "measure", F.col("n").alias("rows"), F.array("p0", "p1", "p2").alias("p")
     )
     return _with_measures(stats, df)

@@ -182,8 +182,13 @@ def _positioned_records(spark: SparkSession, root: str, *cols: str) -> DataFrame
 
 
 def capture_latency_report(spark: SparkSession, root: str) -> DataFrame:
-    """Exact distribution of event-to-topic latency."""
-    return monitoring.capture_latency(_positioned_records(spark, root))
+    """Exact distribution of event-to-topic latency.
+
+    The topic table's row count (read from Parquet footers) bounds the number
+    of latencies.
+    """
+    bound = read_table(spark, root, TOPIC_TABLE).count()
+    return monitoring.capture_latency(_positioned_records(spark, root), size_bound=bound)
 
 
 def lag_alert_windows_report(spark: SparkSession, root: str) -> DataFrame:

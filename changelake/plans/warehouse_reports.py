@@ -76,8 +76,12 @@ def approx_unique_orders_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latency_percentiles_report(spark: SparkSession, root: str) -> DataFrame:
-    """Exact latency percentiles."""
-    return reports.latency_percentiles(_warehouse(spark, root))
+    """Exact latency percentiles.
+
+    The table's row count (read from Parquet footers) bounds each measure's size.
+    """
+    table = _warehouse(spark, root)
+    return reports.latency_percentiles(table, size_bound=table.count())
 
 
 def approx_latency_percentiles_report(spark: SparkSession, root: str) -> DataFrame:

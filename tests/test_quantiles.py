@@ -34,3 +34,21 @@ def test_matches_in_memory_percentile(values, partitions, limit):
     for g in want:
         assert got[g][0] == want[g][0]
         assert got[g][1] == pytest.approx(want[g][1], rel=1e-12, abs=1e-12)
+
+
+def test_report_paths_agree(spark, odd):
+    from changelake.operators import monitoring, reports
+    from changelake.plans import topic_reports
+    from changelake.sources.tables import read_table
+
+    table = read_table(spark, odd, "analytics_rows")
+    small = sorted(reports.latency_percentiles(table).collect())
+    large = sorted(reports.latency_percentiles(table, in_memory_limit=0).collect())
+    assert [r[:2] for r in small] == [r[:2] for r in large]
+    for a, b in zip(small, large):
+        assert list(a[2:]) == pytest.approx(list(b[2:]), rel=1e-12)
+    records = topic_reports._positioned_records(spark, odd)
+    one = monitoring.capture_latency(records).first()
+    other = monitoring.capture_latency(records, in_memory_limit=0).first()
+    assert one.records == other.records and one.max_sec == other.max_sec
+    assert [one.p50, one.p95, one.p99] == pytest.approx([other.p50, other.p95, other.p99], rel=1e-12)
