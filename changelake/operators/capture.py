@@ -174,8 +174,10 @@ def changes_after(envelopes: DataFrame, positions: DataFrame, max_consumers: int
     distinct change id; changes without a cluster time are never replayed.
     The consumer table is broadcast once its size is checked to be small.
     """
-    changes = envelopes.filter(F.col("cluster_t").isNotNull() & F.col("cluster_i").isNotNull()).dropDuplicates(
-        ["change_id"]
+    changes = (
+        envelopes.filter(F.col("cluster_t").isNotNull() & F.col("cluster_i").isNotNull())
+        .select("change_id", "op", "order_id", "evt_ts", "cluster_t", "cluster_i")
+        .dropDuplicates(["change_id"])
     )
     saved = positions.select(
         "consumer", F.col("cluster_t").alias("_saved_t"), F.col("cluster_i").alias("_saved_i")

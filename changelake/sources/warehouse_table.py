@@ -11,8 +11,9 @@ Parquet has no key index and no MERGE, so the table is a set of load batches:
   amount, event-time text and newest load batch), so the result does not depend
   on which load run happened to read which stage files (one partial
   aggregation);
-* ``compact`` writes the resolved rows as a new base partition and is meant to
-  run while no load is writing.
+* ``compact`` writes the resolved rows to a new folder, partitioned by UTC
+  event date, so reports over a date range read only those partitions; it
+  never writes to the folder it reads.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from changelake.operators.reports import with_position
 from changelake.operators.warehouse import load_rows
 from changelake.schemas import WAREHOUSE, WAREHOUSE_COLUMNS
 
@@ -80,8 +82,32 @@ def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
     return newest.select("change_id", "r.*")
 
 
+EVENT_DATE = "event_date"
+SNAPSHOT = StructType(STORED.fields + [StructField(EVENT_DATE, DateType())])
+
+
 def compact(spark: SparkSession, path: str, into: str) -> None:
-    """Write the resolved table to a new folder ``into`` as its base batch."""
-    read_warehouse(spark, path).withColumn(LOAD_BATCH, F.lit(BASE_BATCH).cast("bigint")).write.partitionBy(
-        LOAD_BATCH
-    ).parquet(into)
+    """Write the resolved table to the new folder ``into``, partitioned by UTC event date.
+
+    Rows without an event position go to the NULL-date partition.  The result
+    reads back with ``read_warehouse`` and, pruned by date, with ``read_snapshot``.
+    """
+    resolved = with_position(read_warehouse(spark, path))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("event_time")) / F.lit(86400)).cast("int"))
+    snapshot = resolved.withColumn(LOAD_BATCH, F.lit(BASE_BATCH).cast("bigint")).withColumn(EVENT_DATE, day)
+    snapshot.select(*[f.name for f in SNAPSHOT.fields]).write.partitionBy(EVENT_DATE).parquet(into)
+
+
+def read_snapshot(
+    spark: SparkSession, into: str, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
+    """Warehouse rows of a compacted snapshot whose event date lies in [first_day, last_day].
+
+    The date test is on the partition column, so only the matching folders are read.
+    """
+    rows = spark.read.schema(SNAPSHOT).parquet(into)
+    if first_day is not None:
+        rows = rows.filter(F.col(EVENT_DATE) >= F.lit(first_day))
+    if last_day is not None:
+        rows = rows.filter(F.col(EVENT_DATE) <= F.lit(last_day))
+    return rows.select(*WAREHOUSE_COLUMNS)

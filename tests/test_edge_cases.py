@@ -208,3 +208,21 @@ def test_compacted_table_reads_the_same(spark, scratch_dir):
     assert {r.change_id: r.amount for r in before} == {"c": 2.0, "d": 4.0}
     wt.compact(spark, path, into)
     assert sorted(wt.read_warehouse(spark, into).collect()) == before
+
+
+def test_snapshot_prunes_by_event_date(spark, scratch_dir):
+    path, into = f"{scratch_dir}/warehouse", f"{scratch_dir}/snapshot"
+    day = 86400
+    rows = [
+        ("a", "U", "o", 1.0, False, f"Timestamp({day * 20000 + 5}, 1)", T0),
+        ("b", "U", "o", 2.0, False, f"Timestamp({day * 20001 + 5}, 1)", T0),
+        ("c", "U", "o", 3.0, False, None, T0),
+    ]
+    batch = spark.createDataFrame(rows, STAGE).withColumn("batch_id", F.lit(0).cast("bigint"))
+    wt.write_batch(batch, path, 0, now=T0)
+    wt.compact(spark, path, into)
+    assert sorted(r.change_id for r in wt.read_warehouse(spark, into).collect()) == ["a", "b", "c"]
+    second_day = dt.date(1970, 1, 1) + dt.timedelta(days=20001)
+    picked = wt.read_snapshot(spark, into, first_day=second_day)
+    assert [r.change_id for r in picked.collect()] == ["b"]
+    assert "PartitionFilters: [isnotnull(event_date" in picked._jdf.queryExecution().executedPlan().toString()
