@@ -95,6 +95,13 @@ def payload_field(document: Column, state: Column, field: str, default: str) ->
     )
 
 
+def project_payload(
+    document: Column, state: Column, defaults: dict[str, str] = PAYLOAD_DEFAULTS
+) -> list[Column]:
+    """The forwarded payload fields as ``p_<field>`` text columns; other fields are dropped."""
+    return [payload_field(document, state, name, default).alias(f"p_{name}") for name, default in defaults.items()]
+
+
 def to_envelope(changes: DataFrame) -> DataFrame:
     """Envelope columns for well-formed change rows.
 
@@ -104,11 +111,7 @@ def to_envelope(changes: DataFrame) -> DataFrame:
     ``p_<field>`` for the five payload fields.
     """
     rows = changes.filter(~F.col("malformed"))
-    state = F.col("document_state")
-    payload = [
-        payload_field(F.col("full_document"), state, name, default).alias(f"p_{name}")
-        for name, default in PAYLOAD_DEFAULTS.items()
-    ]
+    payload = project_payload(F.col("full_document"), F.col("document_state"))
     return rows.select(
         "*",
         envelope_change_id(F.col("token")).alias("change_id"),

@@ -85,9 +85,14 @@ def latest_per_change(rows: DataFrame) -> DataFrame:
     return best.select("change_id", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER])
 
 
+def stamp_loaded(rows: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Set ``loaded_at`` to the time of this write (or ``now``), as an insert or replace does."""
+    return rows.withColumn("loaded_at", load_stamp(now))
+
+
 def load_rows(committed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Warehouse rows of a load: the winner of each change id, stamped with the load time."""
-    return latest_per_change(committed).withColumn("loaded_at", load_stamp(now)).select(*WAREHOUSE_COLUMNS)
+    return stamp_loaded(latest_per_change(committed), now).select(*WAREHOUSE_COLUMNS)
 
 
 def upsert(table: DataFrame, batch_rows: DataFrame, now: dt.datetime | None = None) -> DataFrame:

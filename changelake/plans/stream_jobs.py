@@ -16,7 +16,7 @@ from changelake.schemas import STAGE
 from changelake.sources.tables import table_path
 from changelake.sources.topic import read_topic, write_topic
 from changelake.streaming import AVAILABLE_NOW, end_to_end, live
-from changelake.streaming.dedupe import dedupe_within_watermark
+from changelake.streaming.dedupe import dedupe_stream
 from changelake.streaming.capture import (
     DEFAULT_PARTITIONS,
     publishable,
@@ -127,7 +127,7 @@ def watermark_dedupe_report(spark: SparkSession, root: str, delay: str = "10 min
     # Repeated records carry the same change id, so the change-level
     # deduplication also removes them; a stream may hold only one watermark.
     valid = ingest.valid_events(ingest.parse_envelope(_topic_stream(spark, root)))
-    deduped = dedupe_within_watermark(valid, delay).select("change_id", "op", "order_id", "evt_ts")
+    deduped = dedupe_stream(valid, delay).select("change_id", "op", "order_id", "evt_ts")
     (
         deduped.writeStream.format("parquet")
         .option("checkpointLocation", f"{work}/checkpoint")

@@ -20,7 +20,7 @@ from changelake.streaming import AVAILABLE_NOW, with_trigger, write_once
 DEFAULT_DELAY = "10 minutes"
 
 
-def dedupe_within_watermark(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def dedupe_stream(valid: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """First arrival of each change id; changes later than the watermark are dropped.
 
     A repeat is recognised while the watermark has not passed the first

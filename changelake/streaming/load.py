@@ -22,19 +22,21 @@ from changelake.streaming import AVAILABLE_NOW, with_trigger
 DEFAULT_POLL = "2 seconds"
 
 
-def read_stage_stream(
+def read_stage(
     spark: SparkSession,
     stage_path: str,
+    streaming: bool = True,
     max_files: int | None = None,
     schema: StructType = STAGE,
 ) -> DataFrame:
-    """Committed stage rows as a stream, each file once.
+    """Committed stage rows, as a stream (each file once) or as a batch.
 
-    Adds ``stage_file``, the file a row came from, unless the schema already
-    carries it.
+    Both read the stage folder through its commit log, so stray files of
+    failed attempts are never read.  Adds ``stage_file``, the file a row came
+    from, unless the schema already carries it.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files:
+    reader = (spark.readStream if streaming else spark.read).schema(schema)
+    if streaming and max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     rows = reader.parquet(stage_path)
     if "stage_file" not in schema.fieldNames():
@@ -42,6 +44,16 @@ def read_stage_stream(
     return rows
 
 
+def read_stage_stream(
+    spark: SparkSession,
+    stage_path: str,
+    max_files: int | None = None,
+    schema: StructType = STAGE,
+) -> DataFrame:
+    """Committed stage rows as a stream, each file once (see ``read_stage``)."""
+    return read_stage(spark, stage_path, True, max_files, schema)
+
+
 def start_stage_scan(
     spark: SparkSession,
     stage_path: str,

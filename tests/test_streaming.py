@@ -13,7 +13,7 @@ from changelake.operators import ingest
 from changelake.schemas import STAGE, TOPIC_RECORD
 from changelake.sources.warehouse_table import read_warehouse
 from changelake.streaming import AVAILABLE_NOW
-from changelake.streaming.dedupe import dedupe_within_watermark
+from changelake.streaming.dedupe import dedupe_stream
 from changelake.streaming.ingest import start_ingest
 from changelake.streaming.load import start_loader
 
@@ -54,7 +54,7 @@ def test_watermark_dedupe_drops_late_changes_and_default_keeps_them(spark, scrat
     valid = ingest.valid_events(ingest.parse_envelope(stream()))
     out = f"{scratch_dir}/dedupe"
     (
-        dedupe_within_watermark(valid, "10 minutes")
+        dedupe_stream(valid, "10 minutes")
         .select("change_id")
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{scratch_dir}/ck-dedupe")
