@@ -226,3 +226,8 @@ def current_status_counts_report(spark: SparkSession, root: str) -> DataFrame:
 def status_transitions_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts of consecutive status pairs of each order's changes on the topic."""
     return topic_state.status_transitions(_positioned_valid(spark, root))
+
+
+def currency_totals_report(spark: SparkSession, root: str) -> DataFrame:
+    """Live orders and current amounts per currency."""
+    return topic_state.currency_totals(topic_state.current_documents(_positioned_valid(spark, root)))
