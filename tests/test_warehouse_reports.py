@@ -35,3 +35,21 @@ def test_matches_job_sql(spark, name, folder):
     root = f"{data_root()}/{folder}"
     job, ordered = JOBS[name]
     assert_same(job(spark, root), root, job_sql(name), ordered=ordered)
+
+
+def test_absent_order(spark, odd):
+    assert tuple(w.order_event_count_report(spark, odd, order_id="no such order").first()) == ("no such order", 0)
+    assert w.order_events_report(spark, odd, order_id="no such order").count() == 0
+
+
+def test_given_order_matches_lookup(spark, odd):
+    from pyspark.sql import functions as F
+
+    from changelake.sources.tables import read_table
+
+    table = read_table(spark, odd, "analytics_rows")
+    some = table.select("order_id").orderBy("order_id").first()[0]
+    expected = table.filter(F.col("order_id") == some).count()
+    assert w.order_event_count_report(spark, odd, order_id=some).first().event_count == expected
+    ranks = sorted(r.rank for r in w.order_events_report(spark, odd, order_id=some).collect())
+    assert ranks == list(range(1, expected + 1))
