@@ -160,8 +160,14 @@ def dedupe_changes_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_redeliveries_report(spark: SparkSession, root: str) -> DataFrame:
-    """Changes delivered more than once."""
-    valid = _valid(spark, root).select("topic", "partition", "offset", "change_id", "timestamp", "value")
+    """Changes delivered more than once.
+
+    Values are compared by their SHA-256 digest, so 32 bytes per record cross
+    the shuffle instead of the whole value.
+    """
+    valid = _valid(spark, root).select(
+        "topic", "partition", "offset", "change_id", "timestamp", topic_state.value_digest(F.col("value")).alias("value")
+    )
     return topic_state.redeliveries(distinct_records(valid))
 
 
