@@ -32,3 +32,15 @@ def test_end_to_end_load(spark, odd):
     table = s.end_to_end_load_report(spark, odd)
     assert table.count() == table.select("change_id").distinct().count()
     assert_same(table.drop("processed_at", "loaded_at"), odd, job_sql("end_to_end_load_rows"))
+
+
+def test_published_keys_keep_one_partition(spark, odd, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from changelake.streaming.capture import publishable
+
+    docs = spark.read.parquet(f"{odd}/change_docs.parquet")
+    records = publishable(docs, 0, 10, "cdc_orders")
+    per_key = records.groupBy("key").agg(F.countDistinct("partition").alias("n"))
+    assert per_key.filter(F.col("n") > 1).count() == 0
+    assert records.select("partition", "offset").distinct().count() == records.count()

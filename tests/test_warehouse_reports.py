@@ -53,3 +53,20 @@ def test_given_order_matches_lookup(spark, odd):
     assert w.order_event_count_report(spark, odd, order_id=some).first().event_count == expected
     ranks = sorted(r.rank for r in w.order_events_report(spark, odd, order_id=some).collect())
     assert ranks == list(range(1, expected + 1))
+
+
+def test_per_key_order_places_each_order_in_one_sorted_partition(spark, odd):
+    from changelake.operators.history import order_by_key
+    from changelake.sources.tables import read_table
+
+    placed = order_by_key(read_table(spark, odd, "analytics_rows"), 4).select("order_id", "rank_in_order")
+    parts = placed.rdd.mapPartitionsWithIndex(lambda i, rows: [(i, [(r.order_id, r.rank_in_order) for r in rows])]).collect()
+    home = {}
+    for index, rows in parts:
+        assert rows == sorted(rows)
+        for order_id, _ in rows:
+            assert home.setdefault(order_id, index) == index
+        seen = {}
+        for order_id, rank in rows:
+            seen.setdefault(order_id, []).append(rank)
+        assert all(ranks == list(range(1, len(ranks) + 1)) for ranks in seen.values())
