@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -44,8 +45,16 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def has_batch(spark: SparkSession, path: str, batch: int) -> bool:
-    """Whether load batch ``batch`` is already in the table (a partition-pruned probe)."""
-    return _stored(spark, path).filter(F.col(LOAD_BATCH) == F.lit(batch)).limit(1).count() > 0
+    """Whether load batch ``batch`` is already in the table.
+
+    Only that batch's own folder is read, so the probe costs the same however
+    many batches the table holds.
+    """
+    try:
+        rows = spark.read.schema(WAREHOUSE).parquet(f"{path}/{LOAD_BATCH}={batch}")
+        return rows.limit(1).count() > 0
+    except AnalysisException:
+        return False
 
 
 def write_batch(
