@@ -174,7 +174,8 @@ def changes_after(envelopes: DataFrame, positions: DataFrame, max_consumers: int
 
     ``positions`` has ``consumer``, ``cluster_t`` and ``cluster_i`` (NULL: no
     saved position, every change is replayed).  One row per consumer and
-    distinct change id; changes without a cluster time are never replayed.
+    distinct change id, with its ``cluster_t``; changes without a cluster time
+    are never replayed.
     The consumer table is broadcast once its size is checked to be small.
     """
     changes = (
@@ -193,7 +194,31 @@ def changes_after(envelopes: DataFrame, positions: DataFrame, max_consumers: int
         | (F.col("cluster_t") > F.col("_saved_t"))
         | ((F.col("cluster_t") == F.col("_saved_t")) & (F.col("cluster_i") > F.col("_saved_i")))
     )
-    return changes.join(saved, after, "inner").select("consumer", "change_id", "op", "order_id", "evt_ts")
+    return changes.join(saved, after, "inner").select("consumer", "change_id", "op", "order_id", "evt_ts", "cluster_t")
+
+
+def consumer_lag(envelopes: DataFrame, positions: DataFrame, alert_seconds: float = 5.0) -> DataFrame:
+    """Per capture consumer: changes still to replay and how far its saved position trails.
+
+    ``pending`` counts distinct changes after the saved position (as
+    ``changes_after`` replays them); ``behind_sec`` is the newest cluster time
+    among them minus the saved one (0 with nothing pending, NULL with no saved
+    position); ``lagging`` marks consumers more than ``alert_seconds`` behind.
+    """
+    pending = (
+        changes_after(envelopes, positions)
+        .groupBy("consumer")
+        .agg(F.count(F.lit(1)).alias("pending"), F.max("cluster_t").alias("newest_t"))
+    )
+    behind = F.when(F.col("cluster_t").isNull(), F.lit(None).cast("bigint")).otherwise(
+        F.coalesce(F.col("newest_t") - F.col("cluster_t"), F.lit(0))
+    )
+    return positions.select("consumer", "cluster_t").join(pending, "consumer", "left").select(
+        "consumer",
+        F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending"),
+        behind.cast("bigint").alias("behind_sec"),
+        F.coalesce(behind > F.lit(alert_seconds), F.lit(False)).alias("lagging"),
+    )
 
 
 def op_mix(changes: DataFrame) -> DataFrame:

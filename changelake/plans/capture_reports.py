@@ -56,4 +56,10 @@ def change_op_mix_report(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_after_report(spark: SparkSession, root: str) -> DataFrame:
     """For each capture consumer, the changes after its saved position."""
-    return capture.changes_after(_envelopes(spark, root), read_table(spark, root, RESUME_TABLE))
+    replayed = capture.changes_after(_envelopes(spark, root), read_table(spark, root, RESUME_TABLE))
+    return replayed.select("consumer", "change_id", "op", "order_id", "evt_ts")
+
+
+def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Pending changes and seconds behind per capture consumer."""
+    return capture.consumer_lag(_envelopes(spark, root), read_table(spark, root, RESUME_TABLE))

@@ -16,6 +16,7 @@ JOBS = {
     "build_envelope": c.build_envelope_report,
     "change_op_mix": c.change_op_mix_report,
     "resume_after": c.resume_after_report,
+    "consumer_lag": c.consumer_lag_report,
 }
 
 
