@@ -71,6 +71,16 @@ def high_value_stream_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+def current_documents_stream_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's current document as the live view holds it after the topic stream."""
+    work = new_work_dir(spark, "current-documents")
+    live.start_current_documents(_topic_stream(spark, root), f"{work}/docs", f"{work}/checkpoint").awaitTermination()
+    docs = live.read_current_documents(spark, f"{work}/docs")
+    return docs.select(
+        "order_id", "change_id", "op", "p_order_id", "p_user_id", "p_status", "p_currency", "amount", "is_deleted"
+    )
+
+
 def _published_envelopes(published: DataFrame) -> DataFrame:
     parsed = ingest.parse_envelope(published)
     payload = F.col("payload")

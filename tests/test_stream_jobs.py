@@ -8,7 +8,7 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 
-@pytest.mark.parametrize("name", ["op_counts_stream", "high_value_stream", "topic_publish"])
+@pytest.mark.parametrize("name", ["op_counts_stream", "high_value_stream", "topic_publish", "current_documents_stream"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_job_sql(spark, name, folder):
     root = f"{data_root()}/{folder}"

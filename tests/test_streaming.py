@@ -235,3 +235,17 @@ def test_change_documents_from_json_lines(spark, scratch_dir):
         .awaitTermination()
     )
     assert sorted(map(repr, spark.read.parquet(f"{scratch_dir}/out").collect())) == sorted(map(repr, batch))
+
+
+def test_current_documents_stream_equals_batch(spark, odd, scratch_dir):
+    from changelake.plans import topic_reports
+    from changelake.streaming.live import read_current_documents, start_current_documents
+
+    topic = f"{scratch_dir}/topic"
+    _split_topic(spark, odd, topic)
+    out = f"{scratch_dir}/docs"
+    start_current_documents(_stream(spark, topic), out, f"{scratch_dir}/ck").awaitTermination()
+    start_current_documents(_stream(spark, topic), out, f"{scratch_dir}/ck").awaitTermination()
+    got = read_current_documents(spark, out)
+    want = topic_reports.current_order_documents_report(spark, odd)
+    assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
