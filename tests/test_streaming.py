@@ -249,3 +249,18 @@ def test_current_documents_stream_equals_batch(spark, odd, scratch_dir):
     got = read_current_documents(spark, out)
     want = topic_reports.current_order_documents_report(spark, odd)
     assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_capture_restart_publishes_each_change_once(spark, odd, scratch_dir):
+    from changelake.streaming.capture import read_change_stream, read_published, start_capture
+
+    def run():
+        docs = read_change_stream(spark, odd, file_glob="change_docs.parquet")
+        start_capture(docs, f"{scratch_dir}/ck", topic_path=f"{scratch_dir}/topic").awaitTermination()
+        return read_published(spark, f"{scratch_dir}/topic").count()
+
+    from changelake.plans.capture_reports import build_envelope_report
+
+    first = run()
+    assert first == build_envelope_report(spark, odd).count()
+    assert run() == first
