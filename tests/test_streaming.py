@@ -264,3 +264,19 @@ def test_capture_restart_publishes_each_change_once(spark, odd, scratch_dir):
     first = run()
     assert first == build_envelope_report(spark, odd).count()
     assert run() == first
+
+
+def test_batch_stage_read_sees_committed_files_only(spark, scratch_dir):
+    from changelake.streaming.ingest import write_stage
+    from changelake.streaming.load import read_stage
+
+    feed, stage = f"{scratch_dir}/feed", f"{scratch_dir}/stage"
+    rows = [("c1", "U", "o", 1.0, False, "Timestamp(1, 1)", T0), ("c2", "D", "o", 0.0, False, "Timestamp(2, 1)", T0)]
+    spark.createDataFrame(rows, STAGE).write.parquet(f"{feed}/0")
+    source = spark.readStream.schema(STAGE).option("recursiveFileLookup", "true").parquet(feed)
+    write_stage(source, stage, f"{scratch_dir}/ck").awaitTermination()
+    # A made-up stray file written outside the sink's commit log.
+    spark.createDataFrame([("stray", "U", "o", 9.0, False, None, T0)], STAGE).write.mode("append").parquet(stage)
+    staged = read_stage(spark, stage, streaming=False)
+    assert sorted(r.change_id for r in staged.collect()) == ["c1", "c2"]
+    assert staged.filter(F.col("stage_file").contains("part-")).count() == 2
