@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The exact cluster-time form: 1 to 10 digits each, one space after the comma.
-CLUSTER_TIME_PATTERN = r"^Timestamp\((\d{1,10}), (\d{1,10})\)$"
+CLUSTER_TIME_PATTERN = r"^Timestamp\((\d{1,10}), (\d{1,10})\)\z"
 
 # A date-time text: date, time with optional fraction, optional 'T', optional zone.
 DATE_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-    r"(Z|[+-]\d{2}(:?\d{2})?|\s?UTC)?$"
+    r"(Z|[+-]\d{2}(:?\d{2})?|\s?UTC)?\z"
 )
-ZONE_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?|\s?UTC)$"
+ZONE_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?|\s?UTC)\z"
 
 
 def _cluster_seconds(text: Column) -> Column:

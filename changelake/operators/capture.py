@@ -80,26 +80,31 @@ def cluster_time_text(t: Column, i: Column) -> Column:
     ).otherwise(F.lit(MISSING))
 
 
-def payload_field(document: Column, state: Column, field: str, default: str) -> Column:
+def lookup_found_nothing() -> Column:
+    """An update whose document lookup came back null."""
+    return (F.col("document_state") == F.lit("null")) & F.coalesce(F.col("operation_type") == F.lit("update"), F.lit(False))
+
+
+def payload_field(document: Column, lookup_empty: Column, field: str, default: str) -> Column:
     """One forwarded payload field as text.
 
-    Absent document or field: the default.  Explicit null: 'None'.  A document
-    that is itself null (an update whose lookup found nothing): NULL.
+    Absent or null document, or absent field: the default.  Explicit null field:
+    'None'.  An update whose lookup found nothing: NULL.
     """
     value = F.coalesce(unwrap_extended(F.try_element_at(document, F.lit(field))), F.lit(MISSING))
     present = F.coalesce(F.map_contains_key(document, F.lit(field)), F.lit(False))
     return (
-        F.when(state == F.lit("null"), F.lit(None).cast("string"))
+        F.when(lookup_empty, F.lit(None).cast("string"))
         .when(present, value)
         .otherwise(F.lit(default))
     )
 
 
 def project_payload(
-    document: Column, state: Column, defaults: dict[str, str] = PAYLOAD_DEFAULTS
+    document: Column, lookup_empty: Column, defaults: dict[str, str] = PAYLOAD_DEFAULTS
 ) -> list[Column]:
     """The forwarded payload fields as ``p_<field>`` text columns; other fields are dropped."""
-    return [payload_field(document, state, name, default).alias(f"p_{name}") for name, default in defaults.items()]
+    return [payload_field(document, lookup_empty, name, default).alias(f"p_{name}") for name, default in defaults.items()]
 
 
 def to_envelope(changes: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def to_envelope(changes: DataFrame) -> DataFrame:
     ``p_<field>`` for the five payload fields.
     """
     rows = changes.filter(~F.col("malformed"))
-    payload = project_payload(F.col("full_document"), F.col("document_state"))
+    payload = project_payload(F.col("full_document"), lookup_found_nothing())
     return rows.select(
         "*",
         envelope_change_id(F.col("token")).alias("change_id"),
@@ -123,11 +128,11 @@ def to_envelope(changes: DataFrame) -> DataFrame:
 
 
 def payload_map(envelopes: DataFrame) -> Column:
-    """The five payload fields as a text map; NULL when the document was null."""
+    """The five payload fields as a text map; NULL for an update whose lookup found nothing."""
     entries = []
     for name in PAYLOAD_DEFAULTS:
         entries += [F.lit(name), F.col(f"p_{name}")]
-    return F.when(F.col("document_state") == F.lit("null"), F.lit(None)).otherwise(F.create_map(*entries))
+    return F.when(lookup_found_nothing(), F.lit(None)).otherwise(F.create_map(*entries))
 
 
 def encode_records(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -169,32 +174,26 @@ def order_for_publish(records: DataFrame, partitions: int) -> DataFrame:
     return ordered.withColumn("offset", F.monotonically_increasing_id())
 
 
-def changes_after(envelopes: DataFrame, positions: DataFrame, max_consumers: int = 10_000) -> DataFrame:
+def changes_after(envelopes: DataFrame, positions: DataFrame) -> DataFrame:
     """For each consumer, the changes strictly after its saved (cluster_t, cluster_i).
 
     ``positions`` has ``consumer``, ``cluster_t`` and ``cluster_i`` (NULL: no
     saved position, every change is replayed).  One row per consumer and
-    distinct change id, with its ``cluster_t``; changes without a cluster time
-    are never replayed.
-    The consumer table is broadcast once its size is checked to be small.
+    distinct change id, with its ``cluster_t``: the first delivery after the
+    position, so an id that also occurs before it is not missed.  Changes without a
+    cluster time are never replayed.
     """
-    changes = (
-        envelopes.filter(F.col("cluster_t").isNotNull() & F.col("cluster_i").isNotNull())
-        .select("change_id", "op", "order_id", "evt_ts", "cluster_t", "cluster_i")
-        .dropDuplicates(["change_id"])
-    )
-    saved = positions.select(
-        "consumer", F.col("cluster_t").alias("_saved_t"), F.col("cluster_i").alias("_saved_i")
-    )
-    if saved.limit(max_consumers + 1).count() <= max_consumers:
-        saved = F.broadcast(saved)
+    timed = envelopes.filter(F.col("cluster_t").isNotNull() & F.col("cluster_i").isNotNull())
+    saved = positions.select("consumer", F.col("cluster_t").alias("_saved_t"), F.col("cluster_i").alias("_saved_i"))
     after = (
         F.col("_saved_t").isNull()
         | F.col("_saved_i").isNull()
         | (F.col("cluster_t") > F.col("_saved_t"))
         | ((F.col("cluster_t") == F.col("_saved_t")) & (F.col("cluster_i") > F.col("_saved_i")))
     )
-    return changes.join(saved, after, "inner").select("consumer", "change_id", "op", "order_id", "evt_ts", "cluster_t")
+    change = F.struct("cluster_t", "cluster_i", "op", "order_id", "evt_ts")
+    first = timed.join(saved, after, "inner").groupBy("consumer", "change_id").agg(F.min(change).alias("c"))
+    return first.select("consumer", "change_id", "c.op", "c.order_id", "c.evt_ts", "c.cluster_t")
 
 
 def consumer_lag(envelopes: DataFrame, positions: DataFrame, alert_seconds: float = 5.0) -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from changelake.functions import high_value, safe_amount, utf8_text
 from changelake.functions.amounts import HIGH_VALUE_THRESHOLD
@@ -42,7 +43,9 @@ def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     never copy it.
     """
     text = utf8_text(F.col(value_col))
-    wire = F.from_json(text, ENVELOPE_WIRE, WIRE_OPTIONS)
+    # As the only element of an array: text after the object would make it invalid or a second element.
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(ENVELOPE_WIRE), WIRE_OPTIONS)
+    wire = F.when(F.size(parsed) == 1, parsed[0])
     expanded = df.select("*", F.inline(F.array(F.struct(wire.alias("_env")))))
     env = F.col("_env")
     raw_payload = env.getField("payload")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelake.operators import warehouse
 from changelake.sources.tables import read_table
+from changelake.sources.warehouse_table import compact, read_warehouse, write_base, write_batch
+from changelake.workspace import new_work_dir
 
 STAGE_TABLE = "stage_events"
 COMMITS_TABLE = "stage_commits"
@@ -29,10 +32,33 @@ def duplicate_change_ids_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_to_warehouse_report(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
-    """The warehouse a load of all committed stage files produces."""
-    return warehouse.load_rows(_committed(spark, root), now)
+    """Load all committed stage files into a new warehouse table; return what its readers see."""
+    path = new_work_dir(spark, "warehouse")
+    write_batch(_committed(spark, root), path, 0, now)
+    return read_warehouse(spark, path)
+
+
+def _upserted(spark: SparkSession, root: str, now: dt.datetime | None) -> str:
+    path = new_work_dir(spark, "warehouse")
+    write_base(read_table(spark, root, WAREHOUSE_TABLE), path)
+    write_batch(_committed(spark, root), path, 0, now)
+    return path
 
 
 def warehouse_upsert_report(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     """The warehouse after upserting every committed stage batch into ``analytics_rows``."""
-    return warehouse.upsert(read_table(spark, root, WAREHOUSE_TABLE), _committed(spark, root), now)
+    return read_warehouse(spark, _upserted(spark, root, now))
+
+
+def compact_warehouse_report(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """The upserted warehouse after its batches were resolved into one.
+
+    Fails if a reader would see other rows than before.
+    """
+    path, into = _upserted(spark, root, now), new_work_dir(spark, "compacted")
+    compact(spark, path, into)
+    before, after = read_warehouse(spark, path), read_warehouse(spark, into)
+    digest = [F.count("*"), F.sum(F.xxhash64(*before.columns).cast("decimal(38,0)"))]
+    if before.agg(*digest).first() != after.agg(*digest).first():
+        raise RuntimeError("compaction changed what readers of the warehouse see")
+    return after

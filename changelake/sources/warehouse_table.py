@@ -2,25 +2,22 @@
 
 Parquet has no key index and no MERGE, so the table is a set of load batches:
 
-* each load writes its resolved rows (one per change id) into partition
-  ``load_batch=N`` with dynamic partition overwrite, so readers never see a
-  half-written batch and a replayed batch id rewrites only its own partition;
-* a batch that is already present is not written again, so a replay also keeps
-  the original load times;
-* a read keeps, for each change id, the copy processed last (then the greatest
-  amount, event-time text and newest load batch), so the result does not depend
-  on which load run happened to read which stage files (one partial
+* each load writes its resolved rows (one per change id) into its own folder
+  ``load_batch=N``; Spark's marker file says that the folder is complete, and
+  readers leave out folders without it;
+* a complete batch is not written again, so a replay keeps the original load
+  times; an incomplete one is written once more, and the read resolves the copies;
+* a read keeps, for each change id, the copy of the newest load batch (one partial
   aggregation);
-* ``compact`` writes the resolved rows to a new folder, partitioned by UTC
-  event date, so reports over a date range read only those partitions; it
-  never writes to the folder it reads.
+* ``compact`` writes the resolved rows to a new folder as one base batch, in order
+  of their UTC event date, so a report over a date range skips the files outside
+  it.  Later batches are loaded into that folder like into any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -28,6 +25,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from changelake.operators.reports import with_position
 from changelake.operators.warehouse import load_rows
 from changelake.schemas import WAREHOUSE, WAREHOUSE_COLUMNS
+from changelake.workspace import is_complete, unfinished
 
 LOAD_BATCH = "load_batch"
 STORED = StructType(WAREHOUSE.fields + [StructField(LOAD_BATCH, LongType())])
@@ -41,20 +39,9 @@ def ensure_table(spark: SparkSession, path: str) -> None:
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORED).parquet(path)
-
-
-def has_batch(spark: SparkSession, path: str, batch: int) -> bool:
-    """Whether load batch ``batch`` is already in the table.
-
-    Only that batch's own folder is read, so the probe costs the same however
-    many batches the table holds.
-    """
-    try:
-        rows = spark.read.schema(WAREHOUSE).parquet(f"{path}/{LOAD_BATCH}={batch}")
-        return rows.limit(1).count() > 0
-    except AnalysisException:
-        return False
+    rows = spark.read.schema(STORED).parquet(path)
+    half_written = [int(name.split("=")[1]) for name in unfinished(spark, f"{path}/{LOAD_BATCH}=*")]
+    return rows.where(~F.col(LOAD_BATCH).isin(half_written)) if half_written else rows
 
 
 def write_batch(
@@ -64,26 +51,30 @@ def write_batch(
     now: dt.datetime | None = None,
 ) -> bool:
     """Upsert one batch of stage rows (with ``batch_id``); returns False for a replay."""
-    spark = committed.sparkSession
-    ensure_table(spark, path)
-    if has_batch(spark, path, batch):
+    ensure_table(committed.sparkSession, path)
+    return _write_rows(load_rows(committed, now), path, batch)
+
+
+def write_base(rows: DataFrame, path: str) -> bool:
+    """Start a table from existing warehouse rows, which every load batch outranks."""
+    ensure_table(rows.sparkSession, path)
+    return _write_rows(rows.select(*WAREHOUSE_COLUMNS), path, BASE_BATCH)
+
+
+def _write_rows(rows: DataFrame, path: str, batch: int) -> bool:
+    folder = f"{path}/{LOAD_BATCH}={batch}"
+    if is_complete(rows.sparkSession, folder):
         return False
-    rows = load_rows(committed, now).withColumn(LOAD_BATCH, F.lit(batch).cast("bigint"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_BATCH)
-        .parquet(path)
-    )
+    rows.write.mode("append").parquet(folder)
     return True
 
 
 # Order of copies of one change id across load batches.
-RESOLVE_ORDER = ["processed_at", "amount", "evt_ts", "op", "order_id", "is_high_value", LOAD_BATCH]
+RESOLVE_ORDER = [LOAD_BATCH, "processed_at", "amount", "evt_ts", "op", "order_id", "is_high_value", "loaded_at"]
 
 
 def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
-    """The current table: for each change id, the copy processed last."""
+    """The current table: for each change id, the copy loaded last."""
     stored = _stored(spark, path)
     newest = stored.groupBy("change_id").agg(
         F.max_by(F.struct(*[c for c in WAREHOUSE_COLUMNS if c != "change_id"]), F.struct(*RESOLVE_ORDER)).alias("r")
@@ -92,19 +83,20 @@ def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
 
 
 EVENT_DATE = "event_date"
-SNAPSHOT = StructType(STORED.fields + [StructField(EVENT_DATE, DateType())])
+SNAPSHOT = StructType(WAREHOUSE.fields + [StructField(EVENT_DATE, DateType())])
 
 
 def compact(spark: SparkSession, path: str, into: str) -> None:
-    """Write the resolved table to the new folder ``into``, partitioned by UTC event date.
+    """Write the resolved table to the new folder ``into`` as one base batch.
 
-    Rows without an event position go to the NULL-date partition.  The result
-    reads back with ``read_warehouse`` and, pruned by date, with ``read_snapshot``.
+    Rows are ranged and sorted by UTC event date.  The result reads back with
+    ``read_warehouse``, takes further batches with ``write_batch``, and gives its base
+    rows of some days with ``read_snapshot``.
     """
     resolved = with_position(read_warehouse(spark, path))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("event_time")) / F.lit(86400)).cast("int"))
-    snapshot = resolved.withColumn(LOAD_BATCH, F.lit(BASE_BATCH).cast("bigint")).withColumn(EVENT_DATE, day)
-    snapshot.select(*[f.name for f in SNAPSHOT.fields]).write.partitionBy(EVENT_DATE).parquet(into)
+    snapshot = resolved.withColumn(EVENT_DATE, day).select(*SNAPSHOT.names)
+    _write_rows(snapshot.repartitionByRange(EVENT_DATE, "change_id").sortWithinPartitions(EVENT_DATE), into, BASE_BATCH)
 
 
 def read_snapshot(
@@ -112,9 +104,9 @@ def read_snapshot(
 ) -> DataFrame:
     """Warehouse rows of a compacted snapshot whose event date lies in [first_day, last_day].
 
-    The date test is on the partition column, so only the matching folders are read.
+    The base batch is sorted by date, so the scan skips files and row groups outside the range.
     """
-    rows = spark.read.schema(SNAPSHOT).parquet(into)
+    rows = spark.read.schema(SNAPSHOT).parquet(f"{into}/{LOAD_BATCH}={BASE_BATCH}")
     if first_day is not None:
         rows = rows.filter(F.col(EVENT_DATE) >= F.lit(first_day))
     if last_day is not None:

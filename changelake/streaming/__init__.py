@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from changelake.workspace import is_complete
+
 AVAILABLE_NOW = "available-now"
 
 
@@ -23,16 +25,17 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
 
 
 def write_once(df: DataFrame, folder: str) -> bool:
-    """Write a micro-batch's rows to its own folder unless an earlier attempt already did.
+    """Write a micro-batch's rows to its own folder unless an earlier attempt finished.
 
-    A replayed batch id finds its rows in place and writes nothing, so a
-    replay neither duplicates nor deletes anything.  A failed attempt leaves
-    only Spark's hidden temporary files, which readers ignore.
+    Spark marks a finished write.  A replayed batch that finds the marker writes
+    nothing; one that finds part of its rows without the marker adds only the rows
+    that are missing, so nothing is lost, repeated or deleted.
     """
     spark = df.sparkSession
+    if is_complete(spark, folder):
+        return False
     try:
-        if spark.read.schema(df.schema).parquet(folder).limit(1).count() > 0:
-            return False
+        df = df.exceptAll(spark.read.schema(df.schema).parquet(folder))
     except AnalysisException:
         pass
     df.write.mode("append").parquet(folder)

@@ -28,3 +28,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _paths(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into ``folder`` finished: Spark leaves its marker file last."""
+    return bool(_paths(spark, f"{folder}/_SUCCESS"))
+
+
+def unfinished(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` whose write has not finished."""
+    done = {marker.rsplit("/", 2)[-2] for marker in _paths(spark, f"{pattern}/_SUCCESS")}
+    return sorted({folder.rsplit("/", 1)[-1] for folder in _paths(spark, pattern)} - done)

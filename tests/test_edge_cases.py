@@ -210,7 +210,7 @@ def test_compacted_table_reads_the_same(spark, scratch_dir):
     assert sorted(wt.read_warehouse(spark, into).collect()) == before
 
 
-def test_snapshot_prunes_by_event_date(spark, scratch_dir):
+def test_snapshot_reads_by_event_date(spark, scratch_dir):
     path, into = f"{scratch_dir}/warehouse", f"{scratch_dir}/snapshot"
     day = 86400
     rows = [
@@ -225,4 +225,4 @@ def test_snapshot_prunes_by_event_date(spark, scratch_dir):
     second_day = dt.date(1970, 1, 1) + dt.timedelta(days=20001)
     picked = wt.read_snapshot(spark, into, first_day=second_day)
     assert [r.change_id for r in picked.collect()] == ["b"]
-    assert "PartitionFilters: [isnotnull(event_date" in picked._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(event_date)" in picked._jdf.queryExecution().executedPlan().toString()
