@@ -13,13 +13,12 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.tables import listed, stored
-from changelake.llm.word_tokens import WordMemory, slices, text_words
+from changelake.llm.word_tokens import EndMarkedBpe, WordMemory, slices, text_words
 
 END_TOKEN = 1
 #: Rows numbered together; more rows of one length are numbered in parts.
@@ -28,26 +27,9 @@ _memories: dict[str, WordMemory] = {}
 
 
 def _words(tokenizer_file: str) -> WordMemory:
-    """The worker's word memory for a tokenizer file.
-
-    A word that ends in full stops or commas is its stem's tokens and theirs, and
-    A-Z count as a-z, so stems are shared.
-    """
+    """The worker's word memory for a tokenizer file."""
     if tokenizer_file not in _memories:
-        import tokenizers
-
-        model = tokenizers.Tokenizer.from_file(tokenizer_file)
-        encode = lambda words: [np.array(e.ids, dtype="<u4") for e in model.encode_batch_fast(words, add_special_tokens=False)]
-        stems, marks = WordMemory(encode), WordMemory(encode)
-
-        def by_stem(words: list[str]) -> list[np.ndarray]:
-            cut = [w.rstrip(".,") for w in words]
-            cut = [c if c and c[-1].isalnum() else w for c, w in zip(cut, words)]
-            found = stems.look_up([c.lower() if c.isascii() else c for c in cut])
-            ends = marks.look_up([w[len(c) :] for c, w in zip(cut, words)])
-            return [np.concatenate([a, b]) if len(b) else a for a, b in zip(found, ends)]
-
-        _memories[tokenizer_file] = WordMemory(by_stem)
+        _memories[tokenizer_file] = WordMemory(EndMarkedBpe(tokenizer_file))
     return _memories[tokenizer_file]
 
 
@@ -60,8 +42,9 @@ def _pieces(batches: Iterator[pd.DataFrame], tokenizer_file: str, capacity: int)
             tokens = memory.look_up(words)
             rows = []
             for i, doc in enumerate(batch["id"].iloc[first:last]):
-                ids = np.concatenate([*(tokens[c] for c in codes[bounds[i] : bounds[i + 1]]), np.array([END_TOKEN], dtype="<u4")])
-                rows += [(doc, k, start, min(capacity, len(ids) - start), ids[start : start + capacity].tobytes()) for k, start in enumerate(range(0, len(ids), capacity))]
+                ids = b"".join([tokens[c] for c in codes[bounds[i] : bounds[i + 1]]]) + END_TOKEN.to_bytes(4, "little")
+                length = len(ids) // 4
+                rows += [(doc, k, start, min(capacity, length - start), ids[4 * start : 4 * (start + capacity)]) for k, start in enumerate(range(0, length, capacity))]
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
 
 

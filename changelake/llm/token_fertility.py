@@ -38,7 +38,7 @@ def _pieces(model_file: str) -> tuple[WordMemory, np.ndarray]:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        encode = lambda words: [np.array(ids, dtype=np.int32) for ids in model.encode(words, num_threads=1)]
+        encode = lambda words: [np.array(ids, dtype="<u4").tobytes() for ids in model.encode(words, num_threads=1)]
         _memories[model_file] = WordMemory(encode), np.array([model.is_byte(i) for i in range(model.get_piece_size())])
     return _memories[model_file]
 
@@ -79,12 +79,10 @@ def _measure(batches: Iterator[pd.DataFrame], model_file: str) -> Iterator[pd.Da
         for start, end in slices(texts):
             bounds, codes, words = text_words(texts[start:end])
             tokens = memory.look_up(words)
-            filled = np.array([len(w) > 0 for w in words], dtype=bool)
             for i, text in enumerate(texts[start:end]):
-                own = codes[bounds[i] : bounds[i + 1]]
-                own = own[filled[own]]
+                own = [c for c in codes[bounds[i] : bounds[i + 1]] if words[c]]
                 characters = len(text) - len(SPACES.findall(text))
-                ids = np.concatenate([tokens[c] for c in own]) if len(own) else np.empty(0, dtype=np.int32)
+                ids = np.frombuffer(b"".join([tokens[c] for c in own]), dtype="<u4")
                 rows.append((len(ids).bit_length(), len(own), characters, len(SYMBOLS.findall(text)), repeated_lines(text), repeated_words(text), *token_measures(ids, characters, is_byte)))
         yield pd.concat([batch[["id", "language"]], pd.DataFrame(rows, columns=names[2:], index=batch.index)], axis=1)
 

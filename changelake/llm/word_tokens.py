@@ -7,24 +7,29 @@ times faster than whole texts and gives the same tokens.
 
 from __future__ import annotations
 
+import json
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
+import tokenizers
 
 #: Words a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 700_000
 
 
 class WordMemory:
-    """Remembers ``encode``'s value for every word seen; ``encode`` takes a list of new words."""
+    """Remembers the tokens of every word seen; ``encode`` gives those of new words, as little-endian 32-bit ids."""
 
-    def __init__(self, encode: Callable[[list[str]], list]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
-        self._known: dict[str, object] = {}
+        self._known: dict[str, bytes] = {}
 
-    def look_up(self, words: list[str]) -> list:
+    def look_up(self, words: list[str]) -> list[bytes]:
         known = self._known
         new = [w for w in words if w not in known]
         if new:
@@ -35,13 +40,57 @@ class WordMemory:
         return [known[w] for w in words]
 
 
-def text_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+class EndMarkedBpe:
+    """The tokens of words under a byte-pair vocabulary whose last pieces carry an end mark.
+
+    Reads a ``tokenizers`` file of that kind.  With a zero byte in place of the mark, all
+    words are one text for ``tiktoken``, which applies the same merges several times
+    faster.  Words that may hold a special token go through ``tokenizers`` itself.
+    """
+
+    MARK = "</w>"
+
+    def __init__(self, tokenizer_file: str):
+        with open(tokenizer_file, encoding="utf-8") as file:
+            content = json.load(file)
+        self._whole = tokenizers.Tokenizer.from_file(tokenizer_file)
+        self._parts = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        special = {token["content"] for token in content["added_tokens"]}
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+        ranks = {}
+        for token, number in content["model"]["vocab"].items():
+            if token not in special:
+                marked = token.endswith(self.MARK) and token != self.MARK
+                ranks[bytes(byte_of[c] for c in token.removesuffix(self.MARK if marked else "")) + b"\0" * marked] = number
+        self._fast = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+        self._ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self._ends[[number for piece, number in ranks.items() if piece.endswith(b"\0")]] = True
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        parts = []
+        for word in words:
+            # The file's own rule lowers letter by letter, so a last sigma keeps its usual form.
+            low = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+            parts.append([low] if low.isalpha() else [] if "<|" in low or "\0" in low else self._parts.findall(low))
+        ids = np.array(self._fast.encode_ordinary("".join(f"{part}\0" for own in parts for part in own)), dtype="<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self._ends[ids]) + 1]) * 4
+        last, joined = np.cumsum([len(own) for own in parts]), ids.tobytes()
+        found = [joined[ends[to - len(own)] : ends[to]] for own, to in zip(parts, last)]
+        for k, word in enumerate(words):
+            if not parts[k] and word:
+                found[k] = np.array(self._whole.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return found
+
+
+def text_words(texts: list[str | None]) -> tuple[list[int], list[int], list[str]]:
     """``(bounds, codes, distinct)``: words ``codes[bounds[i]:bounds[i + 1]]`` of text i, as places in ``distinct``."""
     split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
     lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
     coded = pc.list_flatten(split).dictionary_encode()
     coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
-    return np.concatenate([[0], np.cumsum(lengths)]), coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
+    return [0, *np.cumsum(lengths).tolist()], coded.indices.to_pylist(), coded.dictionary.to_pylist()
 
 
 def slices(texts: list[str | None], characters: int = 4_000_000):
