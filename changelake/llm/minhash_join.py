@@ -22,19 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from changelake.llm.components import connected_components
-from changelake.llm.tables import stored
+from changelake.llm.tables import likely_among, stored
 from changelake.llm.words import mix, shingles
 
 COORDINATES = 64
 #: Shingles whose sets are compared in one block (8 bytes each).
-BLOCK_SHINGLES = 64_000
+BLOCK_SHINGLES = 256_000
+#: Sets in one block at most, on average.
+BLOCK_SETS = 1024
 _SALTS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SLICE = 16_384
+_SLICE = 8_192
 
 
 def match_threshold(percent: int) -> int:
@@ -69,7 +71,8 @@ def _posting_clusters(sets: DataFrame, percent: int) -> DataFrame:
     need = match_threshold(percent)
     postings = sets.select("set_id", F.explode("coordinates").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("set_id").alias("leader")).where("size > 1")
-    shared = postings.join(lists, "value").groupBy("set_id").agg(
+    lists = stored(lists, "lists")
+    shared = likely_among(postings, "value", lists.select("value")).join(lists, "value").groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("size", "value", "leader"))).alias("lists"), F.sum("size").alias("weight")
     )
     prefix = F.expr(f"slice(lists, 1, size(lists) - {need - 1})")
@@ -104,10 +107,25 @@ def _hub_test(percent: int):
     return linked
 
 
+def common_counts(members: list[np.ndarray], sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set on one side with every set on the other."""
+    shared = np.intersect1d(*(np.concatenate(side) for side in (members, sets)))
+    total = np.zeros((len(members), len(sets)), dtype=np.float32)
+    for start in range(0, len(shared), _SLICE):
+        part, held = shared[start : start + _SLICE], []
+        for side in (members, sets):
+            rows = np.repeat(np.arange(len(side)), [len(s) for s in side])
+            values = np.concatenate(side)
+            places = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            inside = part[places] == values
+            held.append(np.zeros((len(side), len(part)), dtype=np.float32))
+            held[-1][rows[inside], places[inside]] = 1
+        total += held[0] @ held[1].T
+    return total.astype(np.int64)
+
+
 def links_between(ids: list[int], members: list[np.ndarray], others: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links from ``ids`` to ``others`` that span the same components as all links between them."""
-    sizes = np.array([len(s) for s in sets])
-    joined, starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
     root = {i: i for i in [*ids, *others]}
 
     def find(i: int) -> int:
@@ -115,11 +133,11 @@ def links_between(ids: list[int], members: list[np.ndarray], others: list[int],
             root[i] = i = root[root[i]]
         return i
 
+    sizes, other_sizes = (np.array([len(s) for s in side]) for side in (members, sets))
+    alike = _alike(common_counts(members, sets), sizes[:, None], other_sizes[None, :], percent)
     found = []
-    for one, own in zip(ids, members):
-        places = np.minimum(np.searchsorted(own, joined), len(own) - 1)
-        common = np.add.reduceat((own[places] == joined).astype(np.int64), starts)
-        for k in np.flatnonzero(_alike(common, len(own), sizes, percent)):
+    for one, near in zip(ids, alike):
+        for k in np.flatnonzero(near):
             a, b = find(one), find(others[k])
             if a != b:
                 root[a] = b
@@ -141,6 +159,11 @@ def _block_links(percent: int):
     return compare, link
 
 
+def _blocks(set_bytes: Column) -> Column:
+    """Blocks needed for all sets of a group."""
+    return F.ceil(F.sum(set_bytes / (8 * BLOCK_SHINGLES) + 1 / BLOCK_SETS))
+
+
 def _confirmed_links(sets: DataFrame, clusters: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between sets of one cluster whose full sets are similar enough."""
 
@@ -149,25 +172,30 @@ def _confirmed_links(sets: DataFrame, clusters: DataFrame, texts: DataFrame, wid
         return text.map(lambda t: shingles(t, width).tobytes())
 
     members = stored(
-        texts.join(clusters.withColumnRenamed("set_id", "id"), "id").select(F.col("id").alias("set_id"), "cluster", "weight", full_set("text").alias("members")),
+        likely_among(texts, "id", clusters.select("set_id")).join(clusters.withColumnRenamed("set_id", "id"), "id").select(F.col("id").alias("set_id"), "cluster", "weight", full_set("text").alias("members")),
         "members",
     )
     hubs = members.groupBy("cluster").agg(
-        F.max_by("set_id", F.struct(F.coalesce("weight", F.lit(0)), -F.col("set_id"))).alias("hub"), F.ceil(F.sum(F.length("members")) / (8 * BLOCK_SHINGLES)).alias("blocks")
+        F.max_by("set_id", F.struct(F.coalesce("weight", F.lit(0)), -F.col("set_id"))).alias("hub"), _blocks(F.length("members")).alias("blocks")
     )
     hubs = hubs.join(members.select(F.col("set_id").alias("hub"), F.col("members").alias("center")), "hub")
     tested = stored(
-        members.join(hubs, "cluster").select("set_id", "cluster", "hub", "blocks", _hub_test(percent)("members", "center").alias("linked")), "tested"
+        members.join(hubs, "cluster").select("set_id", "cluster", "hub", "members", F.pmod(F.xxhash64("set_id"), "blocks").alias("part"), _hub_test(percent)("members", "center").alias("linked")), "tested"
     )
-    placed = members.join(tested.select("set_id", "linked", F.pmod(F.xxhash64("set_id"), "blocks").alias("part")), "set_id")
-
+    loose_blocks = tested.where("not linked").groupBy("cluster").agg(_blocks(F.length("members")).alias("loose_blocks"))
+    open_clusters = tested.join(loose_blocks.select("cluster"), "cluster", "left_semi")
+    unlinked = tested.where("not linked").join(loose_blocks, "cluster").withColumn("part", F.pmod(F.xxhash64("set_id"), "loose_blocks"))
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        grouped = rows.groupBy("cluster", "part").agg(F.collect_list(F.struct("set_id", "members")).alias("rows"))
-        return grouped.select("cluster", F.col("rows.set_id").alias(f"{side}_ids"), F.col("rows.members").alias(f"{side}_sets"))
+        grouped = rows.groupBy("cluster", F.col("part").alias(side)).agg(F.collect_list(F.struct("set_id", "members")).alias("rows"))
+        return grouped.select("cluster", side, F.col("rows.set_id").alias(f"{side}_ids"), F.col("rows.members").alias(f"{side}_sets"))
 
+    # Pairs of blocks are made from their numbers, so that the blocks of a large cluster meet in many tasks.
+    loose, block = stored(blocks(unlinked, "loose"), "loose"), blocks(open_clusters, "block")
+    pairs = loose.select("cluster", "loose").join(open_clusters.select("cluster", F.col("part").alias("block")).distinct(), "cluster")
     compare, link = _block_links(percent)
-    rest = blocks(placed.where("not linked"), "loose").join(blocks(placed, "block"), "cluster").drop("cluster").mapInPandas(compare, link)
+    met = pairs.join(loose, ["cluster", "loose"]).join(block, ["cluster", "block"])
+    rest = met.select("loose_ids", "loose_sets", "block_ids", "block_sets").mapInPandas(compare, link)
     return tested.where("linked and set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).unionByName(rest)
 
 
