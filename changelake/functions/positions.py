@@ -21,12 +21,24 @@ DATE_TIME_PATTERN = (
 ZONE_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?|\s?UTC)\z"
 
 
-def _cluster_seconds(text: Column) -> Column:
-    return F.regexp_extract(text, CLUSTER_TIME_PATTERN, 1).try_cast("bigint")
+def _cluster_numbers(text: Column) -> tuple[Column, Column]:
+    """Seconds and counter of the cluster-time form, NULL for any other text.
 
-
-def _cluster_counter(text: Column) -> Column:
-    return F.regexp_extract(text, CLUSTER_TIME_PATTERN, 2).try_cast("bigint")
+    Nearly all texts are the two numbers as Spark prints them, so they are cut out
+    and the text is put together again to compare; only what differs (leading
+    zeros, other forms) goes through the pattern.
+    """
+    seconds = F.substring_index(F.substring(text, 11, 10), ",", 1).try_cast("bigint")
+    counter = F.substring_index(F.substring_index(text, " ", -1), ")", 1).try_cast("bigint")
+    usual = (
+        (text == F.concat(F.lit("Timestamp("), seconds.cast("string"), F.lit(", "), counter.cast("string"), F.lit(")")))
+        & seconds.between(0, 9_999_999_999)
+        & counter.between(0, 9_999_999_999)
+    )
+    return tuple(
+        F.when(usual, number).otherwise(F.regexp_extract(text, CLUSTER_TIME_PATTERN, k).try_cast("bigint"))
+        for k, number in enumerate([seconds, counter], start=1)
+    )
 
 
 def _date_time(text: Column) -> Column:
@@ -42,11 +54,9 @@ def event_position(evt_ts: Column) -> Column:
     The struct itself is NULL when the text has neither form, so NULL
     positions can be filtered out or sorted last as a whole.
     """
-    is_cluster = evt_ts.rlike(CLUSTER_TIME_PATTERN)
-    event_time = F.when(is_cluster, F.timestamp_seconds(_cluster_seconds(evt_ts))).otherwise(
-        _date_time(evt_ts)
-    )
-    seq = F.when(is_cluster, _cluster_counter(evt_ts)).otherwise(F.lit(0).cast("bigint"))
+    seconds, counter = _cluster_numbers(evt_ts)
+    event_time = F.coalesce(F.timestamp_seconds(seconds), _date_time(evt_ts))
+    seq = F.coalesce(counter, F.lit(0).cast("bigint"))
     return F.when(
         event_time.isNotNull(),
         F.struct(event_time.alias("event_time"), seq.alias("seq")),
@@ -56,24 +66,12 @@ def event_position(evt_ts: Column) -> Column:
 def add_position(df, evt_ts: str = "evt_ts", time_col: str = "event_time", seq_col: str = "seq"):
     """Add the position as two columns, each parsed once.
 
-    The time is computed first and the counter refers to it by name, so the
-    text patterns are evaluated once per row rather than once per use.
+    The time is computed first and the counter refers to it by name, so a job that
+    needs the time alone never reads the counter.
     """
-    text = F.col(evt_ts)
-    cluster_seconds = F.regexp_extract(text, CLUSTER_TIME_PATTERN, 1)
-    with_time = df.withColumn(
-        time_col,
-        F.when(cluster_seconds != F.lit(""), F.timestamp_seconds(cluster_seconds.cast("bigint"))).otherwise(
-            _date_time(text)
-        ),
-    )
-    counter = F.regexp_extract(text, CLUSTER_TIME_PATTERN, 2)
-    return with_time.withColumn(
-        seq_col,
-        F.when(F.col(time_col).isNull(), F.lit(None).cast("bigint"))
-        .when(counter != F.lit(""), counter.cast("bigint"))
-        .otherwise(F.lit(0).cast("bigint")),
-    )
+    seconds, counter = _cluster_numbers(F.col(evt_ts))
+    with_time = df.withColumn(time_col, F.coalesce(F.timestamp_seconds(seconds), _date_time(F.col(evt_ts))))
+    return with_time.withColumn(seq_col, F.when(F.col(time_col).isNotNull(), F.coalesce(counter, F.lit(0).cast("bigint"))))
 
 
 def position_order(position: Column, descending: bool = False) -> list[Column]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.quantiles import IN_MEMORY_LIMIT, exact_percentiles, fits_in_memory
+from changelake.operators.quantiles import exact_percentiles
 
 # Capture-lag alert level, in seconds (strictly above counts as lagging).
 LAG_ALERT_SECONDS = 5.0
@@ -34,38 +34,20 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def capture_latency(
-    records: DataFrame, size_bound: int | None = None, in_memory_limit: int = IN_MEMORY_LIMIT
-) -> DataFrame:
+def capture_latency(records: DataFrame) -> DataFrame:
     """Exact distribution of topic timestamp minus event time over positioned records.
 
-    When the record count is proven small (``size_bound`` or a count), one
-    aggregation computes everything; otherwise percentiles are selected by
-    rank from range-partitioned values (see ``exact_percentiles``) and the
-    count and maximum are plain aggregates.
+    One row, with 0 records and NULLs when no record qualifies.
     """
     lat = records.select(F.lit(0).alias("g"), seconds_between(F.col("timestamp"), F.col("event_time")).alias("latency"))
-    if fits_in_memory(lat.agg(F.count("latency")), size_bound, in_memory_limit):
-        stats = lat.agg(
-            F.count("latency").alias("records"),
-            F.percentile("latency", [0.5, 0.95, 0.99]).alias("p"),
-            F.max("latency").alias("max_sec"),
-        )
-        return stats.select(
-            F.col("records").cast("bigint").alias("records"),
-            F.col("p")[0].alias("p50"),
-            F.col("p")[1].alias("p95"),
-            F.col("p")[2].alias("p99"),
-            F.col("max_sec").cast("double").alias("max_sec"),
-        )
-    totals = lat.agg(F.count("latency").alias("records"), F.max("latency").alias("max_sec")).withColumn("g", F.lit(0))
-    pct = exact_percentiles(lat, "g", "latency", [0.5, 0.95, 0.99], in_memory_limit=in_memory_limit)
-    return totals.join(pct, "g", "left").select(
-        F.col("records").cast("bigint").alias("records"),
+    stats = exact_percentiles(lat, "g", "latency", [0.5, 0.95, 0.99, 1.0])
+    one_row = records.sparkSession.range(1).select(F.lit(0).alias("g"))
+    return one_row.join(stats, "g", "left").select(
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("records"),
         F.col("p0").alias("p50"),
         F.col("p1").alias("p95"),
         F.col("p2").alias("p99"),
-        F.col("max_sec").cast("double").alias("max_sec"),
+        F.col("p3").alias("max_sec"),
     )
 
 

@@ -1,18 +1,11 @@
 """Exact percentiles without holding a group's values in one task.
 
-The values are range-partitioned (Spark samples the bounds) and sorted within
-each partition, so every partition holds one contiguous slice of the order.
-One row per (partition, group) with its size gives each slice's starting
-rank; a row's rank is that start plus its place in the slice.  Only the rows
-at the ranks a percentile needs are kept and interpolated.  Memory per task
-is bounded by the slice size, not by the group size.
-
-Rows with equal values may swap places between the two passes over the
-sorted data; they carry the same value, so the result does not change.
-
-When a count shows that every group is small (at most ``in_memory_limit``
-values), Spark's in-memory exact percentile is used instead: it needs fewer
-stages, and its buffer is bounded by that checked count.
+Values are counted per fixed-width bucket first.  The running total of those
+counts tells which buckets hold the ranks a percentile needs, and only the
+values of these few buckets are counted one by one.  Both passes combine counts
+before they shuffle, so a group that holds most rows moves no more data than a
+small one.  Buckets depend on the values alone: computing a step again, after a
+lost executor or without a reused shuffle, gives the same result.
 """
 
 from __future__ import annotations
@@ -22,89 +15,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bits of monotonically_increasing_id below the partition number.
-_ROW_BITS = 33
-# Largest group whose values may be held in one aggregation buffer.
-IN_MEMORY_LIMIT = 2_000_000
-
 
-def exact_percentiles(
-    df: DataFrame,
-    group: str,
-    value: str,
-    fractions: Sequence[float],
-    partitions: int | None = None,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
-    size_bound: int | None = None,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, group: str, value: str, fractions: Sequence[float], width: float = 1.0) -> DataFrame:
     """Per ``group``: ``n`` and one column ``p<i>`` per fraction, by linear interpolation.
 
     For fraction p over n sorted values the result is the value at 0-based
-    rank p*(n-1), interpolated between its neighbours.  Groups without values
-    are absent.  ``size_bound``, when known (for example the row count of the
-    table the values come from), spares the counting pass.
+    rank p*(n-1), interpolated between its neighbours.  NULL values are ignored
+    and groups without values are absent; values must be finite.  ``width`` is
+    the bucket width: the distinct values within one bucket are ordered in one
+    task (latencies in seconds with microseconds have a million at most).
     """
     values = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if fits_in_memory(values.groupBy("g").count().agg(F.max("count")), size_bound, in_memory_limit):
-        wide = values.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile("v", list(fractions)).alias("p"))
-        return wide.select(
-            F.col("g").alias(group),
-            F.col("n").cast("bigint").alias("n"),
-            *[F.col("p")[i].alias(f"p{i}") for i in range(len(fractions))],
-        )
-    return _selected_percentiles(values, group, fractions, partitions)
-
-
-def fits_in_memory(largest_group: DataFrame, size_bound: int | None, limit: int = IN_MEMORY_LIMIT) -> bool:
-    """Whether every group is proven to hold at most ``limit`` values.
-
-    ``size_bound`` decides without running anything; otherwise the one-row
-    ``largest_group`` (the largest group's size) is computed.
-    """
-    if size_bound is not None and size_bound <= limit:
-        return True
-    largest = largest_group.first()[0] or 0
-    return largest <= limit
-
-
-def _selected_percentiles(values: DataFrame, group: str, fractions: Sequence[float], partitions: int | None) -> DataFrame:
-    """Percentiles of ``values`` (columns g, v) by rank selection; see the module notes."""
-    spark = values.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        values.repartitionByRange(parts, "g", "v")
-        .sortWithinPartitions("g", "v")
-        .withColumn("pid", F.spark_partition_id())
-        .withColumn("idx", F.monotonically_increasing_id() - F.shiftleft(F.col("pid").cast("bigint"), _ROW_BITS))
-    )
-    slices = ordered.groupBy("g", "pid").agg(F.count(F.lit(1)).alias("size"), F.min("idx").alias("first_idx"))
-    starts = slices.selectExpr(
+    values = values.withColumn("bucket", F.floor(F.col("v") / F.lit(width)))
+    buckets = values.groupBy("g", "bucket").agg(F.count(F.lit(1)).alias("size")).selectExpr(
         "g",
-        "pid",
-        "first_idx",
-        "coalesce(sum(size) OVER (PARTITION BY g ORDER BY pid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-        " AS start",
+        "bucket",
+        "sum(size) OVER (PARTITION BY g ORDER BY bucket) AS upto",
+        "size",
         "sum(size) OVER (PARTITION BY g) AS n",
     )
     wanted = []
     for i, p in enumerate(fractions):
-        pos = F.lit(p) * (F.col("n") - 1)
-        wanted += [
-            F.struct(F.lit(i).alias("i"), F.floor(pos).cast("bigint").alias("rank"), pos.alias("pos")),
-            F.struct(F.lit(i).alias("i"), F.ceil(pos).cast("bigint").alias("rank"), pos.alias("pos")),
-        ]
-    # Both tables below have one row per (group, partition) or per (group,
-    # wanted rank): their size is fixed by the partition count and the
-    # fractions, never by the data, so they are broadcast.
-    targets = starts.select("g", "n").distinct().withColumn("w", F.explode(F.array(*wanted))).select("g", "n", "w.*")
-    ranked = ordered.join(F.broadcast(starts.select("g", "pid", "first_idx", "start")), ["g", "pid"]).withColumn(
-        "rank", F.col("start") + F.col("idx") - F.col("first_idx")
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        for rank in (F.floor(pos), F.ceil(pos)):
+            wanted.append(F.struct(F.lit(i).alias("i"), rank.cast("bigint").alias("rank"), pos.alias("pos")))
+    start = F.col("upto") - F.col("size")
+    holds = lambda w: (w["rank"] >= start) & (w["rank"] < F.col("upto"))
+    targets = buckets.select("g", "bucket", "n", start.alias("start"), F.filter(F.array(*wanted), holds).alias("wanted")).filter(F.size("wanted") > 0)
+
+    counted = values.join(targets.select("g", "bucket"), ["g", "bucket"], "left_semi").groupBy("g", "bucket", "v").agg(F.count(F.lit(1)).alias("size"))
+    ranked = counted.selectExpr("g", "bucket", "v", "size", "sum(size) OVER (PARTITION BY g, bucket ORDER BY v) AS upto")
+    first, after = F.col("start") + F.col("upto") - F.col("size"), F.col("start") + F.col("upto")
+    picked = (
+        ranked.join(targets, ["g", "bucket"])
+        .select("g", "n", "v", first.alias("first"), after.alias("after"), F.explode("wanted").alias("w"))
+        .filter("w.rank >= first AND w.rank < after")
     )
-    picked = ranked.join(F.broadcast(targets), ["g", "rank"])
-    lo_hi = []
+    columns = []
     for i in range(len(fractions)):
-        mine = F.col("i") == F.lit(i)
-        lo, hi, pos = F.min(F.when(mine, F.col("v"))), F.max(F.when(mine, F.col("v"))), F.max(F.when(mine, F.col("pos")))
-        lo_hi.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(f"p{i}"))
-    wide = picked.groupBy("g", "n").agg(*lo_hi)
+        mine = F.col("w.i") == F.lit(i)
+        low, high, pos = F.min(F.when(mine, F.col("v"))), F.max(F.when(mine, F.col("v"))), F.max(F.when(mine, F.col("w.pos")))
+        columns.append((low + (high - low) * (pos - F.floor(pos))).alias(f"p{i}"))
+    wide = picked.groupBy("g", "n").agg(*columns)
     return wide.select(F.col("g").alias(group), F.col("n").cast("bigint").alias("n"), *[f"p{i}" for i in range(len(fractions))])

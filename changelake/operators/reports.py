@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.positions import add_position
-from changelake.operators.quantiles import IN_MEMORY_LIMIT, exact_percentiles
+from changelake.operators.quantiles import exact_percentiles
 from changelake.operators.ordering import DEFAULT_BUCKET_SECONDS, number_rows, time_then_id_bucket
 
 LATEST_COLUMNS = ["order_id", "change_id", "op", "amount", "processed_at"]
@@ -68,8 +68,13 @@ def latest_events(df: DataFrame) -> DataFrame:
 
 
 def latest_sample(df: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` latest events by order id, then change id (a top-n report)."""
-    return latest_events(df).orderBy("order_id", "change_id").limit(n)
+    """The first ``n`` latest events by order id, then change id (a top-n report).
+
+    Every order has a latest event, so the ``n`` smallest order ids hold them all.
+    """
+    first = last_positions(df.filter(F.col("order_id").isNotNull())).orderBy("order_id").limit(n)
+    rows = positioned(df).join(F.broadcast(first), ["order_id", "event_time", "seq"], "left_semi")
+    return rows.select(*LATEST_COLUMNS).orderBy("order_id", "change_id").limit(n)
 
 
 def latest_state(df: DataFrame, drop_deleted: bool = False) -> DataFrame:
@@ -130,27 +135,14 @@ LATENCY_MEASURES = [("processed", "processed_at"), ("loaded", "loaded_at")]
 
 
 def _latency_long(df: DataFrame) -> DataFrame:
-    rows = positioned(df)
-    parts = [
-        rows.select(F.lit(name).alias("measure"), latency_seconds(col).alias("latency"))
-        for name, col in LATENCY_MEASURES
-    ]
-    return parts[0].unionByName(parts[1])
+    """One row per event and measure, from one scan."""
+    measures = [F.struct(F.lit(name).alias("measure"), latency_seconds(col).alias("latency")) for name, col in LATENCY_MEASURES]
+    return positioned(df).select(F.inline(F.array(*measures)))
 
 
-def latency_percentiles(
-    df: DataFrame, size_bound: int | None = None, in_memory_limit: int = IN_MEMORY_LIMIT
-) -> DataFrame:
-    """Exact p50/p95/p99 of event-to-processed and event-to-loaded latency (interpolated).
-
-    Large measures are selected by rank from range-partitioned values, so no
-    task holds all latencies of a measure; ``size_bound`` (for example the
-    table's row count) lets small inputs skip a counting pass.
-    """
-    latencies = _latency_long(df)
-    stats = exact_percentiles(
-        latencies, "measure", "latency", [0.5, 0.95, 0.99], size_bound=size_bound, in_memory_limit=in_memory_limit
-    ).select(
+def latency_percentiles(df: DataFrame) -> DataFrame:
+    """Exact p50/p95/p99 of event-to-processed and event-to-loaded latency (interpolated)."""
+    stats = exact_percentiles(_latency_long(df), "measure", "latency", [0.5, 0.95, 0.99]).select(
         "measure", F.col("n").alias("rows"), F.array("p0", "p1", "p2").alias("p")
     )
     return _with_measures(stats, df)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from changelake.operators import capture, ingest
 from changelake.operators.ordering import number_rows
 from changelake.schemas import STAGE
+from changelake.sources.changes import read_changes
 from changelake.sources.tables import table_path
 from changelake.sources.topic import read_topic, write_topic
 from changelake.streaming import AVAILABLE_NOW, end_to_end, live
-from changelake.streaming.dedupe import dedupe_stream
+from changelake.streaming.dedupe import dedupe_stream, read_first_deliveries, start_first_deliveries
 from changelake.streaming.capture import (
     DEFAULT_PARTITIONS,
     publishable,
@@ -24,7 +25,7 @@ from changelake.streaming.capture import (
     read_published,
     start_capture,
 )
-from changelake.streaming.ingest import run_ingest
+from changelake.streaming.ingest import distinct_stream_records, quarantine_rows, run_ingest, write_stage
 from changelake.workspace import new_work_dir
 
 TOPIC_TABLE = "topic_records"
@@ -43,6 +44,55 @@ def _change_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_change_stream(spark, root, file_glob=_file_name(root, CHANGES_TABLE))
 
 
+def _drained(rows: DataFrame, name: str) -> DataFrame:
+    """Append a stream to a fresh Parquet folder and return what the folder holds."""
+    spark = rows.sparkSession
+    work = new_work_dir(spark, name)
+    write_stage(rows, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(rows.schema).parquet(f"{work}/out")
+
+
+def topic_source_report(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribe to the topic from its start; every record once, as stored."""
+    return _drained(distinct_stream_records(_topic_stream(spark, root)), "topic")
+
+
+def change_source_report(spark: SparkSession, root: str) -> DataFrame:
+    """Read exported change documents as a stream; every line as a typed change row."""
+    changes = read_changes(spark, root, streaming=True, fmt="parquet", file_glob=_file_name(root, CHANGES_TABLE))
+    columns = ["malformed", "token", "operation_type", "document_id", "cluster_t", "cluster_i", "document_state"]
+    return _drained(changes.select(*columns), "changes")
+
+
+def dedupe_changes_report(spark: SparkSession, root: str) -> DataFrame:
+    """First delivery of every valid change id, from state kept in the stream's checkpoint."""
+    work = new_work_dir(spark, "first-deliveries")
+    valid = ingest.valid_events(ingest.parse_envelope(_topic_stream(spark, root)))
+    start_first_deliveries(valid, f"{work}/changes", f"{work}/checkpoint").awaitTermination()
+    return read_first_deliveries(spark, f"{work}/changes")
+
+
+def rejected_events_report(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table after the topic ran through it."""
+    rejected = _drained(quarantine_rows(_topic_stream(spark, root)), "quarantine")
+    return rejected.select("partition", "offset", "reason", "value_text")
+
+
+def ingest_with_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run ingest with a quarantine; say for every record which of the two holds it.
+
+    The stage keeps no record positions, so staged records are found by their change ids.
+    """
+    work = new_work_dir(spark, "ingest")
+    run_ingest(spark, _topic_stream(spark, root), f"{work}/stage", f"{work}/checkpoint", quarantine_path=f"{work}/quarantine")
+    columns = ["topic", "partition", "offset", "outcome", "change_id"]
+    valid = ingest.valid_events(ingest.parse_envelope(read_topic(spark, root, file_glob=_file_name(root, TOPIC_TABLE))))
+    stage = spark.read.schema(STAGE).parquet(f"{work}/stage")
+    staged = valid.withColumn("outcome", F.lit("staged")).select(*columns).distinct().join(stage, "change_id", "left_semi")
+    quarantined = ingest.parse_envelope(spark.read.parquet(f"{work}/quarantine")).withColumn("outcome", F.col("reason"))
+    return staged.select(*columns).unionByName(quarantined.select(*columns)).drop("topic")
+
+
 def ingest_to_stage_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest stream over the topic; return the stage it wrote."""
     work = new_work_dir(spark, "ingest")
@@ -130,20 +180,9 @@ def end_to_end_load_report(spark: SparkSession, root: str) -> DataFrame:
     return end_to_end.run_once(spark, _change_stream(spark, root), layout)
 
 
-
 def watermark_dedupe_report(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
     """Valid topic changes deduplicated by change id within an event-time watermark."""
-    work = new_work_dir(spark, "watermark-dedupe")
     # Repeated records carry the same change id, so the change-level
     # deduplication also removes them; a stream may hold only one watermark.
     valid = ingest.valid_events(ingest.parse_envelope(_topic_stream(spark, root)))
-    deduped = dedupe_stream(valid, delay).select("change_id", "op", "order_id", "evt_ts")
-    (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .option("path", f"{work}/out")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.parquet(f"{work}/out")
+    return _drained(dedupe_stream(valid, delay).select("change_id", "op", "order_id", "evt_ts"), "watermark-dedupe")

@@ -1,4 +1,4 @@
-"""Exact percentiles by rank selection agree with Spark's in-memory exact percentile.
+"""Exact percentiles from bucket counts agree with Spark's in-memory exact percentile.
 
 The values are made up for the tests: one group holds most rows and many
 values repeat.
@@ -22,9 +22,18 @@ def values(spark):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-@pytest.mark.parametrize("partitions,limit", [(1, 0), (3, 0), (16, 0), (16, 10_000)])
-def test_matches_in_memory_percentile(values, partitions, limit):
-    result = exact_percentiles(values, "g", "v", FRACTIONS, partitions, in_memory_limit=limit)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("width", [0.1, 1.0, 1000.0])
+def test_matches_in_memory_percentile(spark, values, width, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        check_against_in_memory(values, exact_percentiles(values, "g", "v", FRACTIONS, width))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def check_against_in_memory(values, result):
     got = {r.g: (r.n, [r[f"p{i}"] for i in range(len(FRACTIONS))]) for r in result.collect()}
     want = {
         r.g: (r.n, r.p)
@@ -36,19 +45,8 @@ def test_matches_in_memory_percentile(values, partitions, limit):
         assert got[g][1] == pytest.approx(want[g][1], rel=1e-12, abs=1e-12)
 
 
-def test_report_paths_agree(spark, odd):
-    from changelake.operators import monitoring, reports
-    from changelake.plans import topic_reports
-    from changelake.sources.tables import read_table
-
-    table = read_table(spark, odd, "analytics_rows")
-    small = sorted(reports.latency_percentiles(table).collect())
-    large = sorted(reports.latency_percentiles(table, in_memory_limit=0).collect())
-    assert [r[:2] for r in small] == [r[:2] for r in large]
-    for a, b in zip(small, large):
-        assert list(a[2:]) == pytest.approx(list(b[2:]), rel=1e-12)
-    records = topic_reports._positioned_records(spark, odd)
-    one = monitoring.capture_latency(records).first()
-    other = monitoring.capture_latency(records, in_memory_limit=0).first()
-    assert one.records == other.records and one.max_sec == other.max_sec
-    assert [one.p50, one.p95, one.p99] == pytest.approx([other.p50, other.p95, other.p99], rel=1e-12)
+def test_latencies_without_rows(spark):
+    from changelake.operators import monitoring
+
+    none = spark.createDataFrame([], "timestamp timestamp, event_time timestamp")
+    assert [tuple(r) for r in monitoring.capture_latency(none).collect()] == [(0, None, None, None, None)]

@@ -8,7 +8,20 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 
-@pytest.mark.parametrize("name", ["op_counts_stream", "high_value_stream", "topic_publish", "current_documents_stream"])
+JOBS = [
+    "op_counts_stream",
+    "high_value_stream",
+    "topic_publish",
+    "current_documents_stream",
+    "topic_source",
+    "change_source",
+    "dedupe_changes",
+    "rejected_events",
+    "ingest_with_quarantine",
+]
+
+
+@pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_job_sql(spark, name, folder):
     root = f"{data_root()}/{folder}"
