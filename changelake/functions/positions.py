@@ -21,15 +21,20 @@ DATE_TIME_PATTERN = (
 ZONE_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?|\s?UTC)\z"
 
 
-def _cluster_numbers(text: Column) -> tuple[Column, Column]:
+def _cut_numbers(text: Column) -> tuple[Column, Column]:
+    """The two numbers where the usual cluster-time text has them."""
+    seconds = F.substring_index(F.substring(text, 11, 10), ",", 1).try_cast("bigint")
+    counter = F.substring_index(F.substring_index(text, " ", -1), ")", 1).try_cast("bigint")
+    return seconds, counter
+
+
+def _cluster_numbers(text: Column, seconds: Column, counter: Column) -> tuple[Column, Column]:
     """Seconds and counter of the cluster-time form, NULL for any other text.
 
-    Nearly all texts are the two numbers as Spark prints them, so they are cut out
-    and the text is put together again to compare; only what differs (leading
-    zeros, other forms) goes through the pattern.
+    Nearly all texts are the two cut numbers as Spark prints them, so the text is
+    put together again to compare; only what differs (leading zeros, other forms)
+    goes through the pattern.
     """
-    seconds = F.substring_index(F.substring(text, 11, 10), ",", 1).try_cast("bigint")
-    counter = F.substring_index(F.substring_index(text, " ", -1), ")", 1).try_cast("bigint")
     usual = (
         (text == F.concat(F.lit("Timestamp("), seconds.cast("string"), F.lit(", "), counter.cast("string"), F.lit(")")))
         & seconds.between(0, 9_999_999_999)
@@ -54,7 +59,7 @@ def event_position(evt_ts: Column) -> Column:
     The struct itself is NULL when the text has neither form, so NULL
     positions can be filtered out or sorted last as a whole.
     """
-    seconds, counter = _cluster_numbers(evt_ts)
+    seconds, counter = _cluster_numbers(evt_ts, *_cut_numbers(evt_ts))
     event_time = F.coalesce(F.timestamp_seconds(seconds), _date_time(evt_ts))
     seq = F.coalesce(counter, F.lit(0).cast("bigint"))
     return F.when(
@@ -66,12 +71,16 @@ def event_position(evt_ts: Column) -> Column:
 def add_position(df, evt_ts: str = "evt_ts", time_col: str = "event_time", seq_col: str = "seq"):
     """Add the position as two columns, each parsed once.
 
-    The time is computed first and the counter refers to it by name, so a job that
-    needs the time alone never reads the counter.
+    The numbers are cut out under a generator, which Spark does not merge with later
+    steps, so a filter and a projection on the time share one parse.
     """
-    seconds, counter = _cluster_numbers(F.col(evt_ts))
-    with_time = df.withColumn(time_col, F.coalesce(F.timestamp_seconds(seconds), _date_time(F.col(evt_ts))))
-    return with_time.withColumn(seq_col, F.when(F.col(time_col).isNotNull(), F.coalesce(counter, F.lit(0).cast("bigint"))))
+    text = F.col(evt_ts)
+    cut_seconds, cut_counter = _cut_numbers(text)
+    cut = df.select("*", F.inline(F.array(F.struct(cut_seconds.alias("__seconds"), cut_counter.alias("__counter")))))
+    seconds, counter = _cluster_numbers(text, F.col("__seconds"), F.col("__counter"))
+    with_time = cut.withColumn(time_col, F.coalesce(F.timestamp_seconds(seconds), _date_time(text)))
+    with_seq = with_time.withColumn(seq_col, F.when(F.col(time_col).isNotNull(), F.coalesce(counter, F.lit(0).cast("bigint"))))
+    return with_seq.drop("__seconds", "__counter")
 
 
 def position_order(position: Column, descending: bool = False) -> list[Column]:

@@ -45,8 +45,9 @@ def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     text = utf8_text(F.col(value_col))
     # As the only element of an array: text after the object would make it invalid or a second element.
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(ENVELOPE_WIRE), WIRE_OPTIONS)
-    wire = F.when(F.size(parsed) == 1, parsed[0])
-    expanded = df.select("*", F.inline(F.array(F.struct(wire.alias("_env")))))
+    # The lambda names the parsed array, so testing its size does not parse the value again.
+    only = F.transform(F.array(parsed), lambda p: F.struct(F.when(F.size(p) == 1, p[0]).alias("_env")))
+    expanded = df.select("*", F.inline(only))
     env = F.col("_env")
     raw_payload = env.getField("payload")
     payload = F.when(raw_payload.startswith("{"), F.from_json(raw_payload, ENVELOPE["payload"].dataType))

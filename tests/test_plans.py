@@ -11,7 +11,7 @@ def _plan(df):
 def test_ingest_plan_has_no_python_and_parses_once(spark):
     plan = _plan(topic_reports.enrich_events_report(spark, f"{data_root()}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("from_json(StructField(change_id") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(change_id") == 1
 
 
 def test_capture_plan_parses_each_line_once(spark):
