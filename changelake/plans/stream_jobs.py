@@ -65,7 +65,16 @@ def change_source_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_changes_report(spark: SparkSession, root: str) -> DataFrame:
-    """First delivery of every valid change id, from state kept in the stream's checkpoint."""
+    """First delivery of every valid change id, without the time it arrived."""
+    return first_deliveries_report(spark, root).drop("timestamp")
+
+
+def first_deliveries_report(spark: SparkSession, root: str) -> DataFrame:
+    """First delivery of every valid change id, from state kept in the stream's checkpoint.
+
+    However late a copy arrives, it is recognised; a first delivery that is read after
+    one of its copies takes that copy's place.
+    """
     work = new_work_dir(spark, "first-deliveries")
     valid = ingest.valid_events(ingest.parse_envelope(_topic_stream(spark, root)))
     start_first_deliveries(valid, f"{work}/changes", f"{work}/checkpoint").awaitTermination()
@@ -131,7 +140,8 @@ def current_documents_stream_report(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-def _published_envelopes(published: DataFrame) -> DataFrame:
+def published_envelopes(published: DataFrame) -> DataFrame:
+    """Key and envelope fields of published records, payload fields as columns."""
     parsed = ingest.parse_envelope(published)
     payload = F.col("payload")
     return parsed.select(
@@ -148,7 +158,7 @@ def capture_to_topic_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the capture stream over the change documents; return what it published."""
     work = new_work_dir(spark, "capture")
     start_capture(_change_stream(spark, root), f"{work}/checkpoint", topic_path=f"{work}/topic", trigger=AVAILABLE_NOW).awaitTermination()
-    return _published_envelopes(read_published(spark, f"{work}/topic"))
+    return published_envelopes(read_published(spark, f"{work}/topic"))
 
 
 def topic_publish_report(spark: SparkSession, root: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:

@@ -156,7 +156,7 @@ def raw_op_counts_report(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_changes_report(spark: SparkSession, root: str) -> DataFrame:
     """First delivery of every valid change id."""
-    return topic_state.dedupe_changes(_valid(spark, root))
+    return topic_state.dedupe_changes(_valid(spark, root)).drop("timestamp")
 
 
 def topic_redeliveries_report(spark: SparkSession, root: str) -> DataFrame:

@@ -57,6 +57,15 @@ def publishable(docs: DataFrame, batch_id: int, partitions: int, topic: str) ->
     )
 
 
+def last_position(docs: DataFrame) -> DataFrame:
+    """The latest change of a batch by cluster time: its resume token and position (no row without a token)."""
+    changes = change_rows(docs).filter(F.col("token").isNotNull())
+    latest = F.max(F.struct("cluster_t", "cluster_i", "token")).alias("last")
+    return changes.agg(latest).filter(F.col("last").isNotNull()).select(
+        F.col("last.token").alias("resume_token"), "last.cluster_t", "last.cluster_i"
+    )
+
+
 def start_capture(
     docs: DataFrame,
     checkpoint: str,
@@ -65,8 +74,14 @@ def start_capture(
     topic: str = DEFAULT_TOPIC,
     partitions: int = DEFAULT_PARTITIONS,
     trigger: str = AVAILABLE_NOW,
+    positions_path: str | None = None,
 ) -> StreamingQuery:
-    """Start the checkpointed capture stream publishing to Kafka or a record folder."""
+    """Start the checkpointed capture stream publishing to Kafka or a record folder.
+
+    The checkpoint holds the read position that a restart goes on from.  With
+    ``positions_path``, the resume token of each published batch's latest change is saved
+    there too, for a listener that has to reconnect to the database.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         records = publishable(batch, batch_id, partitions, topic)
@@ -74,11 +89,19 @@ def start_capture(
             write_topic(records, bootstrap=bootstrap, topic=topic)
         else:
             write_once(records, f"{topic_path}/capture_batch={batch_id}")
+        if positions_path is not None:
+            write_once(last_position(batch), f"{positions_path}/capture_batch={batch_id}")
 
     writer = docs.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
+def saved_position(spark: SparkSession, positions_path: str) -> DataFrame:
+    """The resume token and position of the latest change published so far (one row, or none)."""
+    saved = spark.read.option("recursiveFileLookup", "true").parquet(positions_path)
+    return saved.orderBy(F.desc("cluster_t"), F.desc("cluster_i"), F.desc("resume_token")).limit(1)
+
+
 def read_published(spark: SparkSession, topic_path: str, streaming: bool = False) -> DataFrame:
     """The record folder written by the capture job, as a batch or a stream."""
     reader = (spark.readStream if streaming else spark.read).schema(TOPIC_RECORD).option("recursiveFileLookup", "true")

@@ -62,6 +62,6 @@ def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The current first delivery of each change id from ``start_first_deliveries``."""
     rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
     latest = rows.groupBy("change_id").agg(
-        F.max_by(F.struct("partition", "offset", "op", "order_id", "evt_ts"), "update_batch").alias("r")
+        F.max_by(F.struct("partition", "offset", "timestamp", "op", "order_id", "evt_ts"), "update_batch").alias("r")
     )
     return latest.select("change_id", "r.*")

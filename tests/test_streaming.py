@@ -144,7 +144,7 @@ def test_first_deliveries_stream_equals_batch(spark, odd, scratch_dir):
     valid = ingest.valid_events(ingest.parse_envelope(_stream(spark, topic)))
     start_first_deliveries(valid, out, f"{scratch_dir}/ck").awaitTermination()
     start_first_deliveries(ingest.valid_events(ingest.parse_envelope(_stream(spark, topic))), out, f"{scratch_dir}/ck").awaitTermination()
-    got = sorted(read_first_deliveries(spark, out).collect())
+    got = sorted(read_first_deliveries(spark, out).drop("timestamp").collect())
     want = sorted(topic_reports.dedupe_changes_report(spark, odd).collect())
     assert got == want
 
