@@ -32,7 +32,7 @@ from changelake.llm.words import mix, shingles
 
 COORDINATES = 64
 #: Shingles whose sets are compared in one block (8 bytes each).
-BLOCK_SHINGLES = 256_000
+BLOCK_SHINGLES = 512_000
 #: Sets in one block at most, on average.
 BLOCK_SETS = 1024
 _SALTS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,19 +92,16 @@ def _alike(common, size_a, size_b, percent: int):
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def _hub_test(percent: int):
-    @F.pandas_udf("boolean")
-    def linked(members: pd.Series, hub: pd.Series) -> pd.Series:
-        out, last, center = [], None, None
-        for value, middle in zip(members, hub):
-            if middle is not last:
-                last, center = middle, _numbers(middle)
-            own = _numbers(value)
+def _hub_test(width: int, percent: int):
+    @F.pandas_udf("members binary, linked boolean")
+    def tested(text: pd.Series, hub: pd.Series) -> pd.DataFrame:
+        rows = []
+        for own, center in zip((shingles(t, width) for t in text), map(_numbers, hub)):
             common = np.intersect1d(own, center, assume_unique=True).size
-            out.append(bool(_alike(common, len(own), len(center), percent)))
-        return pd.Series(out, dtype=bool)
+            rows.append((own.tobytes(), bool(_alike(common, len(own), len(center), percent))))
+        return pd.DataFrame(rows, columns=["members", "linked"])
 
-    return linked
+    return tested
 
 
 def common_counts(members: list[np.ndarray], sets: list[np.ndarray]) -> np.ndarray:
@@ -159,42 +156,42 @@ def _block_links(percent: int):
     return compare, link
 
 
-def _blocks(set_bytes: Column) -> Column:
+def _blocks(sizes: Column) -> Column:
     """Blocks needed for all sets of a group."""
-    return F.ceil(F.sum(set_bytes / (8 * BLOCK_SHINGLES) + 1 / BLOCK_SETS))
+    return F.ceil(F.sum(sizes / BLOCK_SHINGLES + 1 / BLOCK_SETS))
+
 
+def _confirmed_links(clusters: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between sets of one cluster whose full sets are similar enough.
 
-def _confirmed_links(sets: DataFrame, clusters: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between sets of one cluster whose full sets are similar enough."""
+    Texts travel instead of their sets where they can, as they compress and sets do not.
+    """
 
     @F.pandas_udf(BinaryType())
     def full_set(text: pd.Series) -> pd.Series:
         return text.map(lambda t: shingles(t, width).tobytes())
 
-    members = stored(
-        likely_among(texts, "id", clusters.select("set_id")).join(clusters.withColumnRenamed("set_id", "id"), "id").select(F.col("id").alias("set_id"), "cluster", "weight", full_set("text").alias("members")),
-        "members",
-    )
-    hubs = members.groupBy("cluster").agg(
-        F.max_by("set_id", F.struct(F.coalesce("weight", F.lit(0)), -F.col("set_id"))).alias("hub"), _blocks(F.length("members")).alias("blocks")
-    )
-    hubs = hubs.join(members.select(F.col("set_id").alias("hub"), F.col("members").alias("center")), "hub")
-    tested = stored(
-        members.join(hubs, "cluster").select("set_id", "cluster", "hub", "members", F.pmod(F.xxhash64("set_id"), "blocks").alias("part"), _hub_test(percent)("members", "center").alias("linked")), "tested"
+    heaviest = F.max_by("set_id", F.struct(F.coalesce("weight", F.lit(0)), -F.col("set_id")))
+    hubs = stored(clusters.groupBy("cluster").agg(heaviest.alias("hub"), _blocks(F.col("n_shingles")).alias("blocks")), "hubs")
+    centers = likely_among(texts, "id", hubs.select("hub")).join(hubs.withColumnRenamed("hub", "id"), "id").select(
+        "cluster", "blocks", F.col("id").alias("hub"), full_set("text").alias("center")
     )
-    loose_blocks = tested.where("not linked").groupBy("cluster").agg(_blocks(F.length("members")).alias("loose_blocks"))
-    open_clusters = tested.join(loose_blocks.select("cluster"), "cluster", "left_semi")
-    unlinked = tested.where("not linked").join(loose_blocks, "cluster").withColumn("part", F.pmod(F.xxhash64("set_id"), "loose_blocks"))
+    members = likely_among(texts, "id", clusters.select("set_id")).join(clusters.withColumnRenamed("set_id", "id"), "id").withColumnRenamed("id", "set_id")
+    test = _hub_test(width, percent)("text", "center").alias("test")
+    tested = members.join(centers, "cluster").select("set_id", "cluster", "hub", "n_shingles", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"), test)
+    tested = stored(tested.select("set_id", "cluster", "hub", "n_shingles", "block", "test.*"), "tested")
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        grouped = rows.groupBy("cluster", F.col("part").alias(side)).agg(F.collect_list(F.struct("set_id", "members")).alias("rows"))
+        grouped = rows.groupBy("cluster", side).agg(F.collect_list(F.struct("set_id", "members")).alias("rows"))
         return grouped.select("cluster", side, F.col("rows.set_id").alias(f"{side}_ids"), F.col("rows.members").alias(f"{side}_sets"))
 
+    unlinked = tested.where("not linked")
+    loose_blocks = stored(unlinked.groupBy("cluster").agg(_blocks(F.col("n_shingles")).alias("loose_blocks")), "loose")
+    loose = blocks(unlinked.join(loose_blocks, "cluster").withColumn("loose", F.pmod(F.xxhash64("set_id"), "loose_blocks")), "loose")
     # Pairs of blocks are made from their numbers, so that the blocks of a large cluster meet in many tasks.
-    loose, block = stored(blocks(unlinked, "loose"), "loose"), blocks(open_clusters, "block")
-    pairs = loose.select("cluster", "loose").join(open_clusters.select("cluster", F.col("part").alias("block")).distinct(), "cluster")
+    pairs = loose.join(hubs.select("cluster", "blocks"), "cluster").withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    met = pairs.join(blocks(tested.join(loose_blocks, "cluster", "left_semi"), "block"), ["cluster", "block"])
     compare, link = _block_links(percent)
-    met = pairs.join(loose, ["cluster", "loose"]).join(block, ["cluster", "block"])
     rest = met.select("loose_ids", "loose_sets", "block_ids", "block_sets").mapInPandas(compare, link)
     return tested.where("linked and set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).unionByName(rest)
 
@@ -216,8 +213,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies = signed.where("n_shingles > 0").groupBy(*prints).agg(F.min("id").alias("set_id"))
     copies = stored(copies, "copies")
     sets = signed.join(copies.select(F.col("set_id").alias("id")), "id", "left_semi").select(F.col("id").alias("set_id"), "coordinates")
-    clusters = stored(_posting_clusters(sets, percent), "clusters")
-    links = _confirmed_links(sets, clusters, texts, width, percent)
+    clusters = stored(_posting_clusters(sets, percent).join(copies.select("set_id", "n_shingles"), "set_id"), "clusters")
+    links = _confirmed_links(clusters, texts, width, percent)
     groups = connected_components(links, "a", "b")
     owners = stored(copies.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(*prints, F.coalesce("component", "set_id").alias("component_id")), "owners")
     component = F.coalesce("component_id", "id")
