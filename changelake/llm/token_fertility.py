@@ -7,6 +7,7 @@ tokens.  Bands around each language's own middle turn that into a verdict.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -26,9 +27,9 @@ MEASURES = ["characters_per_token", "byte_share", "token_entropy"]
 BAND_WIDTHS = {"characters_per_token": 6.0, "byte_share": 6.0, "token_entropy": 4.0}
 #: Least standard deviation taken, so that a language made of copies keeps a band: a share of the middle, and an amount.
 LEAST_SHARE, LEAST_BYTES = 0.01, 0.01
-#: Texts a language needs in a length class before the class has bands.
+#: Texts that a group needs to have bands of its own; in a table of fewer texts the least deviation grows as they get fewer.
 LEAST_TEXTS = 30
-FEATURES = "id long, language string, length_class int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, characters_per_token double, byte_share double, token_entropy double"
+FEATURES = "id long, language string, script string, length_class int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, characters_per_token double, byte_share double, token_entropy double"
 _memories: dict[str, tuple[WordMemory, np.ndarray]] = {}
 
 
@@ -84,25 +85,43 @@ def _measure(batches: Iterator[pd.DataFrame], model_file: str) -> Iterator[pd.Da
                 characters = len(text) - len(SPACES.findall(text))
                 ids = np.frombuffer(b"".join([tokens[c] for c in own]), dtype="<u4")
                 rows.append((len(ids).bit_length(), len(own), characters, len(SYMBOLS.findall(text)), repeated_lines(text), repeated_words(text), *token_measures(ids, characters, is_byte)))
-        yield pd.concat([batch[["id", "language"]], pd.DataFrame(rows, columns=names[2:], index=batch.index)], axis=1)
+        yield pd.concat([batch[["id", "language", "script"]], pd.DataFrame(rows, columns=names[3:], index=batch.index)], axis=1)
 
 
 def _script(text: Column) -> Column:
-    """The script of the text's first letter, for rows without a language."""
+    """The script of the text's first letter."""
     found = [F.when(F.regexp_extract(text, r"(\p{L})", 1).rlike(rf"\p{{Is{name}}}"), F.lit(f"script:{name}")) for name in ("Latin", "Cyrillic", "Greek", "Arabic", "Han")]
     return F.coalesce(*found, F.lit("script:other"))
 
 
+def _in_groups(rows: DataFrame) -> DataFrame:
+    """Each row once per group it belongs to: its language by length, its language, its script, and all texts."""
+    names = ["language", "language", "script", F.lit("")]
+    groups = (F.struct(F.lit(level).alias("level"), (F.col(n) if isinstance(n, str) else n).alias("group")) for level, n in enumerate(names))
+    return rows.select("*", F.inline(F.array(*groups)))
+
+
 def language_bands(measured: DataFrame) -> DataFrame:
-    """Middle and median distance of each measure, per language and length class, over all texts that pass the word rules.
+    """Middle and median distance of each measure for every language, script and length class in the table.
 
-    Entropy rises with length, so texts are compared with texts of up to twice their tokens.
+    They come from texts that pass the word rules.  Entropy rises with length, so texts
+    are compared with texts of up to twice their tokens.  Where a language has too few
+    of those, its nearest length class that has enough stands in, then the whole
+    language, the script, and all texts.  Half a text has at most ln 2 less entropy
+    than the whole, so the middle falls by that much per class where longer texts stand in.
     """
-    group, texts = ["language", "length_class"], measured.where("not base_failed")
-    middles = texts.groupBy(*group).agg(F.count("*").alias("texts"), *(F.percentile_approx(m, 0.5, 1000).alias(f"{m}_middle") for m in MEASURES)).where(f"texts >= {LEAST_TEXTS}")
-    middles = stored(middles, "middles")
+    key, texts = ["level", "group", "part"], _in_groups(measured.where("not base_failed")).withColumn("part", F.when(F.col("level") == 0, F.col("length_class")).otherwise(-1))
+    middles = texts.groupBy(*key).agg(F.count("*").alias("texts"), F.percentile_approx("length_class", 0.5, 1000).alias("middle_class"), *(F.percentile_approx(m, 0.5, 1000).alias(f"{m}_middle") for m in MEASURES))
+    middles = stored(middles.where((F.col("texts") >= LEAST_TEXTS) | (F.col("level") == 3)), "middles")
     spreads = (F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_middle")), 0.5, 1000).alias(f"{m}_spread") for m in MEASURES)
-    return texts.join(middles, group).groupBy(*group).agg(*spreads).join(middles, group)
+    bands = texts.join(middles, key).groupBy(*key).agg(*spreads).join(middles, key)
+
+    own = ["language", "script", "length_class"]
+    steps = F.col("middle_class") - F.col("length_class")
+    values = [c for c in bands.columns if c not in key]
+    nearest = F.min_by(F.struct(*values), F.struct("level", F.abs(steps), "middle_class")).alias("band")
+    chosen = _in_groups(measured.select(*own).distinct()).join(bands, ["level", "group"]).groupBy(*own).agg(nearest).select(*own, "band.*")
+    return chosen.withColumn("token_entropy_middle", F.col("token_entropy_middle") - math.log(2) * F.greatest(steps, F.lit(0)))
 
 
 def quality_rules(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
@@ -114,20 +133,22 @@ def quality_rules(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
     (null without a token).  ``kept`` is false for texts that fail the word rules or
     that lie beyond a band: few characters per token, many single bytes, or few
     distinct tokens.  Bands belong to a language and a length class and come from all
-    its texts that pass the word rules.  Rows without a language share bands by
-    script, and a class of few texts has no band.  Null texts have no words and fail.
+    its texts that pass the word rules; a class of few texts takes the band of the
+    nearest larger group, so every text is judged.  Rows without a language share bands
+    by script.  Null texts have no words and fail.
     """
-    language = F.coalesce(F.col(language_column).cast("string"), _script(F.coalesce(F.col(text_column), F.lit(""))))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), language.alias("language"), F.col(text_column).alias("text"))
+    script = _script(F.coalesce(F.col(text_column), F.lit("")))
+    language = F.coalesce(F.col(language_column).cast("string"), script)
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), language.alias("language"), script.alias("script"), F.col(text_column).alias("text"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stored(texts.mapInPandas(lambda batches: _measure(batches, model_file), FEATURES).withColumn("base_failed", failed), "measures")
     bands = stored(language_bands(measured), "bands")
 
     def beyond(measure: str, side: int) -> Column:
-        middle, least = F.col(f"{measure}_middle"), F.lit(LEAST_BYTES)
-        deviation = F.greatest(1.4826 * F.col(f"{measure}_spread"), least if measure == "byte_share" else LEAST_SHARE * middle)
+        middle, few = F.col(f"{measure}_middle"), F.greatest(LEAST_TEXTS / F.col("texts"), F.lit(1.0))
+        deviation = F.greatest(1.4826 * F.col(f"{measure}_spread"), few * (F.lit(LEAST_BYTES) if measure == "byte_share" else LEAST_SHARE * middle))
         return F.coalesce(side * (F.col(measure) - middle) > BAND_WIDTHS[measure] * deviation, F.lit(False))
 
     odd = beyond("characters_per_token", -1) | beyond("byte_share", 1) | beyond("token_entropy", -1)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return measured.join(bands, ["language", "length_class"], "left").select(F.col("id").alias(id_column), *counts, "base_failed", (~F.col("base_failed") & ~odd).alias("kept"), *MEASURES)
+    return measured.join(bands, ["language", "script", "length_class"], "left").select(F.col("id").alias(id_column), *counts, "base_failed", (~F.col("base_failed") & ~odd).alias("kept"), *MEASURES)

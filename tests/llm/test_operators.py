@@ -118,6 +118,18 @@ def test_quality_rules(docs):
     assert all(got[i].base_failed and not got[i].kept for i in (60, 61, 62, 63))
 
 
+def test_texts_of_sparse_classes_are_judged(spark):
+    # Invented noise: few distinct words, and symbols that cost a token each.
+    noise = lambda n: " ".join(f"{a}#|{b}" for a in "%$&*<>~^" for b in range(n))
+    rows = [(i, prose(i), "xx", "s0", 0) for i in range(40)]
+    rows += [(100, prose(100, 5000), "xx", "s0", 0), (101, noise(600), "xx", "s0", 0), (102, prose(102, 60), "yy", "s0", 0), (103, noise(30), "yy", "s0", 0), (104, noise(30), None, "s0", 0)]
+    table = spark.createDataFrame(rows, DOCUMENT)
+    judged = quality_rules(table, PIECES).where("not base_failed").collect()
+    assert len(judged) == 45 and {r.doc_id for r in judged if not r.kept} == {101, 103, 104}
+    few = quality_rules(table.where("doc_id < 3 or doc_id in (100, 101)"), PIECES).collect()
+    assert {r.doc_id for r in few if not r.kept} == {101}
+
+
 def test_shards_are_exact_and_repeatable(docs):
     placed = [shard_shuffle.shuffle_into_shards(rows.select("doc_id"), ["doc_id"], shards=8).collect() for rows in (docs, docs.repartition(7))]
     assert sorted(placed[0]) == sorted(placed[1])
