@@ -39,7 +39,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document, with a document's source as their owner."""
-    return scan_secrets(read_table(spark, root, "documents"))
+    return scan_secrets(read_table(spark, root, "documents")).drop("text_key")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -73,31 +73,33 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     hold) and ``n_copied`` (spans whose value that many owners hold).  Without a
     repository column an owner counts as one repository; a value in ten times that
     many repositories is an example too.  A null owner counts as one owner, null text
-    as empty.  Rows that repeat an id report the union of their spans.
+    as empty.  ``text_key`` is a hash of the text, which tells rows apart that have no id
+    or share one.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     kinds = {**BASE_KINDS, **ADDED_KINDS}
     spans = F.concat(*(_spans(text, kind, rank, *rule) for rank, (kind, rule) in enumerate(kinds.items())))
     repository = F.col(repository_column) if repository_column else F.col(owner_column)
-    found = stored(docs.select(F.col(id_column).alias("id"), F.col(owner_column).cast("string").alias("owner"), repository.cast("string").alias("repository"), F.array_sort(spans).alias("found")), "secrets")
+    found = stored(docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key")).alias("key"), F.col(owner_column).cast("string").alias("owner"), repository.cast("string").alias("repository"), F.array_sort(spans).alias("found")), "secrets")
 
-    candidates = found.where(F.size("found") > 0).select("id", "owner", "repository", F.inline("found"))
+    candidates = found.where(F.size("found") > 0).select("key", "owner", "repository", F.inline("found"))
     holders = candidates.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("places"))
     holders = holders.groupBy("value").agg(F.count("*").alias("owners"), F.sum("places").alias("repositories"))
     copied = (F.col("owners") >= example_owners) | (F.col("repositories") >= 10 * example_owners)
-    judged = candidates.join(holders, "value").select("id", F.struct("start", "rank", "finish", "kind", copied.alias("copied"), (F.col("random") & ~copied).alias("live")).alias("span"))
-    by_id = judged.groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("judged"))
+    judged = candidates.join(holders, "value").select("key", F.struct("start", "rank", "finish", "kind", copied.alias("copied"), (F.col("random") & ~copied).alias("live")).alias("span"))
+    by_row = judged.groupBy("key").agg(F.array_sort(F.collect_set("span")).alias("judged"))
 
     base = F.filter("found", lambda s: s["rank"] < len(BASE_KINDS))
     judged_spans = F.coalesce("judged", F.array().cast("array<struct<start:bigint,rank:int,finish:bigint,kind:string,copied:boolean,live:boolean>>"))
-    result = found.join(by_id, "id", "left")
+    result = found.join(by_row, "key", "left")
     return result.select(
-        F.col("id").alias(id_column),
+        F.col("key.id").alias(id_column),
         *(F.size(F.filter(F.col("found.kind"), _is(kind))).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.filter(judged_spans, lambda s: (s["rank"] < len(BASE_KINDS)) | s["live"])).alias("spans"),
         F.transform(F.filter(judged_spans, lambda s: s["live"]), lambda s: F.struct(s["start"], s["finish"])).alias("live_spans"),
         F.size(F.filter(judged_spans, lambda s: s["copied"])).alias("n_copied"),
+        F.col("key.text_key").alias("text_key"),
     )
 
 
@@ -113,7 +115,8 @@ def _masked(text: Column, spans: Column) -> Column:
 
 def mask_secrets(docs: DataFrame, scanned: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Replace the live credentials that ``scan_secrets`` found by a mask; other rows stay as they are."""
-    hits = scanned.where(F.size("live_spans") > 0).select(F.col(id_column), F.col("live_spans").alias("__live")).dropDuplicates([id_column])
-    joined = docs.join(hits, id_column, "left")
+    key = lambda text_key: F.struct(F.col(id_column).alias("id"), text_key.alias("text_key")).alias("__key")
+    hits = scanned.where(F.size("live_spans") > 0).select(key(F.col("text_key")), F.col("live_spans").alias("__live")).dropDuplicates(["__key"])
+    joined = docs.withColumn("__key", key(F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))).join(hits, "__key", "left")
     text = F.when(F.col("__live").isNull(), F.col(text_column)).otherwise(_masked(F.col(text_column), F.col("__live")))
     return joined.withColumn(text_column, text).select(docs.columns)

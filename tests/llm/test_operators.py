@@ -111,6 +111,15 @@ def test_only_secrets_of_few_owners_are_masked(spark):
     assert texts[0] == rows[0][1] and texts[10] == "é [SECRET], more" and texts[11] is None
 
 
+def test_secrets_of_rows_without_an_id_are_masked(spark):
+    # Invented keys.
+    rows = [(None, "key 0c1d2e3f4a5b69788796c5d4 end", "a"), (None, "another key 1b2c3d4e5f60718293a4b5c6", "b"), (None, "no key in this text, which is long enough", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.scan_secrets(docs)
+    assert sorted(r.spans for r in found.collect()) == ["", "hex:12:36", "hex:4:28"]
+    assert {r.text for r in secret_scan.mask_secrets(docs, found).collect()} == {"key [SECRET] end", "another key [SECRET]", rows[2][1]}
+
+
 def test_quality_rules(docs):
     assert repeated_lines("a\nb\na\n\n\n") == 1 and repeated_words("a b c d a b c") == 6
     got = {r.doc_id: r for r in quality_rules(docs, PIECES).collect()}
