@@ -3,7 +3,7 @@
 Only lengths decide how full a sequence gets, and there are no more lengths than
 tokens in a sequence.  The plan is therefore made on the table of lengths, whatever
 the number of documents, and says how many sequences hold which lengths.  Martello
-and Toth's dominance test comes first: where a longest piece and its partners
+and Toth's dominance test comes first, from the longest piece down: where a piece and its partners
 cannot be beaten by any other choice, that sequence is settled.  Best fit places the
 rest.  Spark numbers the pieces of each length and looks their places up in the plan.
 """
@@ -88,26 +88,25 @@ class _Lengths:
         return None
 
 
-def _dominating(lengths: _Lengths, capacity: int) -> tuple[int, ...] | None:
-    """A set with the longest piece that no other feasible set with it can beat, if the test finds one."""
-    longest = lengths.sizes[-1]
-    lengths.take(longest, 1)
-    room, found = capacity - longest, None
+def _dominating(lengths: _Lengths, capacity: int, size: int) -> tuple[int, ...] | None:
+    """A set with a piece of length ``size`` that no other feasible set with it can beat, if the test finds one."""
+    lengths.take(size, 1)
+    room, found = capacity - size, None
     partner = lengths.largest(room)
     if partner is None:
-        found = (longest,)
+        found = (size,)
     elif partner == room or (pair := lengths.smallest(2)) is None or pair > room:
-        found = (longest, partner)
+        found = (size, partner)
     elif (triple := lengths.smallest(3)) is None or triple > room:
         third, middle = lengths.largest(room - partner), lengths.largest(room // 2) or 0
         fitting = lengths.sizes[: bisect.bisect_right(lengths.sizes, room)]
         if partner >= max((a + (lengths.largest(room - a) or 0) for a in fitting if a < room)):
-            found = (longest, partner)
+            found = (size, partner)
         elif third and middle <= third and (third != partner or lengths.left[partner] > 1):
-            found = (longest, partner, third)
-    lengths.left[longest] = lengths.left.get(longest, 0) + 1
-    if lengths.left[longest] == 1:
-        bisect.insort(lengths.sizes, longest)
+            found = (size, partner, third)
+    lengths.left[size] = lengths.left.get(size, 0) + 1
+    if lengths.left[size] == 1:
+        bisect.insort(lengths.sizes, size)
     return found
 
 
@@ -129,10 +128,13 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
             open_by_room[room] = []
         open_by_room[room].append((first, count))
 
-    while lengths.sizes:
-        together = _dominating(lengths, capacity)
+    longest = lengths.largest(capacity)
+    while longest is not None:
+        together = _dominating(lengths, capacity, longest)
         if together is None:
-            break
+            # Left to best fit, or to a shorter piece that it goes with.
+            longest = lengths.largest(longest - 1)
+            continue
         need = {size: together.count(size) for size in together}
         times = min(lengths.left[size] // n for size, n in need.items())
         offset = 0
@@ -141,6 +143,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
             offset += n * size
             lengths.take(size, n * times)
         sequences += times
+        longest = lengths.largest(longest)
 
     for size in reversed(lengths.sizes):
         left = lengths.left[size]

@@ -179,6 +179,13 @@ def test_plan_places_every_piece_once(seed):
     assert len(room) <= 1.1 * sum(s * n for s, n in counts.items()) / 100 + 2
 
 
+def test_settled_sequences_follow_a_piece_that_is_set_aside():
+    # 60 has many partners and none that is surely best, while 50 and 50 fill a sequence.
+    counts = {60: 1, 50: 2, 25: 1, 14: 1, 13: 1, 12: 1}
+    runs = sequence_packing.plan_sequences(counts, 100)
+    assert runs[0] == (50, 2, 2, 0, 0)
+
+
 def test_fast_tokens_equal_the_tokenizer():
     import tokenizers
 
