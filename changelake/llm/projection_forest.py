@@ -143,7 +143,7 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     One row per input row: the id, ``n_links`` (vectors linked directly, equal ones
     included), ``component_id`` (smallest id reachable, its own included) and ``kept``
     (it is that smallest one).  Null and zero vectors and those with null or
-    non-finite parts link with nothing; so do vectors of another length than most.
+    non-finite parts link with nothing; others link with vectors of their own length.
     Ids are whole numbers and should be unique.
     """
     spark, vector = rows.sparkSession, F.col(vector_column).cast("array<float>")
@@ -151,21 +151,26 @@ def near_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     keyed = rows.select(F.col(id_column).cast("long").alias("id"), F.when(sound, vector).alias("vector"))
     keyed = keyed.withColumns({name: F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(seed), "vector")) for seed, name in enumerate(["print_a", "print_b"])})
     prints = ["print_a", "print_b"]
-    sizes = keyed.where("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimension, total = sizes or (1, 0)
-    copies = stored(keyed.where(F.size("vector") == dimension).groupBy(*prints).agg(F.min_by("vector", "id").alias("vector"), F.min("id").alias("id"), F.count("*").alias("weight")), "vectors")
-
-    share = F.pmod(F.col("print_a"), F.lit(1 << 30)) < float(1 << 30) * SAMPLE_VECTORS / max(total, 1)
-    sample = copies.where(share).select("vector").limit(2 * SAMPLE_VECTORS).toPandas()["vector"]
-    sample = _unit(np.stack(sample)) if len(sample) else np.empty((0, dimension))
-    forest = spark.sparkContext.broadcast(Forest.fit(sample, max(0, math.ceil(math.log2(max(1, total / LEAF_VECTORS))))))
+    copies = stored(keyed.where("vector is not null").groupBy(*prints).agg(F.min_by("vector", "id").alias("vector"), F.min("id").alias("id"), F.count("*").alias("weight")), "vectors")
+
+    fitted = {}
+    for dimension, total in sorted(copies.groupBy(F.size("vector")).agg(F.sum("weight")).collect()):
+        sample = np.empty((0, dimension))
+        if total > LEAF_VECTORS:
+            share = F.pmod(F.col("print_a"), F.lit(1 << 30)) < float(1 << 30) * SAMPLE_VECTORS / total
+            found = copies.where((F.size("vector") == dimension) & share).select("vector").limit(2 * SAMPLE_VECTORS).toPandas()["vector"]
+            sample = _unit(np.stack(found)) if len(found) else sample
+        # Each forest numbers its leaves in a range of its own.
+        fitted[dimension] = len(fitted) << 43, Forest.fit(sample, max(0, math.ceil(math.log2(total / LEAF_VECTORS))))
+    forests = spark.sparkContext.broadcast(fitted)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                vectors = np.stack(batch["vector"]).astype(np.float32)
-                leaves = forest.value.leaves(_unit(vectors))
-                yield pd.DataFrame({"id": batch["id"], "weight": batch["weight"], "vector": [v.tobytes() for v in vectors], "leaves": [x.tobytes() for x in leaves], "leaf": leaves})
+            for dimension, part in batch.groupby(batch["vector"].map(len)):
+                vectors = np.stack(part["vector"]).astype(np.float32)
+                first, forest = forests.value[dimension]
+                leaves = [first + x for x in forest.leaves(_unit(vectors))]
+                yield pd.DataFrame({"id": part["id"], "weight": part["weight"], "vector": [v.tobytes() for v in vectors], "leaves": [x.tobytes() for x in leaves], "leaf": leaves})
 
     placed = copies.select("id", "weight", "vector").mapInPandas(place, "id long, weight long, vector binary, leaves binary, leaf array<long>")
     placed = stored(placed, "placed").withColumn("leaf", F.explode("leaf"))

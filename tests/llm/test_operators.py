@@ -90,6 +90,14 @@ def test_vectors_close_to_the_limit_are_found(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (5001, 5002, 5003)) and got[5000].component_id == 0
 
 
+def test_vectors_link_within_each_length(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(300)] + [(300 + i, rng.normal(size=8).tolist()) for i in range(20)]
+    rows += [(400, rows[3][1]), (401, rows[305][1]), (402, [x * 1.01 for x in rows[306][1]])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in projection_forest.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), least=0.99).collect()}
+    assert {i: c for i, (n, c) in got.items() if n} == {3: 3, 400: 3, 305: 305, 401: 305, 306: 306, 402: 306}
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.com/en/x", "https://www.example.com/en/", "http://b.net/es/1?q", "http://b.net", "http://notcom/x", "http://shop.org/x/ads/1", "no address", None, "http://a.com"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, verdict string")
