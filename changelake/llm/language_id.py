@@ -52,7 +52,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Languages, their masks by slot, and the chance that an absent n-gram seems present."""
+    """Languages, their masks by slot (one row per 64 languages), and the chance that an absent n-gram seems present."""
 
     languages: list[str]
     masks: np.ndarray
@@ -61,13 +61,11 @@ class LanguageFilter:
     @classmethod
     def build(cls, profiles: dict[str, np.ndarray]) -> LanguageFilter:
         languages = sorted(profiles)
-        if len(languages) > 64:
-            raise ValueError("a filter holds 64 languages at most")
-        masks = np.zeros(SLOTS, dtype=np.uint64)
-        for bit, language in enumerate(languages):
+        masks = np.zeros((-(-len(languages) // 64), SLOTS), dtype=np.uint64)
+        for k, language in enumerate(languages):
             for slots in _slots(profiles[language]):
-                masks[slots] |= np.uint64(1 << bit)
-        filled = np.array([np.count_nonzero(masks & np.uint64(1 << bit)) / SLOTS for bit in range(len(languages))])
+                masks[k // 64, slots] |= np.uint64(1 << k % 64)
+        filled = np.array([np.count_nonzero(masks[k // 64] & np.uint64(1 << k % 64)) / SLOTS for k in range(len(languages))])
         return cls(languages, masks, filled**HASHES)
 
     def decide(self, text: str | None) -> tuple[str, float]:
@@ -79,10 +77,11 @@ class LanguageFilter:
         for start in range(0, len(points), _SLICE):
             grams = ngrams(points[start : start + _SLICE + max(NGRAMS) - 1])
             first, second = _slots(grams)
-            kinds, counts = np.unique(self.masks[first] & self.masks[second], return_counts=True)
             total += len(grams)
-            for bit in range(len(self.languages)):
-                hits[bit] += counts[(kinds >> np.uint64(bit)) & np.uint64(1) == 1].sum()
+            for row, masks in enumerate(self.masks):
+                kinds, counts = np.unique(masks[first] & masks[second], return_counts=True)
+                for bit in range(min(64, len(self.languages) - 64 * row)):
+                    hits[64 * row + bit] += counts[(kinds >> np.uint64(bit)) & np.uint64(1) == 1].sum()
         share = np.clip((hits / max(total, 1) - self.chance) / (1 - self.chance), 0, 1)
         order = np.argsort(-share, kind="stable")
         best = share[order[0]]

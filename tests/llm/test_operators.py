@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.llm import minhash_join, projection_forest, secret_scan, sequence_packing, shard_shuffle, transcripts, word_tokens
-from changelake.llm.language_id import fit_languages, identify_languages
+from changelake.llm.language_id import LanguageFilter, fit_languages, identify_languages, letter_runs, ngrams
 from changelake.llm.mixture import mix_sources
 from changelake.llm.token_fertility import quality_rules, repeated_lines, repeated_words
 from changelake.llm.url_filters import judge_urls, rule_table
@@ -219,6 +219,12 @@ def test_language_accuracy(spark):
     assert judged.where("lang <> lang_pred").count() == 0
 
 
+def test_more_languages_than_bits_in_a_mask():
+    profiles = {f"l{k:03}": np.unique(ngrams(letter_runs(prose(k, 3) + chr(0x4E00 + k) * 9))) for k in range(130)}
+    model = LanguageFilter.build(profiles)
+    assert [model.decide(chr(0x4E00 + k) * 9)[0] for k in (0, 63, 64, 129)] == ["l000", "l063", "l064", "l129"]
+
+
 def test_roles_are_recovered_without_some_markers(spark):
     texts = [f"User: {prose(i, 6)}?\nAssistant: {prose(i + 500, 60)}.\n{'User: ' if i % 4 else ''}{prose(i + 900, 6)}?\nAssistant: {prose(i, 70)}." for i in range(60)]
     chats = spark.createDataFrame([(t,) for t in [*texts, None, "", " \n"]], "text string")
