@@ -21,14 +21,25 @@ from changelake.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    judged = quality_rules(docs, tokenizer_file("piece_bpe_32k.model"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    # The verdict follows from text and language, so their hash finds it for rows without an id too.
+    keyed = docs.withColumn("__key", F.xxhash64("text", "lang"))
+    judged = quality_rules(keyed, tokenizer_file("piece_bpe_32k.model"), id_column="__key")
+    return keyed.join(judged.where("kept").select("__key"), "__key", "left_semi").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, similarity of 0.8."""
-    grouped = near_duplicates(docs)
-    return docs.join(grouped.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near copies: five-word shingles, similarity of 0.8.
+
+    Rows without an id, or with one that other rows have too, go by a hash of their text
+    above 2^62, so that a document with an id of its own is kept rather than they.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("__again")), "repeated")
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    keyed = docs.join(repeated, "doc_id", "left").withColumn("__own", F.col("doc_id").isNotNull() & F.col("__again").isNull())
+    keyed = keyed.withColumn("__key", F.when(F.col("__own"), F.col("doc_id")).otherwise(by_text))
+    grouped = near_duplicates(keyed, id_column="__key")
+    kept = keyed.join(grouped.where("kept").select("__key"), "__key", "left_semi")
+    return kept.where("__own").unionByName(kept.where("not __own").dropDuplicates(["__key"])).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from changelake.llm import minhash_join, projection_forest, secret_scan, sequence_packing, shard_shuffle, transcripts, word_tokens
 from changelake.llm.language_id import LanguageFilter, fit_languages, identify_languages, letter_runs, ngrams
 from changelake.llm.mixture import mix_sources
@@ -128,6 +129,16 @@ def test_secrets_of_rows_without_an_id_are_masked(spark):
     assert {r.text for r in secret_scan.mask_secrets(docs, found).collect()} == {"key [SECRET] end", "another key [SECRET]", rows[2][1]}
 
 
+def test_stages_keep_rows_without_an_id_and_one_of_repeated_rows(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(PIECES))
+    rows = [(i, prose(i), "xx", "s0", 0) for i in range(40)]
+    rows += [(None, prose(50), "xx", "s0", 0), (None, prose(51), "xx", "s0", 0), (None, "too short", "xx", "s0", 0), (None, prose(7), "xx", "s0", 0), rows[5], rows[5]]
+    good = corpus_pipeline.keep_good_text(spark, spark.createDataFrame(rows, DOCUMENT), "")
+    assert sorted(r.text for r in good.collect()) == sorted(r[1] for r in rows if r[1] != "too short")
+    single = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_copy(spark, good, "").collect()]
+    assert len(single) == 42 and set(single) == {(r[0], r[1]) for r in rows[:42]}
+
+
 def test_quality_rules(docs):
     assert repeated_lines("a\nb\na\n\n\n") == 1 and repeated_words("a b c d a b c") == 6
     got = {r.doc_id: r for r in quality_rules(docs, PIECES).collect()}
