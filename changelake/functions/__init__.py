@@ -6,13 +6,14 @@ on batch and streaming DataFrames.
 """
 
 from changelake.functions.amounts import high_value, parse_number, safe_amount
-from changelake.functions.json_text import unwrap_extended, utf8_text
+from changelake.functions.json_text import only_object, unwrap_extended, utf8_text
 from changelake.functions.ops import op_code
 from changelake.functions.positions import event_position, position_order
 
 __all__ = [
     "event_position",
     "high_value",
+    "only_object",
     "op_code",
     "parse_number",
     "position_order",

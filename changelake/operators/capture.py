@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions import op_code, unwrap_extended, utf8_text
-from changelake.operators.ingest import WIRE_OPTIONS
-from changelake.schemas import CHANGE_DOCUMENT_WIRE, CORRUPT_RECORD, DEFAULT_TOPIC, PAYLOAD_DEFAULTS
+from changelake.functions import only_object, op_code, unwrap_extended, utf8_text
+from changelake.schemas import CHANGE_DOCUMENT_WIRE, CLUSTER_TIME, DEFAULT_TOPIC, PAYLOAD_DEFAULTS
 
 MISSING = "None"
 
@@ -26,44 +25,38 @@ def change_rows(df: DataFrame, doc_col: str = "doc") -> DataFrame:
     then NULL), ``token``, ``operation_type``, ``document_id`` (the document key
     as text, ``$oid`` unwrapped), ``cluster_t``, ``cluster_i``,
     ``document_state`` ('absent', 'null' or 'object') and ``full_document``
-    (an open text map).  Unknown fields are ignored.
+    (an open text map).  Unknown fields are ignored, and a field of another type
+    than expected (a text for ``_id``, say) is NULL without costing the others.
 
-    The line is parsed once, with the full document kept as raw text; only that
-    text is parsed again into the map.  Whether a missing document was absent
-    or an explicit null is settled by the line's top-level keys, looked up only
-    for lines that mention the field at all.
+    The line is parsed once, with every field as text; only the small nested
+    objects and the full document are parsed again, each on its own.  Whether a
+    missing document was absent or an explicit null is settled by the line's
+    top-level keys, looked up only for lines that mention the field at all.
     """
-    text = utf8_text(F.col(doc_col))
-    wire = F.from_json(text, CHANGE_DOCUMENT_WIRE, WIRE_OPTIONS)
-    expanded = df.select("*", F.inline(F.array(F.struct(wire.alias("_doc")))))
+    raw = F.col(doc_col)
+    text = utf8_text(raw)
     doc = F.col("_doc")
-    malformed = doc.isNull() | doc.getField(CORRUPT_RECORD).isNotNull()
+    expanded = df.select("*", F.inline(only_object(text, F.xxhash64(raw), CHANGE_DOCUMENT_WIRE, "_doc")))
     raw_document = doc.getField("fullDocument")
-    is_object = raw_document.startswith("{")
     named = F.coalesce(text.contains('"fullDocument"'), F.lit(False))
     explicit = named & F.coalesce(F.array_contains(F.json_object_keys(text), F.lit("fullDocument")), F.lit(False))
     state = (
-        F.when(raw_document.isNotNull() & is_object, F.lit("object"))
-        .when(raw_document.isNotNull(), F.lit("null"))
-        .when(explicit, F.lit("null"))
+        F.when(doc.isNull(), F.lit(None).cast("string"))
+        .when(raw_document.startswith("{"), F.lit("object"))
+        .when(raw_document.isNotNull() | explicit, F.lit("null"))
         .otherwise(F.lit("absent"))
     )
-    cluster = doc.getField("clusterTime").getField("$timestamp")
-    document_id = doc.getField("documentKey").getField("_id")
-
-    def unless_malformed(c: Column) -> Column:
-        return F.when(~malformed, c)
-
+    cluster = F.from_json(doc.getField("clusterTime"), CLUSTER_TIME).getField("$timestamp")
     return expanded.select(
         *[F.col(c) for c in df.columns],
-        malformed.alias("malformed"),
-        unless_malformed(doc.getField("_id").getField("_data")).alias("token"),
-        unless_malformed(doc.getField("operationType")).alias("operation_type"),
-        unless_malformed(unwrap_extended(document_id)).alias("document_id"),
-        unless_malformed(cluster.getField("t").try_cast("bigint")).alias("cluster_t"),
-        unless_malformed(cluster.getField("i").try_cast("bigint")).alias("cluster_i"),
-        unless_malformed(state).alias("document_state"),
-        unless_malformed(F.when(is_object, F.from_json(raw_document, "map<string,string>"))).alias("full_document"),
+        doc.isNull().alias("malformed"),
+        F.get_json_object(doc.getField("_id"), "$._data").alias("token"),
+        doc.getField("operationType").alias("operation_type"),
+        unwrap_extended(F.get_json_object(doc.getField("documentKey"), "$._id")).alias("document_id"),
+        cluster.getField("t").try_cast("bigint").alias("cluster_t"),
+        cluster.getField("i").try_cast("bigint").alias("cluster_i"),
+        state.alias("document_state"),
+        F.when(raw_document.startswith("{"), F.from_json(raw_document, "map<string,string>")).alias("full_document"),
     )
 
 

@@ -10,14 +10,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from changelake.functions import high_value, safe_amount, utf8_text
+from changelake.functions import high_value, only_object, safe_amount, utf8_text
 from changelake.functions.amounts import HIGH_VALUE_THRESHOLD
-from changelake.schemas import CORRUPT_RECORD, ENVELOPE, ENVELOPE_WIRE, OP_CODES, STAGE_COLUMNS
-
-# Strict JSON: single-quoted strings are not JSON.
-WIRE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_RECORD, "allowSingleQuotes": "false"}
+from changelake.schemas import ENVELOPE, ENVELOPE_WIRE, OP_CODES, STAGE_COLUMNS
 
 # Reasons a record fails validation, in the order they are tested.
 REJECT_REASONS = ["malformed_json", "missing_change_id", "missing_order_id", "missing_op", "invalid_op"]
@@ -36,28 +32,21 @@ def parse_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     fields are ignored; the payload is an open text map.  A payload of the wrong
     type is NULL while the other fields are kept.  Adds ``malformed`` (BOOLEAN).
 
-    The value is parsed once: the payload is read as raw text and a
-    corrupt-record column marks values that are not a JSON object; only the
-    payload's own text is parsed again, into the map.  The parse sits under a
-    generator (``inline``), so later filters and projections on several fields
-    never copy it.
+    The value is parsed once, with the payload as raw text; only the payload's own
+    text is parsed again, into the map.  The parse sits under a generator
+    (``inline``), so later filters and projections on several fields never copy it.
     """
-    text = utf8_text(F.col(value_col))
-    # As the only element of an array: text after the object would make it invalid or a second element.
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(ENVELOPE_WIRE), WIRE_OPTIONS)
-    # The lambda names the parsed array, so testing its size does not parse the value again.
-    only = F.transform(F.array(parsed), lambda p: F.struct(F.when(F.size(p) == 1, p[0]).alias("_env")))
-    expanded = df.select("*", F.inline(only))
+    value = F.col(value_col)
+    expanded = df.select("*", F.inline(only_object(utf8_text(value), F.xxhash64(value), ENVELOPE_WIRE, "_env")))
     env = F.col("_env")
     raw_payload = env.getField("payload")
     payload = F.when(raw_payload.startswith("{"), F.from_json(raw_payload, ENVELOPE["payload"].dataType))
-    malformed = env.isNull() | env.getField(CORRUPT_RECORD).isNotNull()
     return expanded.select(
         *[F.col(c) for c in df.columns],
-        malformed.alias("malformed"),
-        *[F.when(~malformed, env.getField(c)).alias(c) for c in ["change_id", "op", "order_id"]],
-        F.when(~malformed, payload).alias("payload"),
-        F.when(~malformed, env.getField("evt_ts")).alias("evt_ts"),
+        env.isNull().alias("malformed"),
+        *[env.getField(c).alias(c) for c in ["change_id", "op", "order_id"]],
+        payload.alias("payload"),
+        env.getField("evt_ts").alias("evt_ts"),
     )
 
 

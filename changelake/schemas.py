@@ -32,64 +32,17 @@ ENVELOPE = StructType(
     ]
 )
 
-# The envelope as read off the wire: the payload is kept as raw JSON text and
-# a corrupt-record column flags values that are not one JSON object, so one
-# parse both classifies and extracts.
-CORRUPT_RECORD = "_corrupt_record"
-ENVELOPE_WIRE = StructType(
-    [
-        StructField("change_id", StringType()),
-        StructField("op", StringType()),
-        StructField("order_id", StringType()),
-        StructField("payload", StringType()),
-        StructField("evt_ts", StringType()),
-        StructField(CORRUPT_RECORD, StringType()),
-    ]
-)
+# The envelope as read off the wire: every field as text, the payload as its JSON text.
+ENVELOPE_WIRE = StructType([StructField(name, StringType()) for name in ENVELOPE.names])
 
-# The fields of a change-stream document the capture job reads.  Identifiers
-# arrive as relaxed extended JSON and are read as text, then unwrapped.
-CHANGE_DOCUMENT = StructType(
-    [
-        StructField("_id", StructType([StructField("_data", StringType())])),
-        StructField("operationType", StringType()),
-        StructField("documentKey", StructType([StructField("_id", StringType())])),
-        StructField("fullDocument", MapType(StringType(), StringType())),
-        StructField(
-            "clusterTime",
-            StructType(
-                [
-                    StructField(
-                        "$timestamp",
-                        StructType([StructField("t", StringType()), StructField("i", StringType())]),
-                    )
-                ]
-            ),
-        ),
-    ]
-)
-
-# The change document as first read: the full document is kept as raw JSON
-# text and a corrupt-record column flags lines that are not one JSON object.
+# The fields of a change-stream document (relaxed extended JSON) that the capture job
+# reads, each as text: nested objects arrive as their JSON text and are read on their
+# own, so a field of an unexpected type is NULL and the rest of the document stays.
 CHANGE_DOCUMENT_WIRE = StructType(
-    [
-        StructField("_id", StructType([StructField("_data", StringType())])),
-        StructField("operationType", StringType()),
-        StructField("documentKey", StructType([StructField("_id", StringType())])),
-        StructField("fullDocument", StringType()),
-        StructField(
-            "clusterTime",
-            StructType(
-                [
-                    StructField(
-                        "$timestamp",
-                        StructType([StructField("t", StringType()), StructField("i", StringType())]),
-                    )
-                ]
-            ),
-        ),
-        StructField(CORRUPT_RECORD, StringType()),
-    ]
+    [StructField(name, StringType()) for name in ["operationType", "_id", "documentKey", "fullDocument", "clusterTime"]]
+)
+CLUSTER_TIME = StructType(
+    [StructField("$timestamp", StructType([StructField("t", StringType()), StructField("i", StringType())]))]
 )
 
 # Rows of an exported change stream: one JSON document per line.

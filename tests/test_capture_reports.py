@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.operators.capture import change_rows, to_envelope
 from changelake.plans import capture_reports as c
 from changelake.plans import job_sql
 from tests.compare import assert_same
@@ -59,3 +60,21 @@ def test_encoded_values_round_trip(spark, odd):
             assert value.get("payload") is None
         else:
             assert value["payload"] == {k[2:]: getattr(e, k) for k in c.PAYLOAD_COLUMNS}
+
+
+def test_a_field_of_another_type_is_null_and_the_change_stays(spark):
+    """Lines made up for the test: one nested field each has an unexpected type."""
+    usual = {"_id": {"_data": "t"}, "operationType": "insert", "documentKey": {"_id": {"$oid": "k"}}, "clusterTime": {"$timestamp": {"t": 5, "i": 1}}, "fullDocument": {"amount": 2}}
+    odd_fields = [{}, {"_id": "t"}, {"documentKey": "k"}, {"clusterTime": 5}, {"clusterTime": {"$timestamp": 5}}, {"fullDocument": [1]}, {"_corrupt_record": "x"}]
+    docs = spark.createDataFrame([(i, json.dumps(usual | odd)) for i, odd in enumerate(odd_fields)], "n int, doc string")
+    got = [(r.malformed, r.token, r.document_id, r.cluster_t, r.document_state) for r in change_rows(docs).orderBy("n").collect()]
+    whole = (False, "t", "k", 5, "object")
+    assert got == [whole, (False, None, *whole[2:]), (*whole[:2], None, *whole[3:]), (*whole[:3], None, "object"), (*whole[:3], None, "object"), (*whole[:4], "null"), whole]
+    assert to_envelope(change_rows(docs)).count() == len(odd_fields)
+
+
+@pytest.mark.parametrize("ending", ["]", "] more", " more", "{}", ",{}", "}", ',{"operationType":"1"}]'])
+def test_an_object_ends_where_its_line_ends(spark, ending):
+    docs = spark.createDataFrame([('{"operationType":"insert"}' + ending,)], "doc string")
+    row = change_rows(docs).first()
+    assert row.malformed and row.operation_type is None and row.document_state is None

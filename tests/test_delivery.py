@@ -58,9 +58,9 @@ def test_half_written_load_stays_invisible_until_replayed(spark, scratch_dir):
 
 def test_only_a_whole_object_is_an_envelope(spark):
     whole = json.dumps({"change_id": "c", "op": "I", "order_id": "o"})
-    values = [whole, f"{whole} trailing", f"{whole}{whole}", f"{whole},{whole}", "", "null", "[1]", whole[:-3]]
+    values = [whole, f"{whole} trailing", f"{whole}{whole}", f"{whole},{whole}", "", "null", "[1]", whole[:-3], f"{whole}]", f"{whole}] more"]
     rows = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "n int, value binary")
-    assert [r.malformed for r in ingest.parse_envelope(rows).orderBy("n").collect()] == [False] + [True] * 7
+    assert [r.malformed for r in ingest.parse_envelope(rows).orderBy("n").collect()] == [False] + [True] * 9
 
 
 def test_position_rejects_a_trailing_newline(spark):

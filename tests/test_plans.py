@@ -17,7 +17,7 @@ def test_ingest_plan_has_no_python_and_parses_once(spark):
 def test_capture_plan_parses_each_line_once(spark):
     plan = _plan(capture_reports.payload_defaults_report(spark, f"{data_root()}/sf0.001"))
     assert "Python" not in plan
-    assert plan.count("from_json(StructField(_id") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(operationType") == 1
 
 
 def test_reports_read_only_the_columns_they_use(spark):
