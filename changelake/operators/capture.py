@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions import only_object, op_code, unwrap_extended, utf8_text
+from changelake.operators.ordering import DEFAULT_BUCKET_SECONDS, DEFAULT_ID_PREFIX, NULL_BUCKET, number_rows
 from changelake.schemas import CHANGE_DOCUMENT_WIRE, CLUSTER_TIME, DEFAULT_TOPIC, PAYLOAD_DEFAULTS
 
 MISSING = "None"
@@ -146,25 +147,37 @@ def encode_records(envelopes: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
     )
 
 
-def order_for_publish(records: DataFrame, partitions: int) -> DataFrame:
-    """Place records by key into ``partitions`` topic partitions, in position order.
+#: Order of one key's records on the topic, records without a cluster time last.
+PUBLISH_ORDER = ["cluster_t", "cluster_i", "change_id"]
 
-    ``partition`` is a hash of the key, so one order's records share a
-    partition; inside it, records follow their cluster time (t, then i), ties
-    by change id, records without a cluster time last.  ``offset`` rises in
-    that order within each partition.  One shuffle.
+
+def place_records(records: DataFrame, partitions: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``partition`` and ``offset``: one topic partition per key, offsets in position order.
+
+    Offsets number a topic partition's records without gaps from 0, by
+    ``PUBLISH_ORDER`` and then by content.  They follow from the records alone, so
+    placing the same records again gives every record the same place, however many
+    tasks take part.  The numbering runs in two levels over minutes of cluster time:
+    a topic partition, or one busy order in it, is spread over many tasks.
     """
-    placed = records.withColumn(
-        "partition", F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.hash("key"), F.lit(partitions))).cast("int")
-    )
-    ordered = placed.repartition(partitions, "partition").sortWithinPartitions(
-        "partition",
-        "key",
-        F.col("cluster_t").asc_nulls_last(),
-        F.col("cluster_i").asc_nulls_last(),
-        "change_id",
+    partition = F.when(F.col("key").isNull(), F.lit(0)).otherwise(F.pmod(F.hash("key"), F.lit(partitions)))
+    untimed = F.col("cluster_t").isNull()
+    bucket = F.struct(
+        F.when(untimed, F.lit(NULL_BUCKET)).otherwise(F.floor(F.col("cluster_t") / F.lit(bucket_seconds))).alias("t"),
+        F.when(untimed, F.substring("change_id", 1, DEFAULT_ID_PREFIX)).otherwise(F.lit("")).alias("id"),
     )
-    return ordered.withColumn("offset", F.monotonically_increasing_id())
+    placed = records.withColumn("partition", partition.cast("int"))
+    order = [F.col(c) for c in [*PUBLISH_ORDER, "key", "value"]]
+    return number_rows(placed, ["partition"], order, bucket, "offset").withColumn("offset", F.col("offset") - 1)
+
+
+def in_key_order(records: DataFrame) -> DataFrame:
+    """All records of a key in one task, in ``PUBLISH_ORDER``: for a broker that keeps the order it receives.
+
+    Keys, not topic partitions, are dealt to tasks, so there may be more tasks than partitions.
+    """
+    order = [F.col(c).asc_nulls_last() for c in PUBLISH_ORDER]
+    return records.repartition("key").sortWithinPartitions("key", *order)
 
 
 def changes_after(envelopes: DataFrame, positions: DataFrame) -> DataFrame:

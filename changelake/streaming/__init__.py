@@ -24,18 +24,20 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def write_once(df: DataFrame, folder: str) -> bool:
+def write_once(df: DataFrame, folder: str, keys: list[str] | None = None) -> bool:
     """Write a micro-batch's rows to its own folder unless an earlier attempt finished.
 
     Spark marks a finished write.  A replayed batch that finds the marker writes
     nothing; one that finds part of its rows without the marker adds only the rows
-    that are missing, so nothing is lost, repeated or deleted.
+    that are missing, so nothing is lost, repeated or deleted.  Rows are told by all their
+    columns, or by ``keys`` if other columns (a clock, say) differ between attempts.
     """
     spark = df.sparkSession
     if is_complete(spark, folder):
         return False
     try:
-        df = df.exceptAll(spark.read.schema(df.schema).parquet(folder))
+        present = spark.read.schema(df.schema).parquet(folder)
+        df = df.join(present.select(*keys), keys, "left_anti").select(*df.columns) if keys else df.exceptAll(present)
     except AnalysisException:
         pass
     df.write.mode("append").parquet(folder)

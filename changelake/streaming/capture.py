@@ -4,7 +4,8 @@ Change documents are read as a file stream with a declared schema; the
 stream's checkpoint is the saved read position, so a restart continues after
 the last published change.  Each micro-batch is turned into envelopes and
 published keyed by order id: to Kafka, or offline to a folder of record files
-with the reader's seven columns, one folder per batch, written once.
+with the reader's seven columns, one folder per batch, written once.  A batch that
+stopped halfway is completed: its records have the same places in every attempt.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changelake.operators.capture import change_rows, encode_records, order_for_publish, to_envelope
+from changelake.operators.capture import change_rows, encode_records, in_key_order, place_records, to_envelope
 from changelake.schemas import CHANGE_LINES, DEFAULT_TOPIC, TOPIC_RECORD
-from changelake.sources.topic import write_topic
+from changelake.sources.topic import RECORD_KEY, write_topic
 from changelake.streaming import AVAILABLE_NOW, with_trigger, write_once
 
 DEFAULT_PARTITIONS = 10
@@ -43,9 +44,8 @@ def read_change_stream(
 
 
 def publishable(docs: DataFrame, batch_id: int, partitions: int, topic: str) -> DataFrame:
-    """Keyed, partitioned, position-ordered topic records of one batch of documents."""
-    records = encode_records(to_envelope(change_rows(docs)), topic)
-    placed = order_for_publish(records, partitions)
+    """Topic records of one batch of documents, each with the place that it has in every attempt."""
+    placed = place_records(encode_records(to_envelope(change_rows(docs)), topic), partitions)
     return placed.select(
         "key",
         "value",
@@ -81,14 +81,17 @@ def start_capture(
     The checkpoint holds the read position that a restart goes on from.  With
     ``positions_path``, the resume token of each published batch's latest change is saved
     there too, for a listener that has to reconnect to the database.
+
+    The record folder holds each record once, wherever a run stopped.  A Kafka broker has
+    no record of earlier attempts, so there a repeated batch is sent again whole; readers
+    tell the copies by their change id.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        records = publishable(batch, batch_id, partitions, topic)
         if bootstrap is not None:
-            write_topic(records, bootstrap=bootstrap, topic=topic)
+            write_topic(in_key_order(encode_records(to_envelope(change_rows(batch)), topic)), bootstrap=bootstrap, topic=topic)
         else:
-            write_once(records, f"{topic_path}/capture_batch={batch_id}")
+            write_once(publishable(batch, batch_id, partitions, topic), f"{topic_path}/capture_batch={batch_id}", RECORD_KEY)
         if positions_path is not None:
             write_once(last_position(batch), f"{positions_path}/capture_batch={batch_id}")
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from changelake.schemas import STAGE
 from changelake.sources import warehouse_table as wt
 from changelake.sources.topic import read_topic
 from changelake.streaming import write_once
+from changelake.streaming.capture import publishable, read_change_stream, read_published, start_capture
 from changelake.streaming.ingest import run_ingest
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -66,3 +69,27 @@ def test_only_a_whole_object_is_an_envelope(spark):
 def test_position_rejects_a_trailing_newline(spark):
     rows = spark.createDataFrame([("Timestamp(5, 1)",), ("Timestamp(5, 1)\n",)], "t string")
     assert [r.p is None for r in rows.select(event_position(F.col("t")).alias("p")).collect()] == [False, True]
+
+
+def _change_line(k, t):
+    document = {"_id": {"_data": f"x{k}"}, "operationType": "insert", "documentKey": {"_id": f"o{k % 3}"}}
+    return (json.dumps(document | ({"clusterTime": {"$timestamp": {"t": t, "i": k}}} if t else {})),)
+
+
+def test_a_half_published_capture_batch_ends_with_each_record_once(spark, scratch_dir):
+    """Change lines made up for the test; some repeat, some have no cluster time."""
+    lines = [_change_line(k, 1000 + k % 7 * 40 if k % 5 else None) for k in range(60)]
+    docs = spark.createDataFrame(lines + lines[:20], "doc string")
+    docs.write.parquet(f"{scratch_dir}/docs")
+    half = publishable(docs.repartition(5), 0, 4, "t").where("offset < 9")
+    unmarked = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{scratch_dir}/topic/capture_batch=0")
+    start_capture(read_change_stream(spark, f"{scratch_dir}/docs"), f"{scratch_dir}/checkpoint", topic_path=f"{scratch_dir}/topic", topic="t", partitions=4).awaitTermination()
+    records = read_published(spark, f"{scratch_dir}/topic")
+    rows = ingest.parse_envelope(records).select("partition", "offset", "key", "change_id", "evt_ts").collect()
+    assert Counter(r.change_id for r in rows) == Counter(f"{{'_data': 'x{k}'}}" for k in [*range(60), *range(20)])
+    for partition in {r.partition for r in rows}:
+        assert sorted(r.offset for r in rows if r.partition == partition) == list(range(sum(r.partition == partition for r in rows)))
+    for key in {r.key for r in rows}:
+        times = [r.evt_ts for r in sorted(rows, key=lambda r: r.offset) if r.key == key]
+        assert len({r.partition for r in rows if r.key == key}) == 1 and times == sorted(times, key=lambda t: (t == "None", int(re.findall(r"\d+|$", t)[0] or 0)))
