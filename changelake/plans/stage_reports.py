@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changelake.operators import warehouse
 from changelake.sources.tables import read_table
-from changelake.sources.warehouse_table import compact, read_warehouse, write_base, write_batch
+from changelake.sources.warehouse_table import compact, read_loaded, read_warehouse, write_base, write_batch
 from changelake.workspace import new_work_dir
 
 STAGE_TABLE = "stage_events"
@@ -55,10 +55,41 @@ def compact_warehouse_report(spark: SparkSession, root: str, now: dt.datetime |
 
     Fails if a reader would see other rows than before.
     """
-    path, into = _upserted(spark, root, now), new_work_dir(spark, "compacted")
-    compact(spark, path, into)
-    before, after = read_warehouse(spark, path), read_warehouse(spark, into)
+    path = _upserted(spark, root, now)
+    before = read_warehouse(spark, path)
+    compact(spark, path)
+    after = read_warehouse(spark, path)
     digest = [F.count("*"), F.sum(F.xxhash64(*before.columns).cast("decimal(38,0)"))]
     if before.agg(*digest).first() != after.agg(*digest).first():
         raise RuntimeError("compaction changed what readers of the warehouse see")
     return after
+
+
+def _loads(spark: SparkSession, root: str, parts: int) -> list[DataFrame]:
+    """The committed stage rows in ``parts`` loads of rising batch ids, as a loader takes them."""
+    commits = read_table(spark, root, COMMITS_TABLE)
+    cuts = commits.agg(F.percentile_approx("batch_id", [k / parts for k in range(1, parts)], 10000).alias("b")).first().b or []
+    rows, batch = _committed(spark, root), F.col("batch_id")
+    bounds = [None, *sorted(set(cuts)), None]
+    return [
+        rows.where((batch > low if low is not None else F.lit(True)) & (batch <= high if high is not None else F.lit(True)))
+        for low, high in zip(bounds[:-1], bounds[1:])
+    ]
+
+
+def load_after_compaction_report(spark: SparkSession, root: str, loads: int = 4) -> DataFrame:
+    """The warehouse after loads before and after a compaction, and a replay of them all.
+
+    ``loaded_batch`` names the stage batch whose row stands, NULL where none touched it.
+    """
+    path = new_work_dir(spark, "warehouse")
+    write_base(read_table(spark, root, WAREHOUSE_TABLE), path)
+    parts = _loads(spark, root, loads)
+    for number, rows in enumerate(parts):
+        write_batch(rows, path, number)
+        if number == len(parts) // 2:
+            compact(spark, path)
+    for number, rows in enumerate(parts):
+        if write_batch(rows, path, number):
+            raise RuntimeError(f"load {number} was written twice")
+    return read_loaded(spark, path)

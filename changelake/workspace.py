@@ -41,7 +41,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(_paths(spark, f"{folder}/_SUCCESS"))
 
 
-def unfinished(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the folders matching ``pattern`` whose write has not finished."""
-    done = {marker.rsplit("/", 2)[-2] for marker in _paths(spark, f"{pattern}/_SUCCESS")}
-    return sorted({folder.rsplit("/", 1)[-1] for folder in _paths(spark, pattern)} - done)
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that match ``pattern``."""
+    return [folder.rsplit("/", 1)[-1] for folder in _paths(spark, pattern)]
+
+
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` whose write has finished."""
+    return [marker.rsplit("/", 2)[-2] for marker in _paths(spark, f"{pattern}/_SUCCESS")]

@@ -93,3 +93,23 @@ def test_a_half_published_capture_batch_ends_with_each_record_once(spark, scratc
     for key in {r.key for r in rows}:
         times = [r.evt_ts for r in sorted(rows, key=lambda r: r.offset) if r.key == key]
         assert len({r.partition for r in rows if r.key == key}) == 1 and times == sorted(times, key=lambda t: (t == "None", int(re.findall(r"\d+|$", t)[0] or 0)))
+
+
+def test_a_replay_after_compaction_changes_nothing(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    batches = [_batch(spark, n, [("c", float(n), T0), (f"own{n}", 1.0, T0)]) for n in range(5)]
+    wt.write_base(_batch(spark, 0, [("c", 9.0, T0), ("old", 1.0, T0)]).withColumn("loaded_at", F.lit(T0)), path)
+    for n in (0, 1, 3):
+        assert wt.write_batch(batches[n], path, n)
+    wt.compact(spark, path)
+    wt.write_batch(batches[4], path, 4)
+    wt.compact(spark, path)
+    assert wt.table_contents(spark, path) == wt.Contents(-3, [(0, 1), (3, 4)], [])
+    before = sorted(wt.read_loaded(spark, path).collect())
+    assert not any(wt.write_batch(batches[n], path, n) for n in (0, 1, 3, 4))
+    # The stage batches of earlier loads, taken together by a loader that groups them anew.
+    assert wt.write_batch(batches[0].unionByName(batches[3]), path, 7) and sorted(wt.read_loaded(spark, path).collect()) == before
+    assert {r.change_id: r.loaded_batch for r in before} == {"c": 4, "old": None, "own0": 0, "own1": 1, "own3": 3, "own4": 4}
+    # A batch that arrives late brings new changes and replaces only older ones.
+    assert wt.write_batch(batches[2], path, 2) and wt.read_loaded(spark, path).count() == 7
+    assert {r.amount for r in wt.read_warehouse(spark, path).where("change_id = 'c'").collect()} == {4.0}

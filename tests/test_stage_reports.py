@@ -37,3 +37,10 @@ def test_upsert_rows(spark, folder):
         "loaded_at", F.when(~F.col("replaced"), F.col("loaded_at"))
     )
     assert_same(marked, root, job_sql("warehouse_upsert_rows"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loads_around_a_compaction(spark, folder):
+    root = f"{data_root()}/{folder}"
+    table = s.load_after_compaction_report(spark, root)
+    assert_same(table.withColumn("loaded_at", F.when(F.col("loaded_batch").isNull(), F.col("loaded_at"))), root, job_sql("load_after_compaction_rows"))
