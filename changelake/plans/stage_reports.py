@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import warehouse
 from changelake.sources.tables import read_table
 from changelake.sources.warehouse_table import compact, read_loaded, read_warehouse, write_base, write_batch
+from changelake.sources.warehouse_totals import load_with_totals, read_totals, start_with_totals
 from changelake.workspace import new_work_dir
 
 STAGE_TABLE = "stage_events"
@@ -65,16 +66,13 @@ def compact_warehouse_report(spark: SparkSession, root: str, now: dt.datetime |
     return after
 
 
-def _loads(spark: SparkSession, root: str, parts: int) -> list[DataFrame]:
-    """The committed stage rows in ``parts`` loads of rising batch ids, as a loader takes them."""
-    commits = read_table(spark, root, COMMITS_TABLE)
-    cuts = commits.agg(F.percentile_approx("batch_id", [k / parts for k in range(1, parts)], 10000).alias("b")).first().b or []
-    rows, batch = _committed(spark, root), F.col("batch_id")
-    bounds = [None, *sorted(set(cuts)), None]
-    return [
-        rows.where((batch > low if low is not None else F.lit(True)) & (batch <= high if high is not None else F.lit(True)))
-        for low, high in zip(bounds[:-1], bounds[1:])
-    ]
+def _loads(spark: SparkSession, root: str, parts: int) -> list[Column]:
+    """The stage's batches in ``parts`` loads of rising ``batch_id``, as a loader takes them: a condition for each."""
+    cuts = [k / parts for k in range(1, parts)]
+    found = read_table(spark, root, COMMITS_TABLE).agg(F.percentile_approx("batch_id", cuts, 10000).alias("b")).first().b
+    batch, bounds = F.col("batch_id"), sorted(set(found or []))
+    above = [F.lit(True), *(batch > b for b in bounds)]
+    return [low & high for low, high in zip(above, [*(batch <= b for b in bounds), F.lit(True)])]
 
 
 def load_after_compaction_report(spark: SparkSession, root: str, loads: int = 4) -> DataFrame:
@@ -84,12 +82,22 @@ def load_after_compaction_report(spark: SparkSession, root: str, loads: int = 4)
     """
     path = new_work_dir(spark, "warehouse")
     write_base(read_table(spark, root, WAREHOUSE_TABLE), path)
-    parts = _loads(spark, root, loads)
-    for number, rows in enumerate(parts):
-        write_batch(rows, path, number)
+    rows, parts = _committed(spark, root), _loads(spark, root, loads)
+    for number, part in enumerate(parts):
+        write_batch(rows.where(part), path, number)
         if number == len(parts) // 2:
             compact(spark, path)
-    for number, rows in enumerate(parts):
-        if write_batch(rows, path, number):
+    for number, part in enumerate(parts):
+        if write_batch(rows.where(part), path, number):
             raise RuntimeError(f"load {number} was written twice")
     return read_loaded(spark, path)
+
+
+def maintained_totals_report(spark: SparkSession, root: str, loads: int = 3) -> DataFrame:
+    """The warehouse's totals right after each stage batch, as its loader kept them."""
+    path = new_work_dir(spark, "warehouse")
+    start_with_totals(read_table(spark, root, WAREHOUSE_TABLE), path)
+    rows, batches = _committed(spark, root), read_table(spark, root, COMMITS_TABLE)
+    for number, part in enumerate(_loads(spark, root, loads)):
+        load_with_totals(rows.where(part), batches.where(part), path, number)
+    return read_totals(spark, path).where("batch_id >= 0")

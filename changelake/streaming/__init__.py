@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changelake.workspace import is_complete
@@ -37,7 +38,11 @@ def write_once(df: DataFrame, folder: str, keys: list[str] | None = None) -> boo
         return False
     try:
         present = spark.read.schema(df.schema).parquet(folder)
-        df = df.join(present.select(*keys), keys, "left_anti").select(*df.columns) if keys else df.exceptAll(present)
+        if keys:
+            found = present.select(*(F.col(k).alias(f"_{k}") for k in keys))
+            df = df.join(found, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
+        else:
+            df = df.exceptAll(present)
     except AnalysisException:
         pass
     df.write.mode("append").parquet(folder)

@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from changelake.functions import event_position
 from changelake.operators import ingest
-from changelake.schemas import STAGE
+from changelake.schemas import STAGE, WAREHOUSE
 from changelake.sources import warehouse_table as wt
 from changelake.sources.topic import read_topic
+from changelake.sources.warehouse_totals import load_with_totals, read_totals, start_with_totals
 from changelake.streaming import write_once
 from changelake.streaming.capture import publishable, read_change_stream, read_published, start_capture
 from changelake.streaming.ingest import run_ingest
@@ -113,3 +115,17 @@ def test_a_replay_after_compaction_changes_nothing(spark, scratch_dir):
     # A batch that arrives late brings new changes and replaces only older ones.
     assert wt.write_batch(batches[2], path, 2) and wt.read_loaded(spark, path).count() == 7
     assert {r.amount for r in wt.read_warehouse(spark, path).where("change_id = 'c'").collect()} == {4.0}
+
+
+def test_totals_follow_the_table(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    rows = lambda batch, found: spark.createDataFrame([(c, op, o, a, False, None, T0, batch) for c, op, o, a in found], StructType([*STAGE.fields, StructField("batch_id", LongType())]))
+    base = spark.createDataFrame([("a", "I", "o1", 1.0, False, None, T0, T0), ("b", "I", "o2", 1e25, False, None, T0, T0)], WAREHOUSE)
+    loads = [rows(3, [("b", "X", "o1", 0.1), ("c", "D", "o3", None)]), rows(5, [("c", "U", "o4", 0.2), ("a", "I", "o4", float("inf"))])]
+    batches = [spark.createDataFrame([(n,) for n in ids], "batch_id long") for ids in ([3, 4], [5])]
+    start_with_totals(base, path)
+    for load in (0, 0, 1, 0):
+        load_with_totals(loads[load], batches[load], path, load)
+    columns = ["batch_id", "inserted", "replaced", "total_events", "inserts", "deletes", "unique_orders", "finite_amount", "unpriced_events"]
+    got = [tuple(r) for r in read_totals(spark, path).select(columns).orderBy("batch_id").collect()]
+    assert got == [(-1, 2, 0, 2, 2, 0, 2, 1e25 + 1, 0), (3, 1, 1, 3, 1, 1, 2, 1.1, 1), (4, 0, 0, 3, 1, 1, 2, 1.1, 1), (5, 0, 2, 3, 1, 0, 2, 0.3, 1)]

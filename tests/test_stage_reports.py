@@ -13,7 +13,7 @@ from tests.conftest import data_root
 NOW = dt.datetime(2026, 4, 1, 12, 0, 0)
 
 
-@pytest.mark.parametrize("name", ["uncommitted_stage_files", "duplicate_change_ids"])
+@pytest.mark.parametrize("name", ["uncommitted_stage_files", "duplicate_change_ids", "maintained_totals"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_job_sql(spark, name, folder):
     root = f"{data_root()}/{folder}"
