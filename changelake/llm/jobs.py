@@ -15,13 +15,17 @@ from changelake.llm.language_id import fit_languages, identify_languages
 from changelake.llm.minhash_join import near_duplicates
 from changelake.llm.mixture import mix_sources
 from changelake.llm.projection_forest import near_vectors
+from changelake.llm.ranked_search import ranked_search
 from changelake.llm.secret_scan import scan_secrets
 from changelake.llm.sequence_packing import pack_pieces, token_pieces
 from changelake.llm.shard_shuffle import shuffle_into_shards
 from changelake.llm.tables import stored
 from changelake.llm.token_fertility import quality_rules
+from changelake.llm.token_files import write_token_files
 from changelake.llm.url_filters import BLOCKED_PATTERNS, judge_urls, rule_table
+from changelake.llm.word_periods import repeated_runs
 from changelake.sources.tables import read_table
+from changelake.workspace import new_work_dir
 
 SITE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
@@ -88,3 +92,33 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     model = fit_languages(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document its repeated runs: how many, the longest one, and checksums of all runs and of the collapsed text."""
+    found = repeated_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    start, length, period = -longest["start"], longest["length"], -longest["period"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written as token files and read back: where each begins, its tokens and their checksum."""
+    folder = new_work_dir(spark, "tokens")
+    files = write_token_files(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), folder, end_id=2)
+    return files.read().select("doc_id", "start", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by their words."""
+    return ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

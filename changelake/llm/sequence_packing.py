@@ -12,40 +12,38 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
+from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.llm.tables import listed, stored
-from changelake.llm.word_tokens import EndMarkedBpe, WordMemory, slices, text_words
+from changelake.llm.word_tokens import EndMarkedBpe, WordMemory
+from changelake.llm.words import text_slices, words_of
 
 END_TOKEN = 1
 #: Rows numbered together; more rows of one length are numbered in parts.
 PART_ROWS = 20_000
-_memories: dict[str, WordMemory] = {}
 
 
-def _words(tokenizer_file: str) -> WordMemory:
-    """The worker's word memory for a tokenizer file."""
-    if tokenizer_file not in _memories:
-        _memories[tokenizer_file] = WordMemory(EndMarkedBpe(tokenizer_file))
-    return _memories[tokenizer_file]
+@lru_cache(maxsize=4)
+def _vocabulary(tokenizer_file: str) -> EndMarkedBpe:
+    """A tokenizer file's vocabulary, read once per worker."""
+    return EndMarkedBpe(tokenizer_file)
 
 
-def _pieces(batches: Iterator[pd.DataFrame], tokenizer_file: str, capacity: int) -> Iterator[pd.DataFrame]:
-    memory = _words(tokenizer_file)
+def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capacity: int) -> Iterator[pa.RecordBatch]:
+    memory, end = WordMemory(_vocabulary(tokenizer_file)), END_TOKEN.to_bytes(4, "little")
     for batch in batches:
-        texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-        for first, last in slices(texts):
-            bounds, codes, words = text_words(texts[first:last])
-            tokens = memory.look_up(words)
+        for first, last in text_slices(batch["text"]):
+            ids, bounds = memory.tokens(words_of(batch["text"].slice(first, last - first)))
             rows = []
-            for i, doc in enumerate(batch["id"].iloc[first:last]):
-                ids = b"".join([tokens[c] for c in codes[bounds[i] : bounds[i + 1]]]) + END_TOKEN.to_bytes(4, "little")
-                length = len(ids) // 4
-                rows += [(doc, k, start, min(capacity, length - start), ids[4 * start : 4 * (start + capacity)]) for k, start in enumerate(range(0, length, capacity))]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+            for doc, a, b in zip(batch["id"].slice(first, last - first).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                own, length = ids[a:b].tobytes() + end, b - a + 1
+                rows += [(doc, k, start, min(capacity, length - start), own[4 * start : 4 * (start + capacity)]) for k, start in enumerate(range(0, length, capacity))]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], ["id", "piece", "start", "length", "ids"])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -56,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, id_
     empty text is the end token alone.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    pieces = texts.mapInPandas(lambda batches: _pieces(batches, tokenizer_file, capacity), "id long, piece int, start long, length long, ids binary")
+    pieces = texts.mapInArrow(lambda batches: _pieces(batches, tokenizer_file, capacity), "id long, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("id", id_column)
 
 

@@ -8,20 +8,20 @@ tokens.  Bands around each language's own middle turn that into a verdict.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.tables import stored
-from changelake.llm.word_tokens import WordMemory, slices, text_words
-from changelake.llm.words import windows, word_hashes
+from changelake.llm.word_tokens import WordMemory
+from changelake.llm.words import TextWords, mix, span_hashes, text_slices, windows, word_spans, words_of
 
-SYMBOLS = re.compile(r"[#*$%&|<>]")
-SPACES = re.compile(r"[ \t-\r]")
+_IS_SYMBOL = np.isin(np.arange(256), [*b"#*$%&|<>"])
+_LINE_FEED = np.arange(256) == ord("\n")
 MEASURES = ["characters_per_token", "byte_share", "token_entropy"]
 #: How many standard deviations (estimated from the median distance) a measure may lie on its bad side.
 BAND_WIDTHS = {"characters_per_token": 6.0, "byte_share": 6.0, "token_entropy": 4.0}
@@ -30,62 +30,79 @@ LEAST_SHARE, LEAST_BYTES = 0.01, 0.01
 #: Texts that a group needs to have bands of its own; in a table of fewer texts the least deviation grows as they get fewer.
 LEAST_TEXTS = 30
 FEATURES = "id long, language string, script string, length_class int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, characters_per_token double, byte_share double, token_entropy double"
-_memories: dict[str, tuple[WordMemory, np.ndarray]] = {}
 
 
-def _pieces(model_file: str) -> tuple[WordMemory, np.ndarray]:
-    """The worker's word memory for a SentencePiece file, and which ids are single bytes."""
-    if model_file not in _memories:
-        import sentencepiece
+@lru_cache(maxsize=4)
+def _pieces(model_file: str) -> tuple[Callable[[list[str]], list[bytes]], np.ndarray]:
+    """A SentencePiece file's encoder of words, and which of its ids are single bytes."""
+    import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        encode = lambda words: [np.array(ids, dtype="<u4").tobytes() for ids in model.encode(words, num_threads=1)]
-        _memories[model_file] = WordMemory(encode), np.array([model.is_byte(i) for i in range(model.get_piece_size())])
-    return _memories[model_file]
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    encode = lambda words: [np.array(ids, dtype="<u4").tobytes() for ids in model.encode(words, num_threads=1)]
+    return encode, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 
-def repeated_lines(text: str) -> int:
-    """Lines with a word that equal an earlier line."""
-    lines = [line for line in text.split("\n") if line.strip(" \t\r\x0b\x0c")]
-    return len(lines) - len(set(lines))
+def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` between the bounds."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 
 
-def repeated_words(text: str) -> int:
-    """Words inside three-word windows that the text has twice or more."""
-    seen = windows(word_hashes(text, lower=False), 3)
-    if not len(seen):
-        return 0
-    _, where, count = np.unique(seen, return_inverse=True, return_counts=True)
-    again = np.flatnonzero(count[where] > 1)
-    covered = np.zeros(len(seen) + 2, dtype=bool)
+def _again(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes their text has twice or more, and which of them are not the first."""
+    own = mix(hashes + mix(text.astype(np.uint64)))
+    _, first, where, count = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
+    later = np.ones(len(own), dtype=bool)
+    later[first] = False
+    return count[where] > 1, later
+
+
+def repeated_lines(words: TextWords) -> np.ndarray:
+    """Per text, the lines with a word that equal an earlier line."""
+    starts, ends = word_spans(words.data, _LINE_FEED)
+    held = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
+    starts, ends = starts[held], ends[held]
+    text = np.searchsorted(words.places, starts, side="right") - 1
+    _, later = _again(span_hashes(words.data, starts, ends), text)
+    return np.bincount(text[later], minlength=len(words.bounds) - 1)
+
+
+def repeated_words(words: TextWords) -> np.ndarray:
+    """Per text, the words inside three-word windows that the text has twice or more."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    starts = np.flatnonzero(text[2:] == text[:-2]) if len(text) > 2 else np.empty(0, dtype=int)
+    twice, _ = _again(windows(words.hashes, 3)[starts], text[starts])
+    covered = np.zeros(len(text), dtype=bool)
     for k in range(3):
-        covered[again + k] = True
-    return int(covered.sum())
+        covered[starts[twice] + k] = True
+    return _per_text(covered, words.bounds)
 
 
-def token_measures(ids: np.ndarray, characters: int, is_byte: np.ndarray) -> tuple[float | None, float | None, float | None]:
-    """Characters per token, share of byte tokens, and entropy of the tokens in nats."""
-    if not len(ids):
-        return None, None, None
-    share = np.unique(ids, return_counts=True)[1] / len(ids)
-    return characters / len(ids), float(is_byte[ids].mean()), float(-(share * np.log(share)).sum())
+def token_entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, the entropy in nats of its token ids."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    keys, count = np.unique((text << 32) | ids, return_counts=True)
+    share = count / np.diff(bounds)[keys >> 32]
+    return np.bincount(keys >> 32, weights=-share * np.log(share), minlength=len(bounds) - 1)
 
 
-def _measure(batches: Iterator[pd.DataFrame], model_file: str) -> Iterator[pd.DataFrame]:
-    memory, is_byte = _pieces(model_file)
+def _measure(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    encode, is_byte = _pieces(model_file)
+    memory = WordMemory(encode)
     names = [field.split()[0] for field in FEATURES.split(", ")]
     for batch in batches:
-        texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-        rows = []
-        for start, end in slices(texts):
-            bounds, codes, words = text_words(texts[start:end])
-            tokens = memory.look_up(words)
-            for i, text in enumerate(texts[start:end]):
-                own = [c for c in codes[bounds[i] : bounds[i + 1]] if words[c]]
-                characters = len(text) - len(SPACES.findall(text))
-                ids = np.frombuffer(b"".join([tokens[c] for c in own]), dtype="<u4")
-                rows.append((len(ids).bit_length(), len(own), characters, len(SYMBOLS.findall(text)), repeated_lines(text), repeated_words(text), *token_measures(ids, characters, is_byte)))
-        yield pd.concat([batch[["id", "language", "script"]], pd.DataFrame(rows, columns=names[3:], index=batch.index)], axis=1)
+        for start, end in text_slices(batch["text"]):
+            part = batch.slice(start, end - start)
+            words = words_of(part["text"])
+            ids, bounds = memory.tokens(words)
+            letters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+            characters = _per_text(letters[words.ends] - letters[words.starts], words.bounds)
+            n_tokens = np.diff(bounds)
+            counts = [np.diff(words.bounds), characters, _per_text(_IS_SYMBOL[words.data], words.places), repeated_lines(words), repeated_words(words)]
+            one = np.maximum(n_tokens, 1)
+            measures = [characters / one, _per_text(is_byte[ids], bounds) / one, token_entropy(ids, bounds)]
+            length_class = np.ceil(np.log2(n_tokens + 1.0)).astype(np.int32)
+            columns = [pa.array(length_class), *(pa.array(c.astype(np.int64)) for c in counts), *(pa.array(m, mask=n_tokens == 0) for m in measures)]
+            yield pa.RecordBatch.from_arrays([part["id"], part["language"], part["script"], *columns], names)
 
 
 def _script(text: Column) -> Column:
@@ -141,7 +158,7 @@ def quality_rules(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
     language = F.coalesce(F.col(language_column).cast("string"), script)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), language.alias("language"), script.alias("script"), F.col(text_column).alias("text"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = stored(texts.mapInPandas(lambda batches: _measure(batches, model_file), FEATURES).withColumn("base_failed", failed), "measures")
+    measured = stored(texts.mapInArrow(lambda batches: _measure(batches, model_file), FEATURES).withColumn("base_failed", failed), "measures")
     bands = stored(language_bands(measured), "bands")
 
     def beyond(measure: str, side: int) -> Column:

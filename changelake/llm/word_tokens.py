@@ -1,7 +1,7 @@
 """Tokenizing through distinct words.
 
 These tokenizers never merge across white space, so a text's tokens are its words'
-tokens in order.  Words repeat: each is tokenized once per worker, which is several
+tokens in order.  Words repeat: each is tokenized once per task, which is several
 times faster than whole texts and gives the same tokens.
 """
 
@@ -12,32 +12,66 @@ import unicodedata
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 import tokenizers
 
-#: Words a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 700_000
+from changelake.llm.words import TextWords
+
+#: Bytes of tokens that a task remembers; beyond it the memory starts anew.
+REMEMBERED_BYTES = 48_000_000
 
 
 class WordMemory:
-    """Remembers the tokens of every word seen; ``encode`` gives those of new words, as little-endian 32-bit ids."""
+    """Remembers the tokens of a task's words; ``encode`` gives those of new words, as little-endian 32-bit ids.
+
+    Words are known by their 64-bit hashes, so the memory is a few arrays, whatever the words' length.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
-
-    def look_up(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        new = [w for w in words if w not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = words
-            known.update(zip(new, self._encode(new)))
-        return [known[w] for w in words]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.empty(0, dtype=np.uint64)
+        self._begins = self._sizes = np.empty(0, dtype=np.int64)
+        self._ids = np.empty(0, dtype="<u4")
+
+    def _learn(self, hashes: np.ndarray, tokens: list[bytes]) -> None:
+        sizes = np.array([len(ids) // 4 for ids in tokens], dtype=np.int64)
+        begins = len(self._ids) + np.cumsum(sizes) - sizes
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._begins, self._sizes = np.insert(self._begins, places, begins), np.insert(self._sizes, places, sizes)
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(tokens), dtype="<u4")])
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self._hashes):
+            return np.ones(len(hashes), dtype=bool)
+        return self._hashes[np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)] != hashes
+
+    def tokens(self, words: TextWords) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in a row, and where each text's ids begin (and the last end)."""
+        distinct, first, codes = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if self._ids.nbytes + 24 * len(self._hashes) > REMEMBERED_BYTES:
+            self._forget()
+        new = np.flatnonzero(self._unknown(distinct))
+        if len(new):
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            content = words.data.tobytes()
+            self._learn(distinct[new], self._encode([content[a:b].decode("utf-8", "replace") for a, b in spans]))
+        known = np.searchsorted(self._hashes, distinct)[codes]
+        sizes = self._sizes[known]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(self._begins[known] - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        return ids, bounds[words.bounds]
+
+
+def _byte_letters() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: printable ones stand for themselves."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
 class EndMarkedBpe:
@@ -56,9 +90,7 @@ class EndMarkedBpe:
         self._whole = tokenizers.Tokenizer.from_file(tokenizer_file)
         self._parts = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = {token["content"] for token in content["added_tokens"]}
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+        byte_of = _byte_letters()
         ranks = {}
         for token, number in content["model"]["vocab"].items():
             if token not in special:
@@ -84,22 +116,28 @@ class EndMarkedBpe:
         return found
 
 
-def text_words(texts: list[str | None]) -> tuple[list[int], list[int], list[str]]:
-    """``(bounds, codes, distinct)``: words ``codes[bounds[i]:bounds[i + 1]]`` of text i, as places in ``distinct``."""
-    split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
-    lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-    coded = pc.list_flatten(split).dictionary_encode()
-    coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
-    return [0, *np.cumsum(lengths).tolist()], coded.indices.to_pylist(), coded.dictionary.to_pylist()
-
-
-def slices(texts: list[str | None], characters: int = 4_000_000):
-    """Start and end of runs of texts that hold about ``characters`` together (one text at least)."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text or "")
-        if held >= characters:
-            yield start, i + 1
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+class SpacedBpe:
+    """The tokens of whole texts under a byte-level vocabulary whose pieces begin with the space before a word.
+
+    Reads a ``tokenizers`` file of that kind.  Its pieces are ranks for ``tiktoken``, which
+    applies the same merges several times faster.  Texts that may hold a special token go
+    through ``tokenizers`` itself.
+    """
+
+    #: How these vocabularies cut a text before merging: English endings, letters, digits, others, white space.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, tokenizer_file: str):
+        self._whole = tokenizers.Tokenizer.from_file(tokenizer_file)
+        byte_of, special = _byte_letters(), {token.content for token in self._whole.get_added_tokens_decoder().values()}
+        ranks = {bytes(byte_of[c] for c in piece): number for piece, number in self._whole.get_vocab().items() if piece not in special}
+        self._special = special
+        self._fast = tiktoken.Encoding("texts", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self._special):
+            ids = self._whole.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self._fast.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()

@@ -5,10 +5,12 @@ All texts, credentials and chats here are made up for the tests.
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from changelake.llm.language_id import LanguageFilter, fit_languages, identify_l
 from changelake.llm.mixture import mix_sources
 from changelake.llm.token_fertility import quality_rules, repeated_lines, repeated_words
 from changelake.llm.url_filters import judge_urls, rule_table
+from changelake.llm.words import words_of
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ru", "te") for b in ("n", "s", "r", "l") for c in ("a", "e", "i", "o", "u")]
 DOCUMENT = "doc_id long, text string, lang string, source string, clash int"
@@ -140,7 +143,8 @@ def test_stages_keep_rows_without_an_id_and_one_of_repeated_rows(spark, monkeypa
 
 
 def test_quality_rules(docs):
-    assert repeated_lines("a\nb\na\n\n\n") == 1 and repeated_words("a b c d a b c") == 6
+    words = words_of(pa.array(["a\nb\na\n\n\n", "a b c d a b c", None, "b\na b c", " a\n b\n a\na\na"]))
+    assert repeated_lines(words).tolist() == [1, 0, 0, 0, 2] and repeated_words(words).tolist() == [0, 6, 0, 0, 0]
     got = {r.doc_id: r for r in quality_rules(docs, PIECES).collect()}
     assert len(got) == 65 and got[0].kept and got[64].n_words == 30_000
     assert all(got[i].base_failed and not got[i].kept for i in (60, 61, 62, 63))
@@ -214,6 +218,24 @@ def test_fast_tokens_equal_the_tokenizer():
     assert got == [whole.encode(w, add_special_tokens=False).ids for w in words]
 
 
+@pytest.mark.parametrize("remembered", [48_000_000, 0])
+def test_tokens_of_distinct_words_equal_whole_texts(monkeypatch, remembered):
+    import sentencepiece
+    import tokenizers
+
+    monkeypatch.setattr(word_tokens, "REMEMBERED_BYTES", remembered)
+    rng, parts = random.Random(8), ["Hello, ", "it's ", "é ", "\n\n", " \t", "%% ", "日本語", "x1 ", "ΣΑΣ ", "\u3000", "aé" * 40 + " "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(60)]
+    pieces, whole = sentencepiece.SentencePieceProcessor(model_file=PIECES), tokenizers.Tokenizer.from_file(BPE)
+    by_word = lambda text: [i for word in re.findall(r"[^\x20\x09-\x0D]+", text) for i in pieces.encode(word)]
+    encode_pieces = lambda words: [np.array(ids, dtype="<u4").tobytes() for ids in pieces.encode(words)]
+    for encode, plain in ((word_tokens.EndMarkedBpe(BPE), lambda t: whole.encode(t, add_special_tokens=False).ids), (encode_pieces, by_word)):
+        memory = word_tokens.WordMemory(encode)
+        for part in (texts[:20], texts[20:40], texts[:40], texts[40:], []):
+            ids, bounds = memory.tokens(words_of(pa.array(part, pa.string())))
+            assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [plain(t) for t in part]
+
+
 def test_mixture_reaches_weights(spark):
     rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 8000, "big").when(F.col("id") < 8990, "small").alias("source"))
     mixed = {r.source: r["count"] for r in mix_sources(rows, weights={"big": 0.5, "small": 0.5}).groupBy("source").count().collect()}
