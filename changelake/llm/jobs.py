@@ -81,6 +81,15 @@ def packed(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces, ["doc_id", "piece"])
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """As ``packed``, with the tokens of each piece (little-endian unsigned 32-bit), ready for training.
+
+    Copies of one document are equal, so any piece of each number together make it.
+    """
+    pieces = stored(token_pieces(docs, tokenizer_file("word_bpe_49k.json")), "pieces")
+    return pack_pieces(pieces, ["doc_id", "piece"]).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """One epoch of documents with large sources flattened by a square root."""
     return mix_sources(read_table(spark, root, "documents"))

@@ -106,7 +106,8 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
     # A cut by hash leaves about twice the sample, whatever a language's size; equal texts have equal hashes and count once.
     limits = rows.groupBy("language").agg(F.count("*").alias("texts"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    near = rows.join(limits, "language").withColumn("chance", chance).where(F.col("chance") * F.col("texts") < 2 * SAMPLE_TEXTS).drop("texts").dropDuplicates(["language", "chance"])
+    # One row per language, fewer than the model itself holds.
+    near = rows.join(F.broadcast(limits), "language").withColumn("chance", chance).where(F.col("chance") * F.col("texts") < 2 * SAMPLE_TEXTS).drop("texts").dropDuplicates(["language", "chance"])
     lowest = near.withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("chance"))).where(F.col("place") <= SAMPLE_TEXTS)
     grams = lowest.select("language", "text").mapInPandas(_distinct_ngrams, "language string, gram long")
     held = grams.groupBy("language", "gram").agg(F.count("*").alias("texts")).withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy(F.desc("texts"), "gram")))

@@ -22,13 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from changelake.llm.components import connected_components
 from changelake.llm.tables import likely_among, stored
-from changelake.llm.words import mix, shingles
+from changelake.llm.words import TextWords, mix, shingles, text_slices, windows, words_of
 
 COORDINATES = 64
 #: Shingles whose sets are compared in one block (8 bytes each).
@@ -45,25 +46,43 @@ def match_threshold(percent: int) -> int:
     return max(1, math.floor(COORDINATES * share - 5 * math.sqrt(COORDINATES * share * (1 - share))))
 
 
-def signature(members: np.ndarray) -> np.ndarray:
-    """One value per coordinate: the set's smallest hash under that coordinate's salt."""
-    low = np.full(COORDINATES, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(members), _SLICE):
-        low = np.minimum(low, (members[None, start : start + _SLICE] * _SALTS[:, None]).min(axis=1))
-    return mix(low + np.arange(COORDINATES, dtype=np.uint64))
+def signatures(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One value per coordinate for each set ``members[bounds[i]:bounds[i + 1]]``: its smallest hash under that coordinate's salt."""
+    places = np.arange(COORDINATES, dtype=np.uint64)
+    return np.stack([mix(np.minimum.reduceat(members * salt, bounds[:-1]) + place) for salt, place in zip(_SALTS, places)], axis=1)
 
 
-def _signatures(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+def text_shingles(words: TextWords, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of several texts in a row, and where each text's begin (and the last end)."""
+    counts = np.diff(words.bounds)
+    text = np.repeat(np.arange(len(counts)), counts)
+    inside = np.flatnonzero(text[width - 1 :] == text[: max(0, len(text) - width + 1)])
+    short = np.flatnonzero((counts > 0) & (counts < width))
+    whole = [windows(words.hashes[a:b], b - a) for a, b in zip(words.bounds[short], words.bounds[short + 1])]
+    found, owner = np.concatenate([windows(words.hashes, width)[inside], *whole]), np.concatenate([text[inside], short])
+    order = np.lexsort((found, owner))
+    found, owner = found[order], owner[order]
+    first = np.ones(len(found), dtype=bool)
+    first[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+    return found[first], np.searchsorted(owner[first], np.arange(len(counts) + 1))
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc, text in zip(batch["id"], batch["text"]):
-            members = shingles(text, width)
-            if len(members):
-                prints = (int(members.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(mix(members)).view(np.int64)))
-                rows.append((doc, len(members), *prints, signature(members).view(np.int64)))
-            else:
-                rows.append((doc, 0, 0, 0, None))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "print_a", "print_b", "coordinates"])
+        for start, stop in text_slices(batch["text"]):
+            members, bounds = text_shingles(words_of(batch["text"].slice(start, stop - start), lower=True), width)
+            sizes = np.diff(bounds)
+            held = np.flatnonzero(sizes)
+            prints = np.zeros((2, len(sizes)), dtype=np.uint64)
+            signed = np.empty(0, dtype=np.uint64)
+            if len(held):
+                edges = np.append(bounds[held], len(members))
+                prints[:, held] = np.add.reduceat(members, edges[:-1]), np.bitwise_xor.reduceat(mix(members), edges[:-1])
+                signed = signatures(members, edges).ravel()
+            ends = COORDINATES * np.concatenate([[0], np.cumsum(sizes > 0)])
+            coordinates = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(signed.view(np.int64)))
+            columns = [pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), coordinates]
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(start, stop - start), *columns], ["id", "n_shingles", "print_a", "print_b", "coordinates"])
 
 
 def _posting_clusters(sets: DataFrame, percent: int) -> DataFrame:
@@ -161,6 +180,14 @@ def _blocks(sizes: Column) -> Column:
     return F.ceil(F.sum(sizes / BLOCK_SHINGLES + 1 / BLOCK_SETS))
 
 
+def _one_text_each(texts: DataFrame) -> DataFrame:
+    """One row per id: rows that repeat an id with an equal text would be compared with each other."""
+    repeated = stored(texts.groupBy("id").count().where("count > 1").select("id"), "repeated")
+    if repeated.isEmpty():
+        return texts
+    return texts.join(repeated, "id", "left_anti").unionByName(texts.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
+
+
 def _confirmed_links(clusters: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between sets of one cluster whose full sets are similar enough.
 
@@ -172,6 +199,7 @@ def _confirmed_links(clusters: DataFrame, texts: DataFrame, width: int, percent:
         return text.map(lambda t: shingles(t, width).tobytes())
 
     heaviest = F.max_by("set_id", F.struct(F.coalesce("weight", F.lit(0)), -F.col("set_id")))
+    texts = _one_text_each(texts)
     hubs = stored(clusters.groupBy("cluster").agg(heaviest.alias("hub"), _blocks(F.col("n_shingles")).alias("blocks")), "hubs")
     centers = likely_among(texts, "id", hubs.select("hub")).join(hubs.withColumnRenamed("hub", "id"), "id").select(
         "cluster", "blocks", F.col("id").alias("hub"), full_set("text").alias("center")
@@ -208,7 +236,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     schema = "id long, n_shingles long, print_a long, print_b long, coordinates array<long>"
-    signed = stored(texts.mapInPandas(lambda batches: _signatures(batches, width), schema), "signatures")
+    signed = stored(texts.mapInArrow(lambda batches: _signatures(batches, width), schema), "signatures")
     prints = ["n_shingles", "print_a", "print_b"]
     copies = signed.where("n_shingles > 0").groupBy(*prints).agg(F.min("id").alias("set_id"))
     copies = stored(copies, "copies")

@@ -51,16 +51,20 @@ def mix_sources(
     is its source's repetition rate, by inverting it at a hash of the id, so a rerun
     draws the same.  Returns the input's columns and ``copy`` (from 1).  Rows are
     dealt to partitions by hash and sorted by hash within them.  A null source is a
-    source of its own (weighted under the name ``""``); rows that repeat an id repeat its draw.
+    source of its own (weighted under the name ``""``).  Rows that repeat an id repeat its
+    draw; rows without an id are drawn by a hash of all their columns.  A column ``copy`` of
+    the input is replaced.
     """
     rates = stored(repetition_rates(docs, source_column, weights, flatten, epochs), "rates")
-    joined = docs.join(rates, F.col(source_column).cast("string").eqNullSafe(F.col("__source")))
+    # Hashes pass over nulls, so this changes nothing for rows that have an id.
+    content = F.when(F.col(id_column).isNull(), F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind)))
+    joined = docs.withColumn("__content", content).join(rates, F.col(source_column).cast("string").eqNullSafe(F.col("__source")))
 
     def draw(k: Column) -> Column:
-        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), k, F.col(id_column)), 11) / F.lit(float(2**53))
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), k, F.col(id_column), F.col("__content")), 11) / F.lit(float(2**53))
         return F.size(F.filter("__sums", lambda below: below <= chance))
 
     copies = F.aggregate(F.transform(F.sequence(F.lit(1), F.col("__draws")), draw), F.lit(0), lambda total, one: total + one)
     repeated = joined.withColumn("__copies", copies).where("__copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-    shuffled = repeated.withColumn("__order", F.xxhash64(F.lit(seed + 1), id_column, "copy")).repartition("__order").sortWithinPartitions("__order")
+    shuffled = repeated.withColumn("__order", F.xxhash64(F.lit(seed + 1), id_column, "copy", "__content")).repartition("__order").sortWithinPartitions("__order")
     return shuffled.select(*(c for c in docs.columns if c != "copy"), "copy")

@@ -24,7 +24,7 @@ TREES = 6
 #: Vectors that a leaf should hold, and vectors compared at once where it holds more.
 LEAF_VECTORS, BLOCK_VECTORS = 256, 1024
 #: Half-width of the overlap at a cut, in standard deviations of the vectors along the direction.
-OVERLAP = 0.25
+OVERLAP = 0.1
 #: Vectors read to place the cuts; a node reached by fewer than ``LEAST_SAMPLE`` of them cuts at its ancestor's centre.
 SAMPLE_VECTORS, LEAST_SAMPLE = 20_000, 32
 

@@ -16,8 +16,24 @@ from pyspark.sql import functions as F
 
 from changelake.llm.tables import listed, stored
 
-#: Above this many rows NumPy has no hypergeometric sampler; a draw with replacement differs from it by less than one part in a thousand there.
-SAMPLER_LIMIT = 10**9
+
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
+    """How many good ones are among ``drawn`` out of ``good`` and ``bad``, for numbers of any size.
+
+    Inverts the distribution around its peak; what lies 12 standard deviations off is
+    less likely than a double can tell from nothing.
+    """
+    low, high, total = max(0, drawn - bad), min(good, drawn), good + bad
+    if low == high:
+        return low
+    peak = min(high, max(low, (drawn + 1) * (good + 1) // (total + 2)))
+    width = 20 + int(12 * math.sqrt(drawn * (good / total) * (bad / total)))
+    up = np.arange(peak, min(high, peak + width), dtype=np.float64)
+    down = np.arange(peak, max(low, peak - width), -1, dtype=np.float64)
+    above = np.cumprod((good - up) * (drawn - up) / ((up + 1) * (bad - drawn + up + 1)))
+    below = np.cumprod(down * (bad - drawn + down) / ((good - down + 1) * (drawn - down + 1)))
+    chances = np.cumsum(np.concatenate([below[::-1], [1.0], above]))
+    return peak - len(below) + int(np.searchsorted(chances, rng.random() * chances[-1], side="right"))
 
 
 def communication_matrix(groups: list[int], shards: int, seed: int) -> np.ndarray:
@@ -26,11 +42,11 @@ def communication_matrix(groups: list[int], shards: int, seed: int) -> np.ndarra
     room = np.array([total // shards + (s < total % shards) for s in range(shards)], dtype=np.int64)
     lines = []
     for count in groups:
-        if room.sum() < SAMPLER_LIMIT:
-            line = rng.multivariate_hypergeometric(room, count, method="marginals")
-        else:
-            line = np.minimum(rng.multinomial(count, room / room.sum()), room)
-            line[np.argmax(room - line)] += count - line.sum()
+        line, left, others = [], count, int(room.sum())
+        for own in room.tolist():
+            others -= own
+            line.append(hypergeometric(rng, own, others, left))
+            left -= line[-1]
         room = room - line
         lines.append(line)
     return np.array(lines, dtype=np.int64).reshape(-1, shards)
@@ -47,7 +63,8 @@ def shuffle_into_shards(rows: DataFrame, keys: list[str], shards: int = 8, seed:
     Shard sizes differ by one row at most.  ``keys`` identify a row; rows with equal
     keys are interchangeable.  The result depends on the rows and the seed, not on
     their order or partitioning.  All columns are carried along, so select the ones
-    needed first.  An empty table stays empty.
+    needed first; columns ``shard`` and ``slot`` of the input are replaced.  An empty table
+    stays empty.
     """
     total = rows.count()
     groups = max(1, math.isqrt(total))

@@ -3,6 +3,7 @@
 All texts, credentials and chats here are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
@@ -142,6 +143,21 @@ def test_stages_keep_rows_without_an_id_and_one_of_repeated_rows(spark, monkeypa
     assert len(single) == 42 and set(single) == {(r[0], r[1]) for r in rows[:42]}
 
 
+def test_packed_documents_can_be_rebuilt(spark, monkeypatch):
+    import tokenizers
+
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(BPE))
+    texts = {1: prose(1, 9000), 2: "one", None: prose(2)}
+    table = spark.createDataFrame([(i, t, "xx", "s0", 0) for i, t in [*texts.items(), (2, "one")]], DOCUMENT)
+    rows = corpus_pipeline.pack_sequences(spark, table, "").collect()
+    whole = tokenizers.Tokenizer.from_file(BPE)
+    for doc_id, text in texts.items():
+        pieces = {r.piece: bytes(r.ids) for r in rows if r.doc_id == doc_id}
+        ids = np.frombuffer(b"".join(pieces[k] for k in sorted(pieces)), dtype="<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids + [1]
+    assert sum(r.doc_id == 2 for r in rows) == 2 and len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
+
+
 def test_quality_rules(docs):
     words = words_of(pa.array(["a\nb\na\n\n\n", "a b c d a b c", None, "b\na b c", " a\n b\n a\na\na"]))
     assert repeated_lines(words).tolist() == [1, 0, 0, 0, 2] and repeated_words(words).tolist() == [0, 6, 0, 0, 0]
@@ -236,6 +252,33 @@ def test_tokens_of_distinct_words_equal_whole_texts(monkeypatch, remembered):
             assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [plain(t) for t in part]
 
 
+def test_counts_per_shard_follow_the_exact_distribution():
+    rng, draws = np.random.default_rng(1), 20_000
+    chance = lambda k: math.comb(7, k) * math.comb(9, 6 - k) / math.comb(16, 6)
+    found = Counter(shard_shuffle.hypergeometric(rng, 7, 9, 6) for _ in range(draws))
+    assert all(abs(found[k] / draws - chance(k)) < 5 * math.sqrt(chance(k) / draws) for k in range(7))
+    large = [shard_shuffle.hypergeometric(rng, 10**13, 7 * 10**13, 8 * 10**6) for _ in range(400)]
+    assert abs(np.mean(large) - 10**6) < 5 * 935 / 20 and 800 < np.std(large) < 1080
+    assert [shard_shuffle.hypergeometric(rng, *x) for x in ((0, 5, 3), (5, 0, 3), (4, 4, 8), (3, 2, 0))] == [0, 3, 4, 0]
+    matrix = shard_shuffle.communication_matrix([3, 0, 50, 10**10], 3, 1)
+    assert matrix.sum(axis=1).tolist() == [3, 0, 50, 10**10] and np.ptp(matrix.sum(axis=0)) <= 1
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") >= 2000, F.col("id")).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.when(F.col("id") < 1000, "a").otherwise("b").alias("source"))
+    mixed = mix_sources(rows, weights={"a": 1 / 6, "b": 5 / 6})
+    left = {r.source: r["count"] for r in mixed.where("doc_id is null").groupBy("source").count().collect()}
+    assert 400 < left["a"] < 600 and 1100 < left["b"] < 1400
+
+
+def test_repeated_rows_are_compared_once(spark):
+    rows = [(1, prose(1)), *[(2, prose(1) + " more")] * 40, *[(3, prose(3))] * 5]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    assert sorted(r.id for r in minhash_join._one_text_each(texts).collect()) == [1, 2, 3]
+    got = Counter((r.id, r.component_id, r.kept) for r in minhash_join.near_duplicates(texts, id_column="id").collect())
+    assert got == {(1, 1, True): 1, (2, 1, False): 40, (3, 3, True): 5}
+
+
 def test_mixture_reaches_weights(spark):
     rows = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 8000, "big").when(F.col("id") < 8990, "small").alias("source"))
     mixed = {r.source: r["count"] for r in mix_sources(rows, weights={"big": 0.5, "small": 0.5}).groupBy("source").count().collect()}
