@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm.jobs import packed, tokenizer_file
+from changelake.llm.jobs import packed_tokens, tokenizer_file
 from changelake.llm.minhash_join import near_duplicates
 from changelake.llm.mixture import mix_sources
 from changelake.llm.secret_scan import mask_secrets, scan_secrets
@@ -54,8 +54,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 4096 tokens."""
-    return packed(docs)
+    """Tokenize the documents and pack their tokens into sequences of 4096."""
+    return packed_tokens(docs)
 
 
 STAGES = [
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces."""
+    """Apply all stages to the documents under ``sf_dir``; returns the packed pieces with their tokens."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
