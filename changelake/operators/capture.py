@@ -25,8 +25,8 @@ def change_rows(df: DataFrame, doc_col: str = "doc") -> DataFrame:
     Adds ``malformed`` (the line is not a JSON object; every other column is
     then NULL), ``token``, ``operation_type``, ``document_id`` (the document key
     as text, ``$oid`` unwrapped), ``cluster_t``, ``cluster_i``,
-    ``document_state`` ('absent', 'null' or 'object') and ``full_document``
-    (an open text map).  Unknown fields are ignored, and a field of another type
+    ``document_state`` ('absent', 'null' or 'object'), ``full_document`` (an open text
+    map) and ``document_text`` (the same document as JSON text).  Unknown fields are ignored, and a field of another type
     than expected (a text for ``_id``, say) is NULL without costing the others.
 
     The line is parsed once, with every field as text; only the small nested
@@ -58,6 +58,7 @@ def change_rows(df: DataFrame, doc_col: str = "doc") -> DataFrame:
         cluster.getField("i").try_cast("bigint").alias("cluster_i"),
         state.alias("document_state"),
         F.when(raw_document.startswith("{"), F.from_json(raw_document, "map<string,string>")).alias("full_document"),
+        F.when(raw_document.startswith("{"), raw_document).alias("document_text"),
     )
 
 

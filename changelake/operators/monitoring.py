@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changelake.operators.ordering import prior_value, time_bucket
 from changelake.operators.quantiles import exact_percentiles
+from changelake.operators.reports import with_position
+from changelake.schemas import OP_CODES
 
 # Capture-lag alert level, in seconds (strictly above counts as lagging).
 LAG_ALERT_SECONDS = 5.0
@@ -116,3 +119,50 @@ def late_events(records: DataFrame, delay_seconds: float = DEFAULT_LATE_DELAY_SE
         .filter(F.col("lateness_sec") > F.lit(delay_seconds))
         .select("partition", "offset", "change_id", "order_id", "lateness_sec")
     )
+
+
+#: Expectations on warehouse rows, in the order they are reported, and the share of rows that may fail one.
+CHECKS = ["op", "order_id", "amount", "event_time", "time_order", "history"]
+FAILED_TARGET = 0.001
+
+
+def failed_checks(df: DataFrame) -> DataFrame:
+    """Warehouse rows with ``failed``: the names of all ``CHECKS`` that each one fails.
+
+    ``history`` finds lost changes: by position, an order's first row, and the one after a
+    delete, must be an insert, and no other may be.  Rows without a position or an order take
+    no part in it.  An order's previous row is found in two levels, so a busy order is spread
+    over many tasks.
+    """
+    rows, named = with_position(df), ~F.col("order_id").isin("", "None")
+    in_order = F.col("event_time").isNotNull() & named
+    before = prior_value(
+        rows.where(in_order),
+        keys=["order_id"],
+        order=[F.col("event_time"), F.col("seq"), F.col("change_id")],
+        bucket=time_bucket(F.col("event_time")),
+        value=F.coalesce("op", F.lit("")),
+        name="before",
+    )
+    starts = F.coalesce(F.col("before") == "D", F.lit(True))
+    judged = before.withColumn("history", starts != F.coalesce(F.col("op") == "I", F.lit(False))).drop("before")
+    others = rows.where(~F.coalesce(in_order, F.lit(False))).withColumn("history", F.lit(False))
+    tests = {
+        "op": ~F.coalesce(F.col("op").isin(OP_CODES), F.lit(False)),
+        "order_id": ~F.coalesce(named, F.lit(False)),
+        "amount": ~F.coalesce(F.abs("amount") < F.lit(float("inf")), F.lit(False)),
+        "event_time": F.col("event_time").isNull(),
+        "time_order": F.coalesce(F.col("event_time") > F.col("processed_at"), F.lit(False)) | F.coalesce(F.col("processed_at") > F.col("loaded_at"), F.lit(False)),
+        "history": F.col("history"),
+    }
+    failed = F.array_compact(F.array(*(F.when(tests[name], F.lit(name)) for name in CHECKS)))
+    return judged.unionByName(others).select(*df.columns, failed.alias("failed"))
+
+
+def check_summary(failing: DataFrame, rows: int) -> DataFrame:
+    """Per check how many of a table's ``rows`` fail it, their share, and whether that is within ``FAILED_TARGET``."""
+    counts = failing.select(F.explode("failed").alias("check_name")).groupBy("check_name").agg(F.count("*").alias("failed"))
+    names = failing.sparkSession.createDataFrame([(name,) for name in CHECKS], "check_name string")
+    share = F.try_divide("failed", "rows")
+    found = names.join(counts, "check_name", "left").select("check_name", F.lit(rows).cast("bigint").alias("rows"), F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"))
+    return found.select("*", share.alias("failed_rate"), (share < FAILED_TARGET).alias("within_target"))

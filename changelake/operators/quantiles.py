@@ -23,7 +23,8 @@ def exact_percentiles(df: DataFrame, group: str, value: str, fractions: Sequence
     rank p*(n-1), interpolated between its neighbours.  NULL values are ignored
     and groups without values are absent; values must be finite.  ``width`` is
     the bucket width: the distinct values within one bucket are ordered in one
-    task (latencies in seconds with microseconds have a million at most).
+    task (latencies in seconds with microseconds have a million at most).  Groups are
+    few (measures, days): the wanted buckets, two per group and fraction, reach every task.
     """
     values = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     values = values.withColumn("bucket", F.floor(F.col("v") / F.lit(width)))
@@ -42,6 +43,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, fractions: Sequence
     start = F.col("upto") - F.col("size")
     holds = lambda w: (w["rank"] >= start) & (w["rank"] < F.col("upto"))
     targets = buckets.select("g", "bucket", "n", start.alias("start"), F.filter(F.array(*wanted), holds).alias("wanted")).filter(F.size("wanted") > 0)
+    targets = F.broadcast(targets)
 
     counted = values.join(targets.select("g", "bucket"), ["g", "bucket"], "left_semi").groupBy("g", "bucket", "v").agg(F.count(F.lit(1)).alias("size"))
     ranked = counted.selectExpr("g", "bucket", "v", "size", "sum(size) OVER (PARTITION BY g, bucket ORDER BY v) AS upto")

@@ -70,11 +70,12 @@ def latest_events(df: DataFrame) -> DataFrame:
 def latest_sample(df: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` latest events by order id, then change id (a top-n report).
 
-    Every order has a latest event, so the ``n`` smallest order ids hold them all.
+    Every order with a position has a latest event, so the ``n`` smallest ids of such
+    orders hold them all.  Only the rows of these orders are read again.
     """
-    first = last_positions(df.filter(F.col("order_id").isNotNull())).orderBy("order_id").limit(n)
-    rows = positioned(df).join(F.broadcast(first), ["order_id", "event_time", "seq"], "left_semi")
-    return rows.select(*LATEST_COLUMNS).orderBy("order_id", "change_id").limit(n)
+    ids = positioned(df.filter(F.col("order_id").isNotNull())).select("order_id").distinct().orderBy("order_id").limit(n)
+    first = [row.order_id for row in ids.collect()]
+    return latest_events(df.filter(F.col("order_id").isin(first))).orderBy("order_id", "change_id").limit(n)
 
 
 def latest_state(df: DataFrame, drop_deleted: bool = False) -> DataFrame:

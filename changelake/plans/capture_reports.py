@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import capture
+from changelake.operators.collection import restored_documents
 from changelake.sources.tables import read_table, spread
+from changelake.workspace import new_work_dir
 
 CHANGES_TABLE = "change_docs"
 RESUME_TABLE = "capture_resume"
@@ -63,3 +67,16 @@ def resume_after_report(spark: SparkSession, root: str) -> DataFrame:
 def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
     """Pending changes and seconds behind per capture consumer."""
     return capture.consumer_lag(_envelopes(spark, root), read_table(spark, root, RESUME_TABLE))
+
+
+#: The moment ``restore_orders_report`` goes back to.
+RESTORED_MOMENT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+
+
+def restore_orders_report(spark: SparkSession, root: str, moment: dt.datetime = RESTORED_MOMENT) -> DataFrame:
+    """The order collection as it was at a moment; its documents are written as JSON lines, ready for import."""
+    work = new_work_dir(spark, "restored")
+    restored_documents(_changes(spark, root), moment).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    rows.select("document").write.text(f"{work}/documents")
+    return rows

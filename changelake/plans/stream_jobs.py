@@ -7,10 +7,13 @@ sink holds, which is what a downstream reader would see.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import capture, ingest
+from changelake.operators.collection import is_snapshot, restored_documents
 from changelake.operators.ordering import number_rows
 from changelake.schemas import STAGE
 from changelake.sources.changes import read_changes
@@ -190,6 +193,18 @@ def end_to_end_load_report(spark: SparkSession, root: str) -> DataFrame:
     return end_to_end.run_once(spark, _change_stream(spark, root), layout)
 
 
+#: When capture starts in ``initial_snapshot_report``.
+CAPTURE_START = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+
+
+def initial_snapshot_report(spark: SparkSession, root: str, start: dt.datetime = CAPTURE_START) -> DataFrame:
+    """The warehouse of a capture that starts on a collection in use: its documents first, then every later change."""
+    layout = end_to_end.Layout(new_work_dir(spark, "snapshot"))
+    held = restored_documents(capture.change_rows(spark.read.parquet(table_path(root, CHANGES_TABLE))), start)
+    table = end_to_end.run_once(spark, _change_stream(spark, root), layout, held, start)
+    return table.select("change_id", is_snapshot(F.col("change_id")).alias("from_snapshot"), "op", "order_id", "amount", "is_high_value", "evt_ts")
+
+
 def watermark_dedupe_report(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
     """Valid topic changes deduplicated by change id within an event-time watermark."""
     # Repeated records carry the same change id, so the change-level

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.operators import adhoc, history, reports
+from changelake.operators import adhoc, history, monitoring, reports
 from changelake.sources.tables import read_table
+from changelake.workspace import new_work_dir
 
 WAREHOUSE_TABLE = "analytics_rows"
 
@@ -121,3 +122,10 @@ def warehouse_sql_report(spark: SparkSession, root: str, statement: str = adhoc.
 def daily_activity_report(spark: SparkSession, root: str) -> DataFrame:
     """Changes, orders, deletes, high-value changes and amount per UTC day."""
     return reports.daily_activity(_warehouse(spark, root))
+
+
+def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many warehouse rows fail each expectation; failing rows are kept once each, with all their reasons."""
+    table, kept = _warehouse(spark, root), f"{new_work_dir(spark, 'quality')}/failing"
+    monitoring.failed_checks(table).where(F.size("failed") > 0).write.parquet(kept)
+    return monitoring.check_summary(spark.read.parquet(kept), table.count())

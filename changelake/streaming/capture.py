@@ -10,11 +10,14 @@ stopped halfway is completed: its records have the same places in every attempt.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changelake.operators.capture import change_rows, encode_records, in_key_order, place_records, to_envelope
+from changelake.operators.collection import snapshot_changes
 from changelake.schemas import CHANGE_LINES, DEFAULT_TOPIC, TOPIC_RECORD
 from changelake.sources.topic import RECORD_KEY, write_topic
 from changelake.streaming import AVAILABLE_NOW, with_trigger, write_once
@@ -23,6 +26,8 @@ DEFAULT_PARTITIONS = 10
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 # Offsets of one publish batch start at batch_id << OFFSET_BITS.
 OFFSET_BITS = 40
+# A snapshot comes before every batch; its offsets are negative.
+SNAPSHOT_BATCH = -1
 
 
 def read_change_stream(
@@ -43,9 +48,17 @@ def read_change_stream(
     return reader.schema(CHANGE_LINES).parquet(path)
 
 
-def publishable(docs: DataFrame, batch_id: int, partitions: int, topic: str) -> DataFrame:
+def _records(docs: DataFrame, topic: str, since: dt.datetime | None) -> DataFrame:
+    """Keyed records of the documents; with ``since``, without those known to be older."""
+    changes = change_rows(docs)
+    if since is not None:
+        changes = changes.where(F.col("cluster_t").isNull() | (F.col("cluster_t") >= int(since.timestamp())))
+    return encode_records(to_envelope(changes), topic)
+
+
+def publishable(docs: DataFrame, batch_id: int, partitions: int, topic: str, since: dt.datetime | None = None) -> DataFrame:
     """Topic records of one batch of documents, each with the place that it has in every attempt."""
-    placed = place_records(encode_records(to_envelope(change_rows(docs)), topic), partitions)
+    placed = place_records(_records(docs, topic, since), partitions)
     return placed.select(
         "key",
         "value",
@@ -75,6 +88,7 @@ def start_capture(
     partitions: int = DEFAULT_PARTITIONS,
     trigger: str = AVAILABLE_NOW,
     positions_path: str | None = None,
+    since: dt.datetime | None = None,
 ) -> StreamingQuery:
     """Start the checkpointed capture stream publishing to Kafka or a record folder.
 
@@ -82,6 +96,9 @@ def start_capture(
     ``positions_path``, the resume token of each published batch's latest change is saved
     there too, for a listener that has to reconnect to the database.
 
+    ``since`` leaves out changes from before it, which a snapshot covers already
+    (``publish_snapshot``); changes without a cluster time are published.
+
     The record folder holds each record once, wherever a run stopped.  A Kafka broker has
     no record of earlier attempts, so there a repeated batch is sent again whole; readers
     tell the copies by their change id.
@@ -89,9 +106,9 @@ def start_capture(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if bootstrap is not None:
-            write_topic(in_key_order(encode_records(to_envelope(change_rows(batch)), topic)), bootstrap=bootstrap, topic=topic)
+            write_topic(in_key_order(_records(batch, topic, since)), bootstrap=bootstrap, topic=topic)
         else:
-            write_once(publishable(batch, batch_id, partitions, topic), f"{topic_path}/capture_batch={batch_id}", RECORD_KEY)
+            write_once(publishable(batch, batch_id, partitions, topic, since), f"{topic_path}/capture_batch={batch_id}", RECORD_KEY)
         if positions_path is not None:
             write_once(last_position(batch), f"{positions_path}/capture_batch={batch_id}")
 
@@ -99,6 +116,11 @@ def start_capture(
     return with_trigger(writer, trigger).start()
 
 
+def publish_snapshot(documents: DataFrame, topic_path: str, topic: str = DEFAULT_TOPIC, partitions: int = DEFAULT_PARTITIONS) -> bool:
+    """Put the documents a collection already holds on the topic, before capture starts; False if they are there."""
+    return write_once(publishable(snapshot_changes(documents), SNAPSHOT_BATCH, partitions, topic), f"{topic_path}/capture_batch={SNAPSHOT_BATCH}", RECORD_KEY)
+
+
 def saved_position(spark: SparkSession, positions_path: str) -> DataFrame:
     """The resume token and position of the latest change published so far (one row, or none)."""
     saved = spark.read.option("recursiveFileLookup", "true").parquet(positions_path)
