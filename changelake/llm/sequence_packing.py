@@ -23,8 +23,8 @@ from changelake.llm.word_tokens import EndMarkedBpe, WordMemory
 from changelake.llm.words import text_slices, words_of
 
 END_TOKEN = 1
-#: Rows numbered together; more rows of one length are numbered in parts.
-PART_ROWS = 20_000
+#: Rows and tokens numbered together; more pieces of one length are numbered in parts.
+PART_ROWS, PART_TOKENS = 20_000, 4_000_000
 
 
 @lru_cache(maxsize=4)
@@ -169,7 +169,8 @@ def pack_pieces(pieces: DataFrame, keys: list[str], capacity: int = 4096) -> Dat
     ``keys`` identify a piece.  Places in a sequence are gapless from 0.  Pieces of
     equal length are interchangeable, so a third of all rows may share one.
     """
-    part = F.pmod(F.xxhash64(*keys), F.greatest(F.ceil(F.col("__rows") / PART_ROWS), F.lit(1)))
+    parts = F.greatest(F.ceil(F.col("__rows") / PART_ROWS), F.ceil(F.col("__rows") * F.col("length") / PART_TOKENS), F.lit(1))
+    part = F.pmod(F.xxhash64(*keys), parts)
     totals = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     if any(size < 1 or size > capacity for size in totals):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
