@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changelake.operators import capture
 from changelake.operators.collection import restored_documents
+from changelake.operators.document_schemas import schema_versions
 from changelake.sources.tables import read_table, spread
 from changelake.workspace import new_work_dir
 
@@ -80,3 +81,10 @@ def restore_orders_report(spark: SparkSession, root: str, moment: dt.datetime =
     rows = spark.read.parquet(f"{work}/rows")
     rows.select("document").write.text(f"{work}/documents")
     return rows
+
+
+def order_schema_versions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the registry of all structures that the order documents have had; return what it holds."""
+    registry = new_work_dir(spark, "schema-registry")
+    schema_versions(_changes(spark, root)).write.parquet(registry)
+    return spark.read.parquet(registry)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import adhoc, history, monitoring, reports
 from changelake.sources.tables import read_table
+from changelake.sources.tiered_table import read_tiers, settle_tiers
 from changelake.workspace import new_work_dir
 
 WAREHOUSE_TABLE = "analytics_rows"
@@ -129,3 +132,15 @@ def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
     table, kept = _warehouse(spark, root), f"{new_work_dir(spark, 'quality')}/failing"
     monitoring.failed_checks(table).where(F.size("failed") > 0).write.parquet(kept)
     return monitoring.check_summary(spark.read.parquet(kept), table.count())
+
+
+def tier_warehouse_report(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """The warehouse in hot, warm and cold storage: settled as of a week before ``now``, then again at ``now``.
+
+    ``now`` is the greatest event time by default.
+    """
+    path, table = new_work_dir(spark, "tiers"), _warehouse(spark, root)
+    now = now or reports.with_position(table).agg(F.max("event_time").alias("m")).first().m
+    settle_tiers(spark, path, table, now and now - dt.timedelta(days=7))
+    settle_tiers(spark, path, now=now)
+    return read_tiers(spark, path)

@@ -21,7 +21,7 @@ deleted here: a query may still read them.  They can be removed once none does.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,15 +150,17 @@ EVENT_DATE = "event_date"
 SNAPSHOT = StructType([*WAREHOUSE.fields, StructField(LOADED_BATCH, LongType()), StructField(EVENT_DATE, DateType())])
 
 
-def compact(spark: SparkSession, path: str, into: str | None = None) -> None:
+def compact(spark: SparkSession, path: str, into: str | None = None, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Resolve the batches loaded so far into one base batch, in the table itself or in a new folder ``into``.
 
-    Readers and loaders may go on meanwhile: a batch that finishes during the
+    ``keep`` picks the rows that stay.  A replay of an earlier batch does not bring the
+    others back, as the table still knows that it holds that batch.  Readers and loaders may go on meanwhile: a batch that finishes during the
     compaction stays beside the base.  Compact a table from one place at a time.
     """
     into = into or path
     contents = table_contents(spark, path)
-    rows = with_position(resolved(_stored(spark, path, contents)))
+    current = resolved(_stored(spark, path, contents))
+    rows = with_position(keep(current) if keep else current)
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("event_time")) / F.lit(86400)).cast("int"))
     snapshot = rows.withColumn(EVENT_DATE, day).select(*SNAPSHOT.names)
     ensure_table(spark, into)
