@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +28,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+#: Lists of the folders made since each open ``passing_tables`` block of this thread began.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for one run of job ``name``."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    for made in _passing.get():
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside the block when it ends, so that long jobs do not fill the shared folder.
+
+    Write what is needed later to a folder named before the block, as a DataFrame that
+    still reads one of the removed tables fails.
+    """
+    made: list[str] = []
+    outer = _passing.set((*_passing.get(), made))
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _paths(spark: SparkSession, pattern: str) -> list[str]:
