@@ -18,7 +18,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor, is not repeated by later readers, and its true size is known to
     the planner when it chooses how to join it.
     """
-    path = new_work_dir(df.sparkSession, name)
+    return written(df, new_work_dir(df.sparkSession, name))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the stage
 before it kept.  Between stages the documents are written as Parquet under the shared
-folder of ``spark.checkpoint.dir`` and read again.
+folder of ``spark.checkpoint.dir`` and read again; a stage's other tables are removed
+once its result is written.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from changelake.llm.jobs import packed_tokens, tokenizer_file
 from changelake.llm.minhash_join import near_duplicates
 from changelake.llm.mixture import mix_sources
 from changelake.llm.secret_scan import mask_secrets, scan_secrets
-from changelake.llm.tables import stored
+from changelake.llm.tables import stored, written
 from changelake.llm.token_fertility import quality_rules
 from changelake.sources.tables import read_table
+from changelake.workspace import new_work_dir, passing_tables
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,5 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``; returns the packed pieces with their tokens."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        result = new_work_dir(spark, name.replace(" ", "-"))
+        with passing_tables(spark):
+            docs = written(stage(spark, docs, sf_dir), result)
     return docs
