@@ -18,21 +18,21 @@ from changelake.operators.ingest import valid_events
 NOBODY = ["", "None"]
 
 
-def _user() -> Column:
-    return F.try_element_at("payload", F.lit("user_id"))
+def named_users(parsed: DataFrame) -> DataFrame:
+    """``order_id`` and ``user_id`` of every valid record that names a user, with the record's place."""
+    user = F.try_element_at("payload", F.lit("user_id"))
+    return valid_events(parsed).select("topic", "partition", "offset", "order_id", user.alias("user_id")).where(~F.col("user_id").isin(NOBODY))
 
 
-def most_named_user(parsed: DataFrame) -> str | None:
-    """The user that the most valid records name; of several, the one whose id sorts first."""
-    records = valid_events(parsed).select("topic", "partition", "offset", _user().alias("user_id")).where(~F.col("user_id").isin(NOBODY))
-    first = records.distinct().groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+def most_named_user(named: DataFrame) -> str | None:
+    """The user that the most records name; of several, the one whose id sorts first."""
+    first = named.distinct().groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
     return first.user_id if first else None
 
 
-def orders_of(parsed: DataFrame, user_ids: Iterable[str]) -> DataFrame:
-    """``order_id`` of every order that a valid record ties to one of the users."""
-    named = valid_events(parsed).where(_user().isin([u for u in user_ids if u not in NOBODY]))
-    return named.select("order_id").where(~F.col("order_id").isin(NOBODY)).distinct()
+def orders_of(named: DataFrame, user_ids: Iterable[str]) -> DataFrame:
+    """``order_id`` of every order that a record ties to one of the users."""
+    return named.where(F.col("user_id").isin(list(user_ids)) & ~F.col("order_id").isin(NOBODY)).select("order_id").distinct()
 
 
 def without_orders(rows: DataFrame, orders: DataFrame, column: str = "order_id") -> DataFrame:

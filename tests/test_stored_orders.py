@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from changelake.plans import capture_reports, job_sql, order_reports, warehouse_
 from changelake.schemas import WAREHOUSE
 from changelake.sources.tiered_table import read_tiers, settle_tiers
 from changelake.sources.warehouse_table import compact, read_warehouse, write_base, write_batch
+from changelake.workspace import checkpoint_root
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -74,12 +76,13 @@ def test_erasure(spark, scratch_dir):
     rows = [(key, text, "t", 0, n, T0, 0) for n, (key, text) in enumerate(values)]
     records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     parsed = ingest.parse_envelope(records)
-    assert erasure.most_named_user(parsed) == "u2"
-    orders = erasure.orders_of(parsed, ["u1", "None"])
+    named = erasure.named_users(parsed)
+    assert erasure.most_named_user(named) == "u2"
+    orders = erasure.orders_of(named, ["u1", "None"])
     assert [r.order_id for r in orders.collect()] == ["1"]
     left = erasure.records_without(parsed, orders, ["u1", "None"])
     assert sorted(r.offset for r in left.collect()) == [2, 4, 7, 8]
-    assert erasure.orders_of(left, ["u1"]).isEmpty()
+    assert erasure.orders_of(erasure.named_users(left), ["u1"]).isEmpty()
 
     # A replayed load does not bring erased rows back.
     table, cleaned = f"{scratch_dir}/old", f"{scratch_dir}/new"
@@ -91,6 +94,19 @@ def test_erasure(spark, scratch_dir):
     assert sorted(r.change_id for r in read_warehouse(spark, cleaned).collect()) == ["c", "x"]
 
 
+def test_erasure_job_leaves_only_the_new_stores(spark):
+    def folders():
+        return {name for name in os.listdir(checkpoint_root(spark)) if name.startswith("erasure")}
+
+    before, root = folders() if os.path.exists(checkpoint_root(spark)) else set(), f"{data_root()}/odd"
+    left = order_reports.erase_users_report(spark, root)
+    (made,) = folders() - before
+    counts = {r.store: r.erased for r in spark.read.parquet(f"{checkpoint_root(spark)}/{made}/erased").collect()}
+    assert counts["topic"] > 0
+    rows = spark.read.parquet(f"{root}/analytics_rows.parquet").count()
+    assert counts["warehouse"] == rows - left.where("store = 'warehouse'").count()
+
+
 def test_document_structures(spark):
     documents = [
         '{"b": 1, "a": "1"}', '{"a": "true", "b": 1.5e300}', '{"a": null, "b": {"$date": "x"}}', '{"a": {"$x": 1, "y": 2}, "b": [1], "A": true}', "{}", "null", '"text"',
