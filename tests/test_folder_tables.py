@@ -38,6 +38,7 @@ def folders(spark):
 #: Columns and rows that each job returns.
 EXPECTED = {
     "capture_to_topic": (["msg_key", "op"], [("a", "I"), ("a", "U"), ("b", "I")]),
+    "current_documents_stream": (["order_id", "amount"], [("a", 1500.0), ("b", 7.0)]),
 }
 
 
