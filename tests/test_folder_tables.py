@@ -39,6 +39,7 @@ def folders(spark):
 EXPECTED = {
     "capture_to_topic": (["msg_key", "op"], [("a", "I"), ("a", "U"), ("b", "I")]),
     "current_documents_stream": (["order_id", "amount"], [("a", 1500.0), ("b", 7.0)]),
+    "first_deliveries": (["order_id", "op"], [("a", "I"), ("a", "U"), ("b", "I")]),
 }
 
 
