@@ -41,6 +41,7 @@ EXPECTED = {
     "current_documents_stream": (["order_id", "amount"], [("a", 1500.0), ("b", 7.0)]),
     "first_deliveries": (["order_id", "op"], [("a", "I"), ("a", "U"), ("b", "I")]),
     "end_to_end_load": (["order_id", "amount"], [("a", 15.5), ("a", 1500.0), ("b", 7.0)]),
+    "dedupe_changes": (["order_id", "op"], [("a", "I"), ("a", "U"), ("b", "I")]),
 }
 
 
