@@ -43,6 +43,7 @@ EXPECTED = {
     "end_to_end_load": (["order_id", "amount"], [("a", 15.5), ("a", 1500.0), ("b", 7.0)]),
     "dedupe_changes": (["order_id", "op"], [("a", "I"), ("a", "U"), ("b", "I")]),
     "high_value_stream": (["order_id", "amount"], [("a", 1500.0)]),
+    "ingest_with_quarantine": (["outcome"], [("malformed_json",), ("staged",), ("staged",), ("staged",)]),
 }
 
 
