@@ -44,6 +44,7 @@ EXPECTED = {
     "dedupe_changes": (["order_id", "op"], [("a", "I"), ("a", "U"), ("b", "I")]),
     "high_value_stream": (["order_id", "amount"], [("a", 1500.0)]),
     "ingest_with_quarantine": (["outcome"], [("malformed_json",), ("staged",), ("staged",), ("staged",)]),
+    "op_counts_stream": (["op", "count"], [("I", 2), ("U", 1)]),
 }
 
 
