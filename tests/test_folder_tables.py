@@ -45,6 +45,7 @@ EXPECTED = {
     "high_value_stream": (["order_id", "amount"], [("a", 1500.0)]),
     "ingest_with_quarantine": (["outcome"], [("malformed_json",), ("staged",), ("staged",), ("staged",)]),
     "op_counts_stream": (["op", "count"], [("I", 2), ("U", 1)]),
+    "stage_sink": (["order_id", "amount"], [("a", 15.5), ("a", 1500.0), ("b", 7.0)]),
 }
 
 
